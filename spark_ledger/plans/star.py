@@ -115,6 +115,48 @@ def build_star(spark: SparkSession, bronze: DataFrame, metric_rule: str = "first
     return Star(dims, spark.read.parquet(fact_path).select(*FACT_COLUMNS), fact_path, quarantine)
 
 
+def committed_batches(spark: SparkSession, target_path: str) -> set[int]:
+    """Batch numbers already committed to a batch-partitioned target (at most the batch count)."""
+    try:
+        rows = spark.read.parquet(target_path).select("batch").distinct().collect()
+    except Exception:
+        return set()
+    return {r[0] for r in rows}
+
+
+def load_fact_resumable(spark: SparkSession, candidates: DataFrame, target_path: str, n_batches: int = 8,
+                        stop_after: int | None = None) -> DataFrame:
+    """Load fact candidates in batches, resuming after the last committed batch.
+
+    A candidate's batch is a hash bucket of its fact key, so all candidates of one key meet in
+    one batch. Each batch keeps its first candidate per key, skips keys already in the target and
+    is committed as its own partition (an interrupted batch leaves no partition and is redone).
+    ``stop_after`` stops after that many batches of this run, as an interruption would.
+    """
+    bucketed = candidates.withColumn("batch", F.pmod(F.xxhash64("fact_key"), F.lit(n_batches)).cast("int"))
+    done = committed_batches(spark, target_path)
+    ran = 0
+    for b in range(n_batches):
+        if b in done:
+            continue
+        if stop_after is not None and ran >= stop_after:
+            break
+        firsts = first_per_fact_key(bucketed.where(F.col("batch") == b))
+        if done:
+            loaded = spark.read.parquet(target_path).where(F.col("batch") != b).select("fact_key")
+            firsts = firsts.join(loaded, "fact_key", "left_anti")
+        (
+            firsts.withColumn("batch", F.lit(b))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("batch")
+            .parquet(target_path)
+        )
+        done.add(b)
+        ran += 1
+    return spark.read.parquet(target_path).select(*FACT_COLUMNS)
+
+
 # Jobs.
 
 
