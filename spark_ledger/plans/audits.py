@@ -213,3 +213,11 @@ def pair_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     long = long_totals(long_rows, list(names), PAIR_YEARS, names, prefix="long_")
     pairs = [(f"{m} {y}", f"wide_{m.lower()}_{y}", f"long_{m.lower()}_{y}") for y in PAIR_YEARS for m in PAIR_METRICS]
     return pair_rows(one_row([wide, long]), pairs)
+
+
+def super_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Super keys of staged gold occurring more than once (empty when the key is unique)."""
+    raw, spec = load_ledger(spark, data_dir)
+    filtered = homogenize(raw, spec).where(active_row_flag(spec))
+    gold = to_gold(filtered, spec)
+    return gold.groupBy("super_id").agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 1)
