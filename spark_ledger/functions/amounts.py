@@ -53,6 +53,17 @@ def blank_as_null(col: Column, dtype: DecimalType = AMOUNT_TYPE) -> Column:
     return strict_value(col, dtype)
 
 
+def trusted_value(col: Column, dtype: DecimalType = AMOUNT_TYPE) -> Column:
+    """The value of a cell already known to be blank or a plain number (its row passed
+    :func:`any_junk`), without matching the pattern again; blank gives NULL."""
+    return F.when(~is_blank(col), F.trim(col).try_cast(dtype))
+
+
+def trusted_blank_as_zero(col: Column, dtype: DecimalType = AMOUNT_TYPE) -> Column:
+    """:func:`blank_as_zero` for a cell of a row that passed :func:`any_junk`."""
+    return F.coalesce(F.trim(col).try_cast(dtype), F.lit(0).cast(dtype))
+
+
 def lenient_value(col: Column, dtype: DecimalType = AMOUNT_TYPE) -> Column:
     """Exact plain numbers without spaces keep their value; everything else is 0."""
     return F.coalesce(F.when(col.rlike(LENIENT_NUMBER), col.try_cast(dtype)), F.lit(0).cast(dtype))
@@ -63,9 +74,26 @@ def is_profile_junk(col: Column) -> Column:
     return col.isNotNull() & ~col.rlike(PROFILE_NUMBER)
 
 
+# One cell of the row pattern: blank, or a plain number with optional outer spaces.
+_CELL = r"(?: *-?[0-9]+(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)? *)?"
+# Separator of the joined cells; a cell holding it cannot pass, as the field count would grow.
+_SEP = "\u0001"
+
+
 def any_junk(cols, dtype: DecimalType = AMOUNT_TYPE) -> Column:
-    """True when any of the given amount columns holds junk (one compact lambda expression)."""
-    return F.exists(F.array(*[F.col(c) for c in cols]), lambda x: is_junk(x, dtype))
+    """True when any of the given amount columns holds junk.
+
+    The cells are joined and matched by one regular expression (blank or plain number in every
+    position), which is several times cheaper than one match per cell. Only a row holding an
+    exponent or a run of 17 digits can still overflow the decimal type, so only such rows
+    (``CASE`` evaluates the branch lazily) get the exact per-cell cast check.
+    """
+    cols = list(cols)
+    joined = F.concat_ws(_SEP, *[F.coalesce(F.col(c), F.lit("")) for c in cols])
+    row_pattern = r"\A(?:" + _CELL + _SEP + "){%d}" % (len(cols) - 1) + _CELL + r"\z"
+    may_overflow = joined.rlike(r"[eE]|[0-9]{17}")
+    exact = F.exists(F.array(*[F.col(c) for c in cols]), lambda x: is_junk(x, dtype))
+    return ~joined.rlike(row_pattern) | F.when(may_overflow, exact).otherwise(F.lit(False))
 
 
 def junk_columns(cols, dtype: DecimalType = AMOUNT_TYPE) -> Column:

@@ -40,17 +40,18 @@ def junk_flag(spec: LedgerSpec) -> Column:
 
 def split_junk(df: DataFrame, spec: LedgerSpec) -> tuple[DataFrame, DataFrame]:
     """(clean rows, quarantined rows with the names of their junk columns)."""
-    flagged = df.withColumn("_junk_columns", A.junk_columns(spec.amounts))
-    clean = flagged.where(F.size("_junk_columns") == 0).drop("_junk_columns")
-    bad = flagged.where(F.size("_junk_columns") > 0).withColumnRenamed("_junk_columns", "junk_columns")
+    flag = junk_flag(spec)
+    clean = df.where(~flag)
+    bad = df.where(flag).withColumn("junk_columns", A.junk_columns(spec.amounts))
     return clean, bad
 
 
-def homogenize_columns(spec: LedgerSpec, clean_codes: bool = True) -> list[Column]:
+def homogenize_columns(spec: LedgerSpec, clean_codes: bool = True, trusted: bool = True) -> list[Column]:
     """Projection of the homogenized ledger with lower-case names.
 
     Ids pass through, codes are trimmed and upper-cased (unless ``clean_codes`` is off), labels
-    are folded and amounts are cast with blank as zero.
+    are folded and amounts are cast with blank as zero. With ``trusted`` the rows are known to
+    be junk-free, so amounts are cast without matching the number pattern again.
     """
     out = []
     for c in spec.descriptors:
@@ -60,7 +61,8 @@ def homogenize_columns(spec: LedgerSpec, clean_codes: bool = True) -> list[Colum
             out.append(clean_code(F.col(c)).alias(c.lower()))
         else:
             out.append(F.col(c).alias(c.lower()))
-    out += [A.blank_as_zero(F.col(c)).alias(c.lower()) for c in spec.amounts]
+    cast = A.trusted_blank_as_zero if trusted else A.blank_as_zero
+    out += [cast(F.col(c)).alias(c.lower()) for c in spec.amounts]
     return out
 
 

@@ -45,12 +45,16 @@ def cells(df: DataFrame, amount_cols, keep, rule: str = "first_token", keep_cell
     """Every non-blank amount cell with its column, ordinal, metric, year, value and junk flag.
 
     ``ordinal`` is the cell's position among ``amount_cols``; first-wins loads use it to prefer
-    an earlier column. Junk cells carry ``monto`` NULL and ``is_junk`` true. Cells are filtered
-    inside the generated array (``keep_cell``, default: non-blank), so dropped cells never
-    become rows.
+    an earlier column. Junk cells carry ``monto`` NULL and ``is_junk`` true. A row passing the
+    row-level junk check casts its cells without matching them one by one; cells are filtered inside the generated array (``keep_cell`` over the cell's ``text``
+    and ``monto``, default: non-blank), so dropped cells never become rows.
     """
+    measures = measure_columns(amount_cols, rule)
+    rows = df.select(*[F.col(k) for k in keep], *[F.col(m.column) for m in measures if m.column not in keep],
+                     (~A.any_junk([m.column for m in measures])).alias("_row_clean"))
+    clean = F.col("_row_clean")
     structs = []
-    for i, m in enumerate(measure_columns(amount_cols, rule)):
+    for i, m in enumerate(measures):
         c = F.col(m.column)
         structs.append(
             F.struct(
@@ -58,18 +62,27 @@ def cells(df: DataFrame, amount_cols, keep, rule: str = "first_token", keep_cell
                 F.lit(i).alias("ordinal"),
                 F.lit(m.metric).alias("tipo_monto"),
                 F.lit(m.year).cast("int").alias("anio"),
-                A.strict_value(c).alias("monto"),
-                A.is_junk(c).alias("is_junk"),
-                A.is_blank(c).alias("blank"),
+                c.alias("text"),
+                F.when(clean, A.trusted_value(c)).otherwise(A.strict_value(c)).alias("monto"),
             )
         )
-    keep_cell = keep_cell or (lambda s: ~s["blank"])
+    keep_cell = keep_cell or non_blank_cell
     kept = F.filter(F.array(*structs), keep_cell)
-    return df.select(*[F.col(k) for k in keep], F.inline(kept)).drop("blank")
+    out = rows.select(*[F.col(k) for k in keep], F.inline(kept))
+    return out.withColumn("is_junk", F.col("monto").isNull()).drop("text")
+
+
+def non_blank_cell(s: Column) -> Column:
+    return s["text"].isNotNull() & (s["text"] != "")
 
 
 def positive_cell(s: Column) -> Column:
-    return ~s["is_junk"] & (s["monto"] > 0)
+    return s["monto"] > 0
+
+
+def positive_or_junk_cell(s: Column) -> Column:
+    """Cells a load must see: positive values, and junk text to quarantine."""
+    return non_blank_cell(s) & (s["monto"].isNull() | (s["monto"] > 0))
 
 
 def unpivot_fact_cells(df: DataFrame, amount_cols, keep, rule: str = "first_token") -> DataFrame:

@@ -102,16 +102,23 @@ def persist_stages(spark: SparkSession, raw: DataFrame, spec: LedgerSpec, path:
     junk column to raw text, so nothing of the input is lost.
     """
     path = path or fresh_path(spark, "homogenized")
+    junk = A.any_junk(spec.amounts)
     junk_entries = F.filter(
         F.array(*[F.struct(F.lit(c.lower()).alias("column"), F.col(c).alias("text")) for c in spec.amounts]),
         lambda s: A.is_junk(s["text"]),
     )
+    # The per-cell listing of junk text is evaluated for quarantined rows only.
+    trusted = homogenize_columns(spec)
+    strict = homogenize_columns(spec, trusted=False)
+    n = len(spec.descriptors)
+    amounts = [F.when(junk, s).otherwise(t).alias(c.lower()) for s, t, c in zip(strict[n:], trusted[n:], spec.amounts)]
     staged = raw.select(
-        *homogenize_columns(spec),
-        F.map_from_entries(junk_entries).alias("junk_values"),
+        *trusted[:n],
+        *amounts,
+        F.when(junk, F.map_from_entries(junk_entries)).alias("junk_values"),
     )
     stage = (
-        F.when(F.size("junk_values") > 0, "quarantined")
+        F.when(F.col("junk_values").isNotNull(), "quarantined")
         .when(active_row_flag(spec), "active")
         .otherwise("inactive")
     )

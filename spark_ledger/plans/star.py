@@ -19,7 +19,7 @@ from spark_ledger.functions import amounts as A
 from spark_ledger.functions.keys import fact_key
 from spark_ledger.operators import star as S
 from spark_ledger.operators.audit import error_percentage, one_row, pair_rows, wide_totals
-from spark_ledger.operators.reshape import cells
+from spark_ledger.operators.reshape import cells, positive_or_junk_cell
 from spark_ledger.operators.schema import measure_columns
 from spark_ledger.plans.bronze import to_bronze
 from spark_ledger.session import fresh_path
@@ -72,7 +72,7 @@ def fact_candidates(bronze: DataFrame, dims, metric_rule: str = "first_token") -
     keys = sorted({c for d in S.DIMENSIONS for c in d.source_keys})
     rows = bronze.select("key_value", *keys, *amounts)
     joined = S.star_lookup(rows, dims).select("key_value", *ID_COLUMNS, *amounts)
-    cand = cells(joined, amounts, ["key_value", *ID_COLUMNS], metric_rule, lambda s: ~s["blank"] & (s["is_junk"] | (s["monto"] > 0)))
+    cand = cells(joined, amounts, ["key_value", *ID_COLUMNS], metric_rule, positive_or_junk_cell)
     bad = F.col("is_junk") | F.col("key_value").isNull()
     cand = cand.withColumn("status", F.when(bad, "quarantined").otherwise("candidate"))
     return cand.withColumn("fact_key", fact_key(F.col("key_value"), F.col("anio"), F.col("tipo_monto")))

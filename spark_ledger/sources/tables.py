@@ -16,7 +16,21 @@ DICTIONARY_FILES = "dictionary_files"
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read ``<data_dir>/<name>.parquet``; a missing table raises."""
     prepare(spark)
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan over all task slots when it yields fewer splits than there are slots.
+
+    Parquet splits at row-group boundaries, so a small file written as one row group is parsed
+    by a single task however many cores exist. Row parsing here is CPU-heavy (dozens of amount
+    casts and label folds per row), so a round-robin exchange pays for itself on such inputs. A
+    large scan already has more splits than slots and is left untouched.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
 
 
 def as_fields(df: DataFrame, key: str, out_key: str | None = None) -> DataFrame:
