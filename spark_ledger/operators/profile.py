@@ -111,19 +111,18 @@ def exact_copies(df: DataFrame) -> DataFrame:
     return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
-def distinct_on(df: DataFrame, keys, order_by=None) -> DataFrame:
+def distinct_on(df: DataFrame, keys, order_by=None, descending: bool = False) -> DataFrame:
     """One whole row per key (NULL keys form a group).
 
-    With ``order_by`` the first row in that order wins; without it the smallest row wins. Both
-    are aggregates with map-side partial results, so a skewed key never gathers in one task and
-    the choice does not depend on how the input is partitioned.
+    With ``order_by`` (plain value columns) the first row in that order wins, or the last with
+    ``descending``; ties and the no-order case go to the smallest (largest) whole row. Both are
+    aggregates with map-side partial results, so a skewed key never gathers in one task and the
+    choice does not depend on how the input is partitioned.
     """
     keys = list(keys)
     payload_cols = [c for c in df.columns if c not in keys]
     payload = F.struct(*[F.col(c) for c in payload_cols])
-    if order_by:
-        picked = F.min_by(payload, F.struct(*order_by, payload))
-    else:
-        picked = F.min(payload)
+    by = F.struct(*(order_by or []), payload)
+    picked = F.max_by(payload, by) if descending else F.min_by(payload, by)
     out = df.groupBy(*keys).agg(picked.alias("_row"))
     return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload_cols]).select(df.columns)
