@@ -185,3 +185,20 @@ def metric_year_melt(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every amount cell as its own row with metric, year and lenient amount, zeros kept."""
     raw, spec = load_ledger(spark, data_dir)
     return melt_metric_year(raw.select(F.col(spec.key).alias("key_value"), *spec.amounts), spec.amounts, ["key_value"])
+
+
+def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every junk amount cell of the ledger: the row's ids, the column and its raw text.
+
+    Only rows failing the row-level check are unpacked cell by cell, so the report costs one
+    pattern match per clean row.
+    """
+    raw, spec = load_ledger(spark, data_dir)
+    bad = raw.where(A.any_junk(spec.amounts))
+    entries = F.filter(
+        F.array(*[F.struct(F.lit(c.lower()).alias("column"), F.col(c).alias("text")) for c in spec.amounts]),
+        lambda s: A.is_junk(s["text"]),
+    )
+    return bad.select(
+        F.col(spec.key).alias("key_value"), F.col(spec.unit).alias("sec_ejec"), F.inline(entries)
+    )

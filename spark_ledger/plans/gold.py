@@ -238,3 +238,14 @@ def sum_of(metrics) -> Column:
         c = F.col(LONG_MEASURE_NAMES[m])
         total = c if total is None else total + c
     return total
+
+
+def execution_by_classifier_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Modified budget, accrued amount and execution rate per generic expense class and year."""
+    raw, spec = load_ledger(spark, data_dir)
+    agg = staged_gold(raw, spec).groupBy("generica", "anio").agg(
+        F.sum("pim").cast(A.TOTAL_TYPE).alias("pim"),
+        F.sum("devengado").cast(A.TOTAL_TYPE).alias("devengado"),
+    )
+    rate = F.when(F.col("pim") != 0, F.col("devengado").cast("double") / F.col("pim").cast("double"))
+    return agg.withColumn("execution_rate", rate)

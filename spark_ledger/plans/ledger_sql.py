@@ -495,3 +495,15 @@ INSERT_IF_ABSENT_SQL = (
     "(SELECT count(DISTINCT k) FROM c WHERE k NOT IN (SELECT k FROM b1))::BIGINT "
     "UNION ALL SELECT 3, (SELECT count(*) FROM c)::BIGINT, 0::BIGINT"
 )
+
+EXECUTION_BY_CLASSIFIER_YEAR_SQL = STAGED_GOLD_CTES + (
+    f"SELECT generica, anio, sum(pim)::{TOTAL} AS pim, sum(devengado)::{TOTAL} AS devengado, "
+    f"CASE WHEN sum(pim) <> 0 THEN sum(devengado)::DOUBLE / sum(pim)::DOUBLE END AS execution_rate "
+    f"FROM gold GROUP BY generica, anio"
+)
+
+QUARANTINE_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT KEY_VALUE AS key_value, SEC_EJEC AS sec_ejec, '{c.lower()}' AS \"column\", {c} AS text "
+    f"FROM budget_ledger WHERE {junk(c)}"
+    for c in AMOUNTS
+)
