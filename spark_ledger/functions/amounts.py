@@ -92,13 +92,12 @@ def any_junk(cols, dtype: DecimalType = AMOUNT_TYPE) -> Column:
     joined = F.concat_ws(_SEP, *[F.coalesce(F.col(c), F.lit("")) for c in cols])
     row_pattern = r"\A(?:" + _CELL + _SEP + "){%d}" % (len(cols) - 1) + _CELL + r"\z"
     may_overflow = joined.rlike(r"[eE]|[0-9]{17}")
-    exact = F.exists(F.array(*[F.col(c) for c in cols]), lambda x: is_junk(x, dtype))
+    exact = F.lit(False)
+    for c in cols:
+        exact = exact | is_junk(F.col(c), dtype)
     return ~joined.rlike(row_pattern) | F.when(may_overflow, exact).otherwise(F.lit(False))
 
 
 def junk_columns(cols, dtype: DecimalType = AMOUNT_TYPE) -> Column:
     """Names of the columns holding junk, as an array (empty when the row is clean)."""
-    return F.filter(
-        F.array(*[F.when(is_junk(F.col(c), dtype), F.lit(c)) for c in cols]),
-        lambda x: x.isNotNull(),
-    )
+    return F.array_compact(F.array(*[F.when(is_junk(F.col(c), dtype), F.lit(c)) for c in cols]))

@@ -99,7 +99,7 @@ def label_conflicts(df: DataFrame, checks: dict[str, tuple[str, ...]]) -> DataFr
                 ),
             )
         )
-    triples = df.select(F.inline(F.filter(F.array(*entries), lambda e: e.isNotNull()))).distinct()
+    triples = df.select(F.inline(F.array_compact(F.array(*entries)))).distinct()
     grouped = triples.groupBy("label_column", "code").agg(F.array_sort(F.collect_list("label")).alias("labels"))
     return grouped.select("label_column", "code", F.size("labels").cast("int").alias("n_labels"), "labels").where(
         F.col("n_labels") > 1

@@ -47,27 +47,27 @@ def cells(df: DataFrame, amount_cols, keep, rule: str = "first_token", keep_cell
     ``ordinal`` is the cell's position among ``amount_cols``; first-wins loads use it to prefer
     an earlier column. Junk cells carry ``monto`` NULL and ``is_junk`` true. A row passing the
     row-level junk check casts its cells without matching them one by one; cells are filtered inside the generated array (``keep_cell`` over the cell's ``text``
-    and ``monto``, default: non-blank), so dropped cells never become rows.
+    and ``monto``, default: non-blank), so dropped cells never become rows. The selection is
+    plain ``CASE`` expressions rather than a lambda, so it stays in generated code.
     """
     measures = measure_columns(amount_cols, rule)
     rows = df.select(*[F.col(k) for k in keep], *[F.col(m.column) for m in measures if m.column not in keep],
                      (~A.any_junk([m.column for m in measures])).alias("_row_clean"))
     clean = F.col("_row_clean")
+    keep_cell = keep_cell or non_blank_cell
     structs = []
     for i, m in enumerate(measures):
         c = F.col(m.column)
-        structs.append(
-            F.struct(
-                F.lit(m.column.lower()).alias("column"),
-                F.lit(i).alias("ordinal"),
-                F.lit(m.metric).alias("tipo_monto"),
-                F.lit(m.year).cast("int").alias("anio"),
-                c.alias("text"),
-                F.when(clean, A.trusted_value(c)).otherwise(A.strict_value(c)).alias("monto"),
-            )
+        cell = F.struct(
+            F.lit(m.column.lower()).alias("column"),
+            F.lit(i).alias("ordinal"),
+            F.lit(m.metric).alias("tipo_monto"),
+            F.lit(m.year).cast("int").alias("anio"),
+            c.alias("text"),
+            F.when(clean, A.trusted_value(c)).otherwise(A.strict_value(c)).alias("monto"),
         )
-    keep_cell = keep_cell or non_blank_cell
-    kept = F.filter(F.array(*structs), keep_cell)
+        structs.append(F.when(keep_cell(cell), cell))
+    kept = F.array_compact(F.array(*structs))
     out = rows.select(*[F.col(k) for k in keep], F.inline(kept))
     return out.withColumn("is_junk", F.col("monto").isNull()).drop("text")
 

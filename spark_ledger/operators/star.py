@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spark_ledger.operators.profile import distinct_on
@@ -90,27 +90,45 @@ PROGRAMME = Dimension(
 DIMENSIONS = (INSTITUTION, GEOGRAPHY, CLASSIFIER, PROGRAMME)
 
 
-def dense_ids(df: DataFrame, order_cols, id_name: str, partitions: int | None = None) -> tuple[DataFrame, int]:
+def dense_ids(df: DataFrame, order_cols, id_name: str, partitions: int | None = None,
+              group: str | None = None) -> tuple[DataFrame, dict]:
     """Number rows 1..n in ascending order of ``order_cols`` (code points, NULL last).
 
-    Returns the numbered frame (lineage cut by a reliable checkpoint, so both passes see the
-    same partitioning) and n.
+    With ``group``, numbering restarts at 1 for each value of that column. Returns the numbered
+    frame (lineage cut by a reliable checkpoint, so every pass sees the same partitioning) and
+    the row count per group (key ``None`` without a group). Only one count per partition and
+    group reaches the driver.
     """
     spark = df.sparkSession
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    order = [F.col(c).asc_nulls_last() for c in order_cols]
+    keys = ([group] if group else []) + list(order_cols)
+    order = [F.col(c).asc_nulls_last() for c in keys]
     ranged = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     tagged = ranged.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_pos"))
     tagged = tagged.checkpoint(eager=True)
-    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first"))
-    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_pid", "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    numbered = tagged.join(F.broadcast(offsets), "_pid").select(
-        *[c for c in df.columns],
-        (F.col("_start") + F.col("_pos") - F.col("_first") + 1).cast("int").alias(id_name),
-    )
-    total = counts.agg(F.sum("_n")).first()[0] or 0
-    return numbered, int(total)
+    g = F.col(group) if group else F.lit(None).cast("string")
+    stats = tagged.groupBy("_pid", g.alias("_g")).agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("first")).collect()
+    per_pid: dict[int, tuple[int, int]] = {}
+    per_group: dict = {}
+    for r in stats:
+        n, first = per_pid.get(r["_pid"], (0, r["first"]))
+        per_pid[r["_pid"]] = (n + r["n"], min(first, r["first"]))
+        per_group[r["_g"]] = per_group.get(r["_g"], 0) + r["n"]
+    offsets, running = {}, 0
+    for pid in sorted(per_pid):
+        offsets[pid] = running - per_pid[pid][1]
+        running += per_pid[pid][0]
+    starts, running = {}, 0
+    for name in sorted(per_group, key=lambda v: (v is None, v)):
+        starts[name] = running
+        running += per_group[name]
+    offset = F.element_at(F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv]), F.col("_pid"))
+    position = offset + F.col("_pos") + 1
+    if group:
+        start = F.element_at(F.create_map(*[F.lit(x) for kv in starts.items() for x in kv]), F.col(group))
+        position = position - start
+    numbered = tagged.select(*df.columns, position.cast("int").alias(id_name))
+    return numbered, per_group
 
 
 def dimension_rows(bronze: DataFrame, dim: Dimension) -> DataFrame:
@@ -121,8 +139,45 @@ def dimension_rows(bronze: DataFrame, dim: Dimension) -> DataFrame:
 
 def build_dimension(bronze: DataFrame, dim: Dimension) -> tuple[DataFrame, int]:
     """The dimension with its dense id, in ascending key order with NULL last, and its size."""
-    numbered, n = dense_ids(dimension_rows(bronze, dim), dim.key_names, dim.id_name)
-    return numbered.select(*dim.output), n
+    numbered, counts = dense_ids(dimension_rows(bronze, dim), dim.key_names, dim.id_name)
+    return numbered.select(*dim.output), sum(counts.values())
+
+
+def dimension_entries(bronze: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
+    """All dimensions' (name, key parts, labels) of every row from one scan, padded to a common
+    width, then one row per dimension and key with labels from one row of that key."""
+    width_k = max(len(d.keys) for d in dimensions)
+    width_l = max(len(d.labels) for d in dimensions)
+    none = F.lit(None).cast("string")
+    structs = []
+    for d in dimensions:
+        ks = [F.col(s) for s in d.source_keys] + [none] * (width_k - len(d.keys))
+        ls = [F.col(s) for s, _ in d.labels] + [none] * (width_l - len(d.labels))
+        structs.append(
+            F.struct(
+                F.lit(d.name).alias("dim"),
+                *[k.alias(f"k{i}") for i, k in enumerate(ks)],
+                *[v.alias(f"l{i}") for i, v in enumerate(ls)],
+            )
+        )
+    entries = bronze.select(F.inline(F.array(*structs)))
+    return distinct_on(entries, ["dim", *[f"k{i}" for i in range(width_k)]])
+
+
+def build_dimensions(bronze: DataFrame, dimensions=DIMENSIONS) -> tuple[DataFrame, dict]:
+    """Every dimension numbered in one pass: one aggregate, one range numbering restarting per
+    dimension. Returns the combined table (``dim``, ``k*``, ``l*``, ``id``) and sizes by name."""
+    entries = dimension_entries(bronze, dimensions)
+    keys = [c for c in entries.columns if c.startswith("k")]
+    return dense_ids(entries, keys, "id", group="dim")
+
+
+def dimension_view(combined: DataFrame, dim: Dimension) -> DataFrame:
+    """One dimension's table, with its own column names, out of the combined table."""
+    cols = [F.col(f"k{i}").alias(o) for i, (_, o) in enumerate(dim.keys)]
+    cols += [F.col(f"l{i}").alias(o) for i, (_, o) in enumerate(dim.labels)]
+    cols.append(F.col("id").alias(dim.id_name))
+    return combined.where(F.col("dim") == dim.name).select(*cols).select(*dim.output)
 
 
 def sized_broadcast(df: DataFrame, n_rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -203,5 +258,5 @@ def foreign_key_violations(fact: DataFrame, dims: dict[str, tuple[DataFrame, int
             for d in dimensions
         ]
     )
-    bad = flagged.select(F.inline(F.filter(entries, lambda e: e.isNotNull())))
+    bad = flagged.select(F.inline(F.array_compact(entries)))
     return bad.groupBy("dimension", "id").agg(F.count(F.lit(1)).alias("n_rows"))

@@ -112,12 +112,11 @@ def active_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-years kept by the four-measure and the seven-measure rules, tagged by rule."""
     raw, spec = load_ledger(spark, data_dir)
     long_rows = unpivot_by_year(homogenize(raw, spec), spec, LONG_KEYS)
-    rules = F.filter(
+    rules = F.array_compact(
         F.array(
             F.when(period_total(ACTIVE_YEAR_METRICS_FOUR) > 0, F.lit("four")),
             F.when(period_total(DEFAULT_METRICS) > 0, F.lit("seven")),
-        ),
-        lambda r: r.isNotNull(),
+        )
     )
     return long_rows.select(F.explode(rules).alias("rule"), *LONG_KEYS, "anio")
 
@@ -195,9 +194,13 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw, spec = load_ledger(spark, data_dir)
     bad = raw.where(A.any_junk(spec.amounts))
-    entries = F.filter(
-        F.array(*[F.struct(F.lit(c.lower()).alias("column"), F.col(c).alias("text")) for c in spec.amounts]),
-        lambda s: A.is_junk(s["text"]),
+    entries = F.array_compact(
+        F.array(
+            *[
+                F.when(A.is_junk(F.col(c)), F.struct(F.lit(c.lower()).alias("column"), F.col(c).alias("text")))
+                for c in spec.amounts
+            ]
+        )
     )
     return bad.select(
         F.col(spec.key).alias("key_value"), F.col(spec.unit).alias("sec_ejec"), F.inline(entries)

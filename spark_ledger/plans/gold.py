@@ -102,17 +102,23 @@ def persist_stages(spark: SparkSession, raw: DataFrame, spec: LedgerSpec, path:
     junk column to raw text, so nothing of the input is lost.
     """
     path = path or fresh_path(spark, "homogenized")
-    junk = A.any_junk(spec.amounts)
-    junk_entries = F.filter(
-        F.array(*[F.struct(F.lit(c.lower()).alias("column"), F.col(c).alias("text")) for c in spec.amounts]),
-        lambda s: A.is_junk(s["text"]),
+    # The row check is computed once in its own projection and referenced by every amount.
+    flagged = raw.withColumn("_junk", A.any_junk(spec.amounts))
+    junk = F.col("_junk")
+    junk_entries = F.array_compact(
+        F.array(
+            *[
+                F.when(A.is_junk(F.col(c)), F.struct(F.lit(c.lower()).alias("column"), F.col(c).alias("text")))
+                for c in spec.amounts
+            ]
+        )
     )
     # The per-cell listing of junk text is evaluated for quarantined rows only.
     trusted = homogenize_columns(spec)
     strict = homogenize_columns(spec, trusted=False)
     n = len(spec.descriptors)
     amounts = [F.when(junk, s).otherwise(t).alias(c.lower()) for s, t, c in zip(strict[n:], trusted[n:], spec.amounts)]
-    staged = raw.select(
+    staged = flagged.select(
         *trusted[:n],
         *amounts,
         F.when(junk, F.map_from_entries(junk_entries)).alias("junk_values"),
@@ -216,12 +222,11 @@ def gold_variant_diff(spark: SparkSession, data_dir: str) -> DataFrame:
         "pia",
         "devengado",
         F.explode(
-            F.filter(
+            F.array_compact(
                 F.array(
                     F.when(F.col("_active") & four, F.lit("staged")),
                     F.when(seven, F.lit("one_pass")),
-                ),
-                lambda v: v.isNotNull(),
+                )
             )
         ).alias("variant"),
     )

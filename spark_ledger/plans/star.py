@@ -49,14 +49,13 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def persist_dimensions(spark: SparkSession, bronze: DataFrame, dimensions=S.DIMENSIONS) -> dict[str, tuple[DataFrame, int]]:
-    """Build each dimension, write it to a fresh folder and read it back with its size."""
-    out = {}
-    for dim in dimensions:
-        table, n = S.build_dimension(bronze, dim)
-        path = fresh_path(spark, f"dim_{dim.name}")
-        table.write.mode("overwrite").parquet(path)
-        out[dim.name] = (spark.read.parquet(path), n)
-    return out
+    """Build the dimensions in one pass, write them to a fresh folder (one sub-folder per
+    dimension) and read each back with its size."""
+    combined, sizes = S.build_dimensions(bronze, dimensions)
+    path = fresh_path(spark, "dimensions")
+    combined.write.mode("overwrite").partitionBy("dim").parquet(path)
+    stored = spark.read.parquet(path)
+    return {d.name: (S.dimension_view(stored, d), sizes.get(d.name, 0)) for d in dimensions}
 
 
 def amount_columns(bronze: DataFrame) -> list[str]:
@@ -89,29 +88,35 @@ def first_per_fact_key(candidates: DataFrame) -> DataFrame:
     return picked.select(*FACT_COLUMNS)
 
 
-def validate_fact(fact: DataFrame, dims) -> None:
-    """Raise when a fact key is NULL or repeated, or an id is missing from its dimension."""
-    pk = S.primary_key_violations(fact, ["fact_key"]).limit(1).count()
+def validate_fact(fact: DataFrame, dims, keys_unique: bool = True) -> None:
+    """Raise when a fact key is NULL (or repeated, when ``keys_unique``), or an id is missing
+    from its dimension."""
+    if keys_unique:
+        pk = S.primary_key_violations(fact, ["fact_key"]).limit(1).count()
+    else:
+        pk = fact.where(F.col("fact_key").isNull()).limit(1).count()
     fk = S.foreign_key_violations(fact, dims).limit(1).count()
     if pk or fk:
         raise KeyViolation(f"fact not published: {pk} key violation(s), {fk} foreign key violation(s)")
 
 
 def build_star(spark: SparkSession, bronze: DataFrame, metric_rule: str = "first_token") -> Star:
-    """Dimensions, quarantine and fact, all written to fresh folders; the fact only if valid."""
+    """Dimensions, quarantine and fact, all written to fresh folders; the fact only if valid.
+
+    The candidates are written once (partitioned by status); the key checks run on them, and the
+    fact (one row per fact key by construction) is written only after they pass.
+    """
     dims = persist_dimensions(spark, bronze)
     cand = fact_candidates(bronze, dims, metric_rule)
     staged_path = fresh_path(spark, "fact_candidates")
     cand.write.mode("overwrite").partitionBy("status").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     quarantine = staged.where(F.col("status") == "quarantined")
-    fact = first_per_fact_key(staged.where(F.col("status") == "candidate"))
+    candidates = staged.where(F.col("status") == "candidate")
+    validate_fact(candidates, dims, keys_unique=False)
+    fact = first_per_fact_key(candidates)
     fact_path = fresh_path(spark, "fact")
-    fact_staging = fresh_path(spark, "fact_unpublished")
-    fact.write.mode("overwrite").parquet(fact_staging)
-    checked = spark.read.parquet(fact_staging)
-    validate_fact(checked, dims)
-    checked.write.mode("overwrite").partitionBy("anio").parquet(fact_path)
+    fact.write.mode("overwrite").partitionBy("anio").parquet(fact_path)
     return Star(dims, spark.read.parquet(fact_path).select(*FACT_COLUMNS), fact_path, quarantine)
 
 

@@ -1,6 +1,6 @@
 """Structured Streaming jobs: incremental bronze, fact and landing-audit maintenance.
 
-Every stream keeps its progress in a checkpoint folder and writes each micro-batch
-idempotently (the file sink's commit log, or a per-batch partition overwritten on retry), so a
-stop and restart neither loses nor repeats input.
+Every stream keeps its progress and its state (fact keys already loaded, landing paths already
+seen) in a checkpoint folder and writes through the file sink, whose commit log makes a replayed
+micro-batch a no-op, so a stop and restart neither loses nor repeats input.
 """

@@ -10,9 +10,7 @@ from pyspark.sql.utils import AnalysisException
 from spark_ledger.operators import catalog as K
 from spark_ledger.operators import star as S
 from spark_ledger.plans.bronze import to_bronze
-from spark_ledger.plans.star import FACT_COLUMNS, fact_candidates, first_per_fact_key
-
-BATCH_COLUMN = "batch_id"
+from spark_ledger.plans.star import FACT_COLUMNS, fact_candidates
 
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
@@ -41,40 +39,25 @@ def run_bronze_stream(spark: SparkSession, source_dir: str, schema: StructType,
     q.awaitTermination()
 
 
-def _append_batch(new_rows: DataFrame, target_path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as its own partition; a retried batch overwrites it."""
-    (
-        new_rows.withColumn(BATCH_COLUMN, F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_COLUMN)
-        .parquet(target_path)
-    )
-
-
-def _earlier_batches(spark: SparkSession, target_path: str, batch_id: int) -> DataFrame | None:
-    t = _read_or_none(spark, target_path)
-    return None if t is None else t.where(F.col(BATCH_COLUMN) != batch_id)
-
-
 def run_fact_stream(spark: SparkSession, source_dir: str, schema: StructType, dims, fact_path: str,
                     checkpoint: str, files_per_batch: int = 1) -> None:
     """Maintain the fact from arriving extract files with insert-if-absent on the fact key.
 
-    Dimensions are fixed beforehand. Each micro-batch keeps its first candidate per key, drops
-    keys already loaded by earlier batches, and writes its own partition.
+    Dimensions are fixed beforehand and joined as static tables. The keys already loaded live in
+    the stream's state store (``dropDuplicates`` on the fact key), so the first arrival of a key
+    is appended and every later one is dropped without reading the fact back; the state and the
+    file sink's log are checkpointed together, so a restart neither repeats nor loses a key.
     """
-
-    def load(batch: DataFrame, batch_id: int) -> None:
-        spark_ = batch.sparkSession
-        cand = fact_candidates(to_bronze(batch), dims)
-        firsts = first_per_fact_key(cand.where(F.col("status") == "candidate"))
-        earlier = _earlier_batches(spark_, fact_path, batch_id)
-        new = firsts if earlier is None else firsts.join(earlier.select("fact_key"), "fact_key", "left_anti")
-        _append_batch(new, fact_path, batch_id)
-
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    q = stream.writeStream.foreachBatch(load).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    cand = fact_candidates(to_bronze(stream), dims)
+    firsts = cand.where(F.col("status") == "candidate").select(*FACT_COLUMNS).dropDuplicates(["fact_key"])
+    q = (
+        firsts.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start(fact_path)
+    )
     q.awaitTermination()
 
 
@@ -84,16 +67,17 @@ def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
 
 def run_landing_stream(spark: SparkSession, source_dir: str, schema: StructType, seen_path: str,
                        checkpoint: str, files_per_batch: int = 1) -> None:
-    """Record each landing file once as listing rows arrive (a path seen twice counts once)."""
-
-    def record(batch: DataFrame, batch_id: int) -> None:
-        firsts = batch.select("path", "length", "modification_time").dropDuplicates(["path"])
-        earlier = _earlier_batches(batch.sparkSession, seen_path, batch_id)
-        new = firsts if earlier is None else firsts.join(earlier.select("path"), "path", "left_anti")
-        _append_batch(new, seen_path, batch_id)
-
+    """Record each landing file once as listing rows arrive (a path seen twice counts once);
+    the paths seen so far are kept in the stream's checkpointed state."""
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    q = stream.writeStream.foreachBatch(record).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    firsts = stream.select("path", "length", "modification_time").dropDuplicates(["path"])
+    q = (
+        firsts.writeStream.format("parquet")
+        .option("checkpointLocation", checkpoint)
+        .outputMode("append")
+        .trigger(availableNow=True)
+        .start(seen_path)
+    )
     q.awaitTermination()
 
 

@@ -130,8 +130,14 @@ def test_distinct_on_does_not_depend_on_partitioning(spark):
 def test_dense_ids_order_nulls_last(spark):
     df = spark.createDataFrame([("b",), ("a",), (None,), ("c",), ("aa",)], "k string").repartition(3)
     out, n = dense_ids(df, ["k"], "id", partitions=2)
-    assert n == 5
+    assert n == {None: 5}
     assert [(r.k, r.id) for r in out.orderBy("id").collect()] == [("a", 1), ("aa", 2), ("b", 3), ("c", 4), (None, 5)]
+    grouped = spark.createDataFrame([("x", "b"), ("y", "a"), ("x", "a"), ("y", None), ("y", "c")], "g string, k string")
+    out, n = dense_ids(grouped.repartition(4), ["k"], "id", partitions=3, group="g")
+    assert n == {"x": 2, "y": 3}
+    got = sorted((r.g, r.k, r.id) for r in out.collect() if r.k is not None)
+    assert got == [("x", "a", 1), ("x", "b", 2), ("y", "a", 1), ("y", "c", 2)]
+    assert [r.id for r in out.collect() if r.k is None] == [3]
 
 
 def test_star_drops_null_keys_and_first_commitment_wins(spark):
