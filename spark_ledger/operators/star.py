@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spark_ledger.operators.profile import distinct_on
+from spark_ledger.session import work_root
 
 # Largest dimension, in rows, that a lookup broadcasts to every task.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -100,6 +101,7 @@ def dense_ids(df: DataFrame, order_cols, id_name: str, partitions: int | None =
     group reaches the driver.
     """
     spark = df.sparkSession
+    work_root(spark)
     partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = ([group] if group else []) + list(order_cols)
     order = [F.col(c).asc_nulls_last() for c in keys]

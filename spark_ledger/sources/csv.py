@@ -69,6 +69,38 @@ def csv_scan_text(spark: SparkSession, paths, na_tokens=NA_TOKENS) -> DataFrame:
     return df.select(*[F.when(~F.col(f"`{c}`").isin(tokens), F.col(f"`{c}`")).alias(c) for c in df.columns])
 
 
+# Candidate delimiters of a sniffed file, in the order that breaks ties.
+SNIFF_DELIMITERS = (",", ";", "|", "\t")
+
+
+def sniff_delimiter(header: str) -> str:
+    """The candidate delimiter occurring most often in a header line (comma when none does)."""
+    counts = [(header.count(d), -i, d) for i, d in enumerate(SNIFF_DELIMITERS)]
+    best = max(counts)
+    return best[2] if best[0] > 0 else SNIFF_DELIMITERS[0]
+
+
+def csv_scan_sniffed(spark: SparkSession, paths) -> DataFrame:
+    """All-text scan of delimiter-unknown CSV files with a header, each file read with the
+    delimiter its header line uses; a leading byte-order mark is dropped by the CSV reader.
+
+    Only each file's first line reaches the driver, to choose its delimiter; the files with the
+    same delimiter are then read together in parallel and their rows stacked by column name.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    by_delimiter: dict[str, list[str]] = {}
+    for p in paths:
+        first = spark.read.text(p).first()
+        header = (first[0] if first else "").lstrip("\ufeff")
+        by_delimiter.setdefault(sniff_delimiter(header), []).append(p)
+    out = None
+    for d, group in by_delimiter.items():
+        df = read_text_csv(spark, group, sep=d)
+        df = df.toDF(*[c.lstrip("\ufeff") for c in df.columns])
+        out = df if out is None else out.unionByName(df, allowMissingColumns=True)
+    return out
+
+
 def csv_sink(df: DataFrame, path: str, max_records_per_file: int | None = None, mode: str = "overwrite") -> None:
     """Write CSV with a header and no index column, keeping outer spaces, quotes and NULL vs ''."""
     w = df.write.mode(mode).option("header", True).option("escape", '"').option("quote", '"')

@@ -130,7 +130,7 @@ def test_manifest_reused_unless_refreshed(spark):
 def test_dictionary_files_with_bom_quotes_and_delimiters(spark):
     # Made-up dictionary lines in two files with different delimiters.
     lines = [
-        ("a.csv", 1, '﻿"VARIABLE";"TIPO_DATO";"DESCRIPCION"'),
+        ("a.csv", 1, '\ufeff"VARIABLE";"TIPO_DATO";"DESCRIPCION"'),
         ("a.csv", 2, 'PIA;Numérico;"Monto; con ""comillas"""'),
         ("a.csv", 3, 'PIA;Numérico;"Monto; con ""comillas"""'),
         ("a.csv", 4, ""),
@@ -196,3 +196,19 @@ def test_jobs_run_on_a_built_folder(spark):
     from spark_ledger.plans import gold
 
     assert {r.anio: r.n_rows for r in gold.yearly_budget_summary(spark, folder).collect()} == {2024: 1, 2025: 1}
+
+
+def test_sniffed_scan_of_files(spark):
+    from spark_ledger.sources.csv import csv_scan_sniffed
+
+    folder = _scratch()
+    # Made-up dictionary files: one with a byte-order mark and semicolons, one with tabs.
+    with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as f:
+        f.write('\ufeff"VARIABLE";"TIPO_DATO";"DESCRIPCION"\nPIA;Numérico;"Monto; ""x"""\n')
+    with open(os.path.join(folder, "b.tsv"), "w", encoding="utf-8") as f:
+        f.write("VARIABLE\tTIPO_DATO\tDESCRIPCION\n RUBRO \tCarácter\t\n")
+    df = csv_scan_sniffed(spark, [os.path.join(folder, "a.csv"), os.path.join(folder, "b.tsv")])
+    assert df.columns == ["VARIABLE", "TIPO_DATO", "DESCRIPCION"]
+    assert sorted(tuple(r) for r in df.collect()) == sorted(
+        [("PIA", "Numérico", 'Monto; "x"'), (" RUBRO ", "Carácter", None)]
+    )
