@@ -59,10 +59,14 @@ def normalize_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 25 label columns with acute vowels folded, trimmed and upper-cased."""
+    """The 25 label columns with acute vowels folded, trimmed and upper-cased, listed in the
+    order of their codes."""
     raw, spec = load_ledger(spark, data_dir)
+    by_lower = {c.lower(): c for c in spec.labels}
+    listed = [f"{c}_nombre" for c in CODE_OUTPUT_ORDER if f"{c}_nombre" in by_lower]
+    order = listed + [c for c in by_lower if c not in listed]
     return raw.select(
-        F.col(spec.key).alias("key_value"), *[clean_label(F.col(c)).alias(c.lower()) for c in spec.labels]
+        F.col(spec.key).alias("key_value"), *[clean_label(F.col(by_lower[c])).alias(c) for c in order]
     )
 
 
