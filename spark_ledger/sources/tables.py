@@ -27,10 +27,13 @@ def spread(df: DataFrame) -> DataFrame:
     casts and label folds per row), so a round-robin exchange pays for itself on such inputs. A
     large scan already has more splits than slots and is left untouched.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without access to the underlying RDD (remote clients) keep the scan as it is.
+        return df
+    return df.repartition(slots) if splits < slots else df
 
 
 def as_fields(df: DataFrame, key: str, out_key: str | None = None) -> DataFrame:
