@@ -102,10 +102,11 @@ def dense_ids(df: DataFrame, order_cols, id_name: str, partitions: int | None =
     """
     spark = df.sparkSession
     work_root(spark)
-    partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = ([group] if group else []) + list(order_cols)
     order = [F.col(c).asc_nulls_last() for c in keys]
-    ranged = df.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    # Without a partition count, adaptive execution sizes the range exchange by data volume.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    ranged = ranged.sortWithinPartitions(*order)
     tagged = ranged.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_pos"))
     tagged = tagged.checkpoint(eager=True)
     g = F.col(group) if group else F.lit(None).cast("string")
