@@ -3,19 +3,15 @@
 Jobs that persist tables write them below the shared folder the cluster names in
 ``spark.checkpoint.dir``, each run into a fresh sub-folder, so that a re-run never mixes with a
 previous one and executors on other machines can read what was written. Only a local session
-with no checkpoint folder gets a private temporary one.
+with no checkpoint folder gets a temporary one.
 """
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
-_ROOTS: dict[int, str] = {}
-
-
 # Settings every ledger job relies on. Constraint propagation is off because the activity filters
 # sum dozens of parsed amount columns, and inferring constraints over those aliases grows
 # exponentially in the optimizer; pushdown and pruning do not depend on it.
@@ -49,25 +45,20 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder for written tables: ``spark.checkpoint.dir`` of the session."""
+    """The shared folder for written tables: ``spark.checkpoint.dir`` of the session.
+
+    Only a local session may leave it unset; its tables then go below the JVM's temporary folder,
+    in a folder of the running application.
+    """
     sc = spark.sparkContext
-    key = id(sc)
-    if key in _ROOTS:
-        return _ROOTS[key]
-    root = sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        try:
-            root = spark.conf.get("spark.checkpoint.dir", None)
-        except Exception:
-            root = None
+    root = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not sc.master.startswith("local"):
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError("spark.checkpoint.dir must name a folder shared by all executors")
-        root = tempfile.mkdtemp(prefix="spark-ledger-")
+        root = f"{sc._jvm.java.lang.System.getProperty('java.io.tmpdir')}/spark-ledger-{sc.applicationId}"
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
-    _ROOTS[key] = root.rstrip("/")
-    return _ROOTS[key]
+    return root.rstrip("/")
 
 
 def fresh_path(spark: SparkSession, name: str) -> str:
