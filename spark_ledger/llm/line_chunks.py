@@ -84,6 +84,19 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     return cut.withColumn("text", F.when(F.size("removed") > 0, left).otherwise(F.col("text"))).drop("document", "starts", "chunks")
 
 
+def cut_repeated_chunks(docs: DataFrame) -> DataFrame:
+    """``docs`` with shorter texts where passages repeat; texts that lose everything go.
+
+    ``n_chars`` follows the text; all other columns stay as they are.
+    """
+    cut = drop_repeated_chunks(docs)
+    shorter = F.when(F.size("removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
+    row = F.struct(*(shorter.alias(c) if c == "n_chars" else F.col(c) for c in docs.columns))
+    # A plain filter would be moved below the cutting and repeat all of it.
+    left = F.when((F.size("removed") == 0) | (F.col("text") != ""), F.array(row))
+    return cut.select(F.explode(left).alias("row")).select("row.*")
+
+
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text without repeated passages, and the line ranges that went."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spark_ledger.llm.common import read_table, word_count
+from spark_ledger.llm.common import read_table, stored, word_count
 from spark_ledger.llm.order import running_totals, square_root_cells
 
 #: Weights of the sources in code-point order, repeating.
@@ -97,7 +97,7 @@ def training_mix(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64("doc_id").alias("tie")
     )
     return (
-        training_positions(rows)
+        training_positions(stored(rows, "document-sizes"))
         .select(
             "doc_id",
             "size",

@@ -220,6 +220,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def drop_near_duplicates(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` without near copies of a document with a smaller id, with all columns."""
+    kept = near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("kept_id"))
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+
+
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are near copies of each other, and which one of each group stays."""
     return near_duplicates(read_table(spark, folder, "documents"))

@@ -164,6 +164,15 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     return passed.unionByName(failed).select("row.*", statistics.alias("statistics"), "base_failed", "kept")
 
 
+def drop_low_quality(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that the quality rules keep, with all their columns."""
+    key = F.xxhash64("doc_id", "text", "lang", "source").alias("key")
+    rows = docs.select(F.struct("*").alias("document"), key)
+    judged = judge_quality(docs.select(key, "text", "lang", "source"))
+    kept = judged.filter("kept").select("key")
+    return rows.join(kept, "key", "left_semi").select("document.*")
+
+
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's text statistics and whether the quality rules keep it."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", "source")
