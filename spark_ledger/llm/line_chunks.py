@@ -48,6 +48,9 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     compared byte by byte before anything goes. ``text`` loses the chunks; ``removed`` (array of
     start, n_lines; lines counted from 0) says which; all other columns stay as they are.
 
+    Texts meet their line numbers in merge joins at any size, so that plans tried on a small corpus
+    are those of a large one.
+
     A null text stays null. Rows with equal id and text count as one and lose the same chunks. A
     text may end up empty.
     """
@@ -68,7 +71,7 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     hashed = stored(hashed.select("document", place.alias("place"), F.col("chunk.hash").alias("hash")), "line-chunks")
     repeated = hashed.groupBy("hash").agg(F.min("place").alias("low"), F.max("place").alias("high")).filter("low < high")
     suspects = hashed.join(repeated.select("hash"), "hash").groupBy("document").agg(F.collect_set("place.start").alias("starts"))
-    found = _with_chunks(texts.join(suspects, "document")).select(
+    found = _with_chunks(texts.join(suspects.hint("merge"), "document")).select(
         "doc_id", "document", F.explode(F.filter("chunks", lambda c: F.array_contains("starts", c["start"]))).alias("chunk")
     )
     found = found.select("document", place.alias("place"), F.col("chunk.text").alias("bytes"))
@@ -79,7 +82,7 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     gone = lambda c: F.coalesce(F.array_contains("starts", c["start"]), F.lit(False))
     left = F.array_join(F.transform(F.filter("chunks", lambda c: ~gone(c)), lambda c: c["text"]), "\n")
     spans = F.transform(F.filter("chunks", gone), lambda c: F.struct(c["start"].alias("start"), c["n_lines"].alias("n_lines")))
-    cut = _with_chunks(rows.join(removed, "document", "left"))
+    cut = _with_chunks(rows.join(removed.hint("merge"), "document", "left"))
     cut = cut.withColumn("removed", F.coalesce(spans, F.array().cast("array<struct<start:int,n_lines:int>>")))
     return cut.withColumn("text", F.when(F.size("removed") > 0, left).otherwise(F.col("text"))).drop("document", "starts", "chunks")
 
