@@ -25,7 +25,7 @@ from spark_ledger.llm.common import read_table, stored
 FOLDS, HELD_OUT = 5, 1
 #: Tokens from which a block is full. The blocks' messages to each other grow with the square of
 #: their number, so a corpus of many thousand blocks wants larger ones.
-BLOCK_TOKENS = 1 << 22
+BLOCK_TOKENS = 1 << 20
 #: A word has no space, so this stands for the end of a text; it is also the state before its start.
 END = xxhash.xxh3_64_intdigest(b" ")
 
