@@ -28,6 +28,8 @@ MOST_DISTANCE = 30.0
 #: A group below this size is judged with its language, and that, if still below, with all.
 GROUP_ROWS = 100
 CONCENTRATIONS = 3
+#: Parts that the rows of each group are dealt out to, so that a large group is no single task's.
+SALTS = 64
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -84,9 +86,13 @@ def _factored(estimates: DataFrame) -> DataFrame:
     return estimates.withColumn("log_size", log_size).drop(*(f"c_{i}_{j}" for i, j in _triangle()))
 
 
+def _salted(groups: DataFrame) -> DataFrame:
+    return groups.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
+
+
 def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
     """Each row's squared Mahalanobis ``distance`` from the estimates of its group."""
-    rows = rows.join(estimates, "group")
+    rows = rows.join(_salted(estimates), ["group", "salt"])
     for i, name in enumerate(VECTOR):
         rest = F.col(name) - F.col(f"m_{i}")
         for k in range(i):
@@ -100,6 +106,8 @@ def _distances(rows: DataFrame, estimates: DataFrame) -> DataFrame:
 def robust_estimates(rows: DataFrame) -> DataFrame:
     """Minimum-covariance-determinant estimates of the vector for each ``group`` of ``rows``.
 
+    ``salt``, a number below ``SALTS``, spreads the rows of a group.
+
     Two starts per group, at the medians with quartile scales and with the least deviations, are
     concentrated: the nearest ``CORE`` of the group gives the next mean and covariance. The start
     that ends with the smaller determinant counts.
@@ -120,7 +128,7 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     for _ in range(CONCENTRATIONS):
         near = _distances(rows, stored(_factored(estimates), "quality-estimates"))
         core = near.groupBy("group", "start").agg(F.percentile_approx("distance", CORE, 1000).alias("most"))
-        moments = near.join(core, ["group", "start"]).filter("distance <= most").groupBy("group", "start").agg(
+        moments = near.join(_salted(core), ["group", "start", "salt"]).filter("distance <= most").groupBy("group", "start").agg(
             *(F.avg(name).alias(f"m_{i}") for i, name in enumerate(names)),
             *(F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i, j in _triangle()),
         )
@@ -157,8 +165,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     )
     groups = stored(sizes.select("lang", "source", group.alias("group")), "quality-groups")
     judged = counted.filter("not base_failed").join(groups, ["lang", "source"])
-    judged = _distances(judged, robust_estimates(judged.select("group", *VECTOR)))
-    passed = judged.withColumn("kept", F.col("distance") < MOST_DISTANCE).drop("group")
+    judged = judged.withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(SALTS)))
+    judged = _distances(judged, robust_estimates(judged.select("group", "salt", *VECTOR)))
+    passed = judged.withColumn("kept", F.col("distance") < MOST_DISTANCE).drop("group", "salt")
     failed = counted.filter("base_failed").withColumns({"distance": F.lit(None).cast("double"), "kept": F.lit(False)})
     statistics = F.struct("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "distance")
     return passed.unionByName(failed).select("row.*", statistics.alias("statistics"), "base_failed", "kept")
