@@ -33,6 +33,16 @@ _MIX = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = "block long, doc_ids binary, no_id binary, held_out binary, lengths binary, tokens binary, words binary"
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Numbers with their highest bytes first and together, where small ones leave long runs of zeros."""
+    return values.view(np.uint8).reshape(len(values), -1).T[::-1].tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    return np.ascontiguousarray(planes[::-1].T).view(kind).ravel()
+
+
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents as numbers of words in the block's own sorted list of word hashes."""
     part, n_blocks = TaskContext.get().partitionId(), 0
@@ -47,9 +57,9 @@ def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             np.array(held_out),
             np.array([len(t) for t in texts], np.int64),
             tokens.astype(np.uint32),
-            words,
+            np.diff(words, prepend=np.uint64(0)),
         ]
-        columns = [pa.array([(part << 32) + n_blocks]), *(pa.array([c.tobytes()]) for c in columns)]
+        columns = [pa.array([(part << 32) + n_blocks]), *(pa.array([_packed(c)]) for c in columns)]
         return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _BLOCK.split(", ")])
 
     docs, size = [], 0
@@ -69,9 +79,10 @@ class Block:
     """A block's documents: their tokens, and the pairs that each token makes with the one before."""
 
     def __init__(self, row: dict):
-        read = lambda name, kind: np.frombuffer(row[name], kind)
+        read = lambda name, kind: _unpacked(row[name], kind)
         self.words, self.tokens, self.lengths = read("words", np.uint64), read("tokens", np.uint32), read("lengths", np.int64)
         self.doc_ids, self.no_id, self.held_out = read("doc_ids", np.int64), read("no_id", bool), read("held_out", bool)
+        self.words = np.cumsum(self.words, dtype=np.uint64)
         self.before = np.r_[np.searchsorted(self.words, np.uint64(END)), self.tokens[:-1]]
         first = self.words[self.before]
         pairs = ((first ^ (first >> np.uint64(29))) * _MIX + self.words[self.tokens]) * _MIX
@@ -84,7 +95,10 @@ def _ranges(keys: np.ndarray, n_ranges: int) -> np.ndarray:
 
 
 def _ask(n_ranges: int) -> Callable:
-    """Each block's words and pairs with their training counts there, in parts by range of hashes."""
+    """Each block's words and pairs with their training counts there, in parts by range of hashes.
+
+    The sorted hashes travel as the gaps between them.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,8 +114,8 @@ def _ask(n_ranges: int) -> Callable:
                             pa.array([pair] * len(parts)),
                             pa.array([r for r, _, _ in parts]),
                             pa.array([row["block"]] * len(parts)),
-                            pa.array([keys[low:high].tobytes() for _, low, high in parts]),
-                            pa.array([counts[low:high].tobytes() for _, low, high in parts]),
+                            pa.array([_packed(np.diff(keys[low:high], prepend=np.uint64(0))) for _, low, high in parts]),
+                            pa.array([_packed(counts[low:high]) for _, low, high in parts]),
                         ],
                         ["pair", "range", "block", "keys", "counts"],
                     )
@@ -117,8 +131,8 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """
 
     def answers(of: tuple, asked: list[dict]) -> pa.RecordBatch:
-        keys = [np.frombuffer(x["keys"], np.uint64) for x in asked]
-        counts = np.concatenate([np.frombuffer(x["counts"], np.uint32) for x in asked])
+        keys = [np.cumsum(_unpacked(x["keys"], np.uint64), dtype=np.uint64) for x in asked]
+        counts = np.concatenate([_unpacked(x["counts"], np.uint32) for x in asked])
         distinct, index = np.unique(np.concatenate(keys), return_inverse=True)
         totals = np.bincount(index, counts, len(distinct)).astype(np.int64)
         seen = totals[totals > 0]
@@ -130,7 +144,7 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([of[0]] * len(asked)),
                 pa.array([of[1]] * len(asked)),
                 pa.array([x["block"] for x in asked]),
-                pa.array([part.tobytes() for part in np.split(totals[index], cuts)]),
+                pa.array([_packed(part) for part in np.split(totals[index], cuts)]),
                 pa.array([[float(x) for x in sums]] + [None] * (len(asked) - 1), pa.list_(pa.float64())),
             ],
             ["pair", "range", "block", "totals", "sums"],
@@ -198,7 +212,7 @@ def _score(words: list[float], pairs: list[float]) -> Callable:
             for row in batch.to_pylist():
                 block = Block(row)
                 answers = sorted(row["answers"], key=lambda x: (x["pair"], x["range"]))
-                totals = [np.concatenate([np.frombuffer(x["totals"], np.int64) for x in answers if x["pair"] == p]) for p in (False, True)]
+                totals = [np.concatenate([_unpacked(x["totals"], np.int64) for x in answers if x["pair"] == p]) for p in (False, True)]
                 tokens, before, pair_of = block.tokens, block.before, block.pair_of
                 pair_word, pair_before = (np.empty(len(block.pairs), np.int64) for _ in range(2))
                 pair_word[pair_of], pair_before[pair_of] = tokens, before
