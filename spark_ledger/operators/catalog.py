@@ -12,14 +12,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from spark_ledger.operators.star import sized_broadcast
-
 # Periods in resource names: 20YY, optionally followed by _20YY (catalogue listing rule).
 LISTING_PERIOD = r"20[0-9]{2}(_20[0-9]{2})?"
 # Periods for the download manifest: 20YY, optionally followed by _20YY or -20YY.
 MANIFEST_PERIOD = r"20[0-9]{2}([_-]20[0-9]{2})?"
-# Largest number of periods broadcast to the landing-file matcher.
-MAX_PERIODS_BROADCAST = 100_000
+# Length of the pieces of a file name that are matched with the beginning of a period.
+PIECE = 4
 
 RESOURCE = StructType(
     [
@@ -169,23 +167,26 @@ def file_name(path: Column) -> Column:
     return F.regexp_extract(path, r"[^/]*$", 0)
 
 
-def landing_matches(periods: DataFrame, files: DataFrame, n_periods: int) -> DataFrame:
+def landing_matches(periods: DataFrame, files: DataFrame) -> DataFrame:
     """(period, path, length) for every file whose name contains the period and ends in '.csv'.
 
-    The periods side is broadcast under a counted bound; the files side streams, so the match is
-    a broadcast nested-loop filter, never a shuffle of the listing.
+    A name that contains a period contains its first characters, so both sides are joined on
+    those: each name gives its distinct pieces of up to ``PIECE`` characters, the empty one
+    included. The whole period is then looked for in the names that are left.
     """
-    if n_periods > MAX_PERIODS_BROADCAST:
-        raise ValueError(f"{n_periods} periods exceed the broadcast bound {MAX_PERIODS_BROADCAST}")
     named = files.select("path", "length", file_name(F.col("path")).alias("_name"))
     named = named.where(F.col("_name").endswith(".csv"))
-    p = sized_broadcast(periods.select("period"), n_periods, MAX_PERIODS_BROADCAST)
-    return named.join(p, F.col("_name").contains(F.col("period")), "inner").select("period", "path", "length")
+    starts = F.sequence(F.lit(1), F.length("_name"))
+    sizes = F.sequence(F.lit(0), F.lit(PIECE))
+    pieces = F.flatten(F.transform(sizes, lambda n: F.transform(starts, lambda i: F.substring(F.col("_name"), i, n))))
+    pieced = named.withColumn("_piece", F.explode(F.array_distinct(pieces)))
+    wanted = periods.select("period", F.substring("period", 1, PIECE).alias("_piece"))
+    return pieced.join(wanted, "_piece").where(F.col("_name").contains(F.col("period"))).select("period", "path", "length")
 
 
-def landing_audit(periods: DataFrame, files: DataFrame, n_periods: int) -> DataFrame:
+def landing_audit(periods: DataFrame, files: DataFrame) -> DataFrame:
     """Per period: missing (no matching file) and size_mb (sum of matching lengths / 1e6)."""
-    sizes = landing_matches(periods, files, n_periods).groupBy("period").agg(F.sum("length").alias("_bytes"))
+    sizes = landing_matches(periods, files).groupBy("period").agg(F.sum("length").alias("_bytes"))
     out = periods.select("period").join(sizes, "period", "left")
     return out.select(
         "period",

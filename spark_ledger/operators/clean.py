@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spark_ledger.functions import amounts as A
 from spark_ledger.functions.text import clean_code, clean_label
+from spark_ledger.session import fresh_path
 from spark_ledger.spec import ACTIVE_ROW_METRICS, ACTIVE_YEAR_METRICS_FOUR, LONG_MEASURE_NAMES, LedgerSpec
 
 
@@ -46,6 +47,27 @@ def split_junk(df: DataFrame, spec: LedgerSpec) -> tuple[DataFrame, DataFrame]:
     return clean, bad
 
 
+def junk_cells(df: DataFrame, spec: LedgerSpec) -> DataFrame:
+    """Every junk cell of the dated columns: the row's ids, the column and its raw text.
+
+    Only rows that fail the row-level check are unpacked cell by cell.
+    """
+    entries = [
+        F.when(A.is_junk(F.col(c)), F.struct(F.lit(c.lower()).alias("column"), F.col(c).alias("text"))) for c in spec.measures
+    ]
+    bad = df.where(A.any_junk(spec.measures))
+    return bad.select(
+        F.col(spec.key).alias("key_value"), F.col(spec.unit).alias("sec_ejec"), F.inline(F.array_compact(F.array(*entries)))
+    )
+
+
+def set_junk_aside(df: DataFrame, spec: LedgerSpec, job: str) -> str:
+    """Write the junk cells that a job leaves out to its own quarantine table; returns its path."""
+    path = fresh_path(df.sparkSession, f"quarantine-{job}")
+    junk_cells(df, spec).write.parquet(path)
+    return path
+
+
 def homogenize_columns(spec: LedgerSpec, clean_codes: bool = True, trusted: bool = True) -> list[Column]:
     """Projection of the homogenized ledger with lower-case names.
 

@@ -107,8 +107,14 @@ def label_conflicts(df: DataFrame, checks: dict[str, tuple[str, ...]]) -> DataFr
 
 
 def exact_copies(df: DataFrame) -> DataFrame:
-    """Groups of rows equal in every column (NULL equal to NULL) with more than one member."""
-    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
+    """Groups of rows equal in every column (NULL equal to NULL) with more than one member.
+
+    Only rows whose hash repeats are grouped by all their columns.
+    """
+    hashed = df.withColumn("_hash", F.xxhash64(*df.columns))
+    repeated = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_n")).where("_n > 1").select("_hash")
+    suspects = hashed.join(repeated, "_hash", "left_semi").drop("_hash")
+    return suspects.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") > 1)
 
 
 def distinct_on(df: DataFrame, keys, order_by=None, descending: bool = False) -> DataFrame:
@@ -122,7 +128,8 @@ def distinct_on(df: DataFrame, keys, order_by=None, descending: bool = False) ->
     keys = list(keys)
     payload_cols = [c for c in df.columns if c not in keys]
     payload = F.struct(*[F.col(c) for c in payload_cols])
-    by = F.struct(*(order_by or []), payload)
-    picked = F.max_by(payload, by) if descending else F.min_by(payload, by)
-    out = df.groupBy(*keys).agg(picked.alias("_row"))
+    order = [(F.col(c) if isinstance(c, str) else c).alias(f"_{i}") for i, c in enumerate(order_by or [])]
+    by = F.struct(*order, payload.alias("_row"))
+    picked = F.max(by) if descending else F.min(by)
+    out = df.groupBy(*keys).agg(picked.alias("_first")).select(*keys, "_first._row")
     return out.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in payload_cols]).select(df.columns)

@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 from spark_ledger.operators.profile import distinct_on
 from spark_ledger.session import work_root
 
-# Largest dimension, in rows, that a lookup broadcasts to every task.
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 @dataclass(frozen=True)
 class Dimension:
@@ -183,11 +180,6 @@ def dimension_view(combined: DataFrame, dim: Dimension) -> DataFrame:
     return combined.where(F.col("dim") == dim.name).select(*cols).select(*dim.output)
 
 
-def sized_broadcast(df: DataFrame, n_rows: int, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast hint only for a side whose counted size is within the limit."""
-    return F.broadcast(df) if n_rows <= max_rows else df
-
-
 def key_condition(left: DataFrame, right: DataFrame, pairs) -> Column:
     cond = None
     for lcol, rcol in pairs:
@@ -203,7 +195,6 @@ def star_lookup(rows: DataFrame, dims: dict[str, tuple[DataFrame, int]], dimensi
     for dim in dimensions:
         table, n = dims[dim.name]
         right = table.select(*[F.col(o).alias(f"_{dim.name}_{o}") for o in dim.key_names], dim.id_name)
-        right = sized_broadcast(right, n)
         cond = None
         for s, o in dim.keys:
             c = out[s] == right[f"_{dim.name}_{o}"]
@@ -218,7 +209,7 @@ def match_flags(rows: DataFrame, checks) -> DataFrame:
     out = rows
     for name, pairs, table, n in checks:
         right = table.select(*[F.col(o).alias(f"_{name}_{o}") for _, o in pairs]).distinct()
-        right = sized_broadcast(right.withColumn(f"_hit_{name}", F.lit(True)), n)
+        right = right.withColumn(f"_hit_{name}", F.lit(True))
         cond = None
         for s, o in pairs:
             c = out[s] == right[f"_{name}_{o}"]

@@ -51,17 +51,16 @@ def cached_manifest(spark: SparkSession, data_dir: str, path: str, refresh: bool
     return manifest_json_io(spark, lambda: resource_manifest(spark, data_dir), path, MANIFEST_SCHEMA, refresh)
 
 
-def manifest_periods(responses: DataFrame) -> tuple[DataFrame, int]:
+def manifest_periods(responses: DataFrame) -> DataFrame:
     periods = K.manifest(responses).select("period").distinct()
-    n = periods.count()
-    return periods, n
+    return periods
 
 
 def landing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which manifest periods already have a CSV in the landing folder, and how many megabytes."""
-    periods, n = manifest_periods(_responses(spark, data_dir))
+    periods = manifest_periods(_responses(spark, data_dir))
     files = read_table(spark, data_dir, LANDING_FILES)
-    audit = K.landing_audit(periods, files, n)
+    audit = K.landing_audit(periods, files)
     return K.period_rank(audit).select("period", "period_rank", "missing", "size_mb")
 
 

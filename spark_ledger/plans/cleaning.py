@@ -18,7 +18,9 @@ from spark_ledger.functions.text import clean_code, clean_label
 from spark_ledger.operators.clean import (
     active_row_flag,
     homogenize,
+    junk_cells,
     period_total,
+    set_junk_aside,
     split_junk,
 )
 from spark_ledger.operators.reshape import cells, melt_metric_year, positive_cell, unpivot_by_year
@@ -32,7 +34,7 @@ from spark_ledger.plans.gold import (
 )
 from spark_ledger.spec import ACTIVE_YEAR_METRICS_FOUR, DEFAULT_METRICS
 
-# The code columns in the order the v1 homogenizing step lists them.
+# The code columns in the order in which the outputs list them.
 CODE_OUTPUT_ORDER = (
     "nivel_gobierno", "sector", "pliego", "departamento_ejecutora", "provincia_ejecutora",
     "distrito_ejecutora", "ejecutora", "programa_ppto", "tipo_act_proy", "act_proy", "componente",
@@ -73,7 +75,10 @@ def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def _amount_cast(spark: SparkSession, data_dir: str, policy: str) -> DataFrame:
     raw, spec = load_ledger(spark, data_dir)
     fn = {"zero": A.blank_as_zero, "null": A.blank_as_null, "lenient": A.lenient_value}[policy]
-    rows = raw if policy == "lenient" else split_junk(raw, spec)[0]
+    rows = raw
+    if policy != "lenient":
+        set_junk_aside(raw, spec, f"amounts-{policy}")
+        rows = split_junk(raw, spec)[0]
     return rows.select(
         F.col(spec.key).alias("key_value"), *[fn(F.col(c)).alias(c.lower()) for c in spec.amounts]
     )
@@ -154,7 +159,7 @@ def silver_key(spark: SparkSession, data_dir: str) -> DataFrame:
 def fact_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact key of every positive amount cell under the first-token metric rule."""
     raw, spec = load_ledger(spark, data_dir)
-    c = cells(raw, spec.amounts, [spec.key], "first_token", positive_cell)
+    c = cells(raw, spec.measures, [spec.key], "first_token", positive_cell)
     return c.select(
         F.col(spec.key).alias("key_value"),
         "anio",
@@ -164,16 +169,18 @@ def fact_key(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def positive_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Amount cells that parse to a number above zero; junk cells are left out."""
+    """Amount cells that parse to a number above zero; junk cells are quarantined."""
     raw, spec = load_ledger(spark, data_dir)
-    c = cells(raw, spec.amounts, [spec.key], "full", positive_cell)
+    set_junk_aside(raw, spec, "positive-cells")
+    c = cells(raw, spec.measures, [spec.key], "full", positive_cell)
     return c.select(F.col(spec.key).alias("key_value"), "column", "monto")
 
 
 def fact_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Positive cells of every discovered measure under both metric rules, from one scan."""
+    """Positive cells of every discovered measure under both metric rules; junk is quarantined."""
     raw, spec = load_ledger(spark, data_dir)
-    c = cells(raw, spec.amounts, [spec.key], "first_token", positive_cell)
+    set_junk_aside(raw, spec, "fact-cells")
+    c = cells(raw, spec.measures, [spec.key], "first_token", positive_cell)
     full_metric = F.upper(F.regexp_extract("column", r"^(.*)_([0-9]{4})$", 1))
     full_year = F.regexp_extract("column", r"^(.*)_([0-9]{4})$", 2).cast("int")
     rules = F.array(
@@ -197,15 +204,4 @@ def quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     pattern match per clean row.
     """
     raw, spec = load_ledger(spark, data_dir)
-    bad = raw.where(A.any_junk(spec.amounts))
-    entries = F.array_compact(
-        F.array(
-            *[
-                F.when(A.is_junk(F.col(c)), F.struct(F.lit(c.lower()).alias("column"), F.col(c).alias("text")))
-                for c in spec.amounts
-            ]
-        )
-    )
-    return bad.select(
-        F.col(spec.key).alias("key_value"), F.col(spec.unit).alias("sec_ejec"), F.inline(entries)
-    )
+    return junk_cells(raw, spec)

@@ -66,6 +66,11 @@ class LedgerSpec:
         """Amount columns in table order."""
         return tuple(c for c in self.columns if self.is_amount(c))
 
+    @property
+    def measures(self) -> tuple[str, ...]:
+        """Every column named ``<METRIC>_<YYYY>``, known metric or not, in table order."""
+        return tuple(c for c in self.columns if YEAR_SUFFIX.match(c))
+
     def is_amount(self, column: str) -> bool:
         m = YEAR_SUFFIX.match(column)
         return bool(m) and m.group(1) in self.metrics

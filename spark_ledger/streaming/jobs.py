@@ -84,11 +84,10 @@ def run_landing_stream(spark: SparkSession, source_dir: str, schema: StructType,
 def current_landing_audit(spark: SparkSession, responses: DataFrame, seen_path: str) -> DataFrame:
     """The landing audit over the files recorded so far."""
     periods = K.manifest(responses).select("period").distinct()
-    n = periods.count()
     seen = _read_or_none(spark, seen_path)
     if seen is None:
         seen = spark.createDataFrame([], "path string, length bigint")
-    return K.landing_audit(periods, seen.select("path", "length"), n)
+    return K.landing_audit(periods, seen.select("path", "length"))
 
 
 def dimensions_for_stream(spark: SparkSession, bronze: DataFrame, persist) -> dict:
