@@ -87,12 +87,17 @@ def base32_digest(hexadecimal: str) -> str:
 
 
 def _write(folder: str, file_bytes: int) -> Callable:
-    """Write the rows of each shard, which come in order, to files of about ``file_bytes``."""
+    """Write the rows of each shard, which come in order, to files of about ``file_bytes``.
+
+    A row with ``refers_to`` has no payload of its own: it says that the pages after it with the same
+    id and digest are revisits.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = pyarrow.fs.FileSystem.from_uri(folder)
         attempt = uuid.uuid4().hex
         shard, number, out, name, n_records, size = None, 0, None, "", 0, 0
+        link, target = None, None
 
         def closed() -> pa.RecordBatch:
             out.close()
@@ -102,6 +107,10 @@ def _write(folder: str, file_bytes: int) -> Callable:
         for batch in batches:
             columns = (batch.column(c) for c in ("shard", "page_id", "url", "payload", "sha1", "refers_to"))
             for own, page_id, url, payload, sha1, refers_to in zip(*columns):
+                page = page_id.as_py(), sha1.as_py()
+                if refers_to.is_valid:
+                    link, target = page, refers_to.as_py()
+                    continue
                 if out and (own.as_py() != shard or size >= file_bytes):
                     yield closed()
                     number, out = number + 1, None
@@ -110,7 +119,7 @@ def _write(folder: str, file_bytes: int) -> Callable:
                 if not out:
                     name, n_records, size = f"part-{shard:06d}-{number:04d}.warc.gz", 0, 0
                     out = system.open_output_stream(f"{root}/{name}.{attempt}.open", compression=None)
-                record = warc_record(page_id.as_py(), url.as_py(), payload.as_py(), base32_digest(sha1.as_py()), refers_to.as_py())
+                record = warc_record(page[0], url.as_py(), payload.as_py(), base32_digest(page[1]), target if page == link else None)
                 out.write(record)
                 n_records, size = n_records + 1, size + len(record)
         if out:
@@ -156,12 +165,14 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -
     digests = stored(
         rows.select("page_id", key.alias("key"), "sha1", (F.octet_length("payload") + 400).cast("long").alias("size")), "page-digests"
     )
-    first = digests.groupBy("sha1").agg(F.min("page_id").alias("first_id"))
+    first = digests.groupBy("sha1").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
+    links = digests.join(first, "sha1").filter("not page_id <=> refers_to and refers_to is not null")
+    links = links.select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"), "sha1", "refers_to")
     n_shards = math.ceil(math.sqrt((digests.agg(F.sum("size")).first()[0] or 0) / SHARD_BYTES))
     shard = range_of(key, weighted_splitters(digests, "key", "size", n_shards)).cast("long")
-    refers_to = F.when(~F.col("page_id").eqNullSafe(F.col("first_id")), F.col("first_id"))
-    placed = rows.join(first, "sha1").select(shard.alias("shard"), "page_id", "url", "payload", "sha1", refers_to.alias("refers_to"))
-    placed = placed.repartition("shard").sortWithinPartitions("shard", "page_id", "url", "sha1")
+    # Payloads move once: what a page refers to travels beside them and sorts before its page.
+    placed = rows.withColumn("refers_to", F.lit(None).cast("long")).unionByName(links).withColumn("shard", shard)
+    placed = placed.repartition("shard").sortWithinPartitions("shard", "page_id", "sha1", F.desc_nulls_last("refers_to"), "url")
     written = stored(placed.mapInArrow(_write(folder, file_bytes), _FILES), "archive-files")
     written.mapInArrow(_publish(folder), _FILES).drop("written").write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
@@ -202,9 +213,11 @@ def _read(folder: str) -> Callable:
 
 def read_archive(spark: SparkSession, folder: str) -> DataFrame:
     """The records of an archive that ``write_archive`` wrote; ``payload`` is null for revisits."""
-    files = spark.read.parquet(f"{folder}/manifest").select("final")
+    files = spark.read.parquet(f"{folder}/manifest")
+    n_shards = (files.agg(F.max("shard")).first()[0] or 0) + 1
     kinds = "page_id long, url string, record_type string, refers_to long, payload_digest string, payload_bytes long, payload binary"
-    return files.repartition("final").mapInArrow(_read(folder), kinds)
+    # A stated number of tasks: file names alone are so small that they would all be read by one.
+    return files.repartitionByRange(n_shards, "shard", "number").select("final").mapInArrow(_read(folder), kinds)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
