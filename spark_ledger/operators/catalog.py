@@ -59,14 +59,21 @@ PACKAGE_SEARCH = StructType(
 )
 
 
+def is_json(text: Column) -> Column:
+    """Whether the text is one JSON value. The parser alone ignores what follows a value, so the text
+    is tried as a list's only item and as an object's only value."""
+    item, value = F.concat(F.lit("["), text, F.lit("]")), F.concat(F.lit('{"x":'), text, F.lit("}"))
+    return F.try_parse_json(item).isNotNull() & F.try_parse_json(value).isNotNull()
+
+
 def json_payload(body: Column, content_type: Column) -> Column:
     """The reply's JSON text: the body when the type mentions json and it parses, else the text
     from the first '{' to the last '}' when that parses, else NULL."""
     typed = F.coalesce(F.lower(content_type).contains("json"), F.lit(False))
     braces = F.regexp_extract(body, r"(?s)\{.*\}", 0)
     return (
-        F.when(typed & F.try_parse_json(body).isNotNull(), body)
-        .when((braces != "") & F.try_parse_json(braces).isNotNull(), braces)
+        F.when(typed & is_json(body), body)
+        .when((braces != "") & is_json(braces), braces)
     )
 
 
@@ -105,11 +112,11 @@ def packages(responses: DataFrame) -> DataFrame:
     )
 
 
-def _resources(responses: DataFrame) -> DataFrame:
+def _resources(responses: DataFrame, key: str = "response_id") -> DataFrame:
     parsed = successful(responses, "package_show").select(
-        "response_id", F.from_json("payload", PACKAGE_SHOW).alias("j")
+        key, F.from_json("payload", PACKAGE_SHOW).alias("j")
     )
-    return parsed.select("response_id", F.coalesce(F.col("j.result.resources"), F.array()).alias("res"))
+    return parsed.select(key, F.coalesce(F.col("j.result.resources"), F.array()).alias("res"))
 
 
 def resources_by_name(responses: DataFrame) -> DataFrame:
@@ -140,9 +147,9 @@ def manifest_period(name: Column) -> Column:
     return F.when(p == "", F.replace(name, F.lit(" "), F.lit("_"))).otherwise(p)
 
 
-def manifest(responses: DataFrame) -> DataFrame:
-    """One resource per (reply, period); the resource listed last wins."""
-    res = _resources(responses)
+def manifest(responses: DataFrame, key: str = "response_id") -> DataFrame:
+    """One resource per reply, named by ``key``, and period; the resource listed last wins."""
+    res = _resources(responses, key)
     entries = F.transform(
         "res",
         lambda r: F.struct(
@@ -160,7 +167,7 @@ def manifest(responses: DataFrame) -> DataFrame:
         backwards,
         lambda e, i: (i == 0) | ~F.exists(F.slice(backwards, 1, i), lambda later: later["period"] == e["period"]),
     )
-    return res.select("response_id", F.inline(last)).select("response_id", "period", "id", "url", "name", "format")
+    return res.select(key, F.inline(last)).select(key, "period", "id", "url", "name", "format")
 
 
 def file_name(path: Column) -> Column:
@@ -220,3 +227,12 @@ def latest_success_per_url(responses: DataFrame) -> DataFrame:
         ).alias("r")
     )
     return picked.select("request_url", "r.response_id", "r.fetched_at", "r.request_kind")
+
+
+def download_queue(responses: DataFrame, files: DataFrame) -> DataFrame:
+    """Resources of each package's newest successful reply whose period has no CSV among ``files``."""
+    shown = successful(responses, "package_show").drop("payload", "success")
+    newest = F.max_by(F.struct(*shown.columns), F.struct("fetched_at", "response_id", "body"))
+    wanted = manifest(shown.groupBy("request_url").agg(newest.alias("r")).select("r.*"), "request_url")
+    missing = landing_audit(wanted.select("period").distinct(), files).where("missing").select("period")
+    return wanted.join(missing, "period").select("request_url", "period", "id", "url", "format")

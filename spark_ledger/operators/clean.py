@@ -25,16 +25,6 @@ def normalize_labels(df: DataFrame, cols) -> DataFrame:
     return df.withColumns({c: clean_label(F.col(c)) for c in cols})
 
 
-def cast_amounts(df: DataFrame, cols, policy: str = "zero", dtype=A.AMOUNT_TYPE) -> DataFrame:
-    """Cast amount text to decimals under a policy: ``zero``, ``null`` or ``lenient``.
-
-    Under ``zero`` and ``null`` junk cells become NULL; use :func:`split_junk` first to
-    quarantine their rows.
-    """
-    fn = {"zero": A.blank_as_zero, "null": A.blank_as_null, "lenient": A.lenient_value}[policy]
-    return df.withColumns({c: fn(F.col(c), dtype) for c in cols})
-
-
 def junk_flag(spec: LedgerSpec) -> Column:
     return A.any_junk(spec.amounts)
 
@@ -121,10 +111,6 @@ def active_row_flag(spec: LedgerSpec, rule: str = "positive_sum") -> Column:
     raise ValueError(f"unknown activity rule {rule!r}")
 
 
-def filter_active_rows(homogenized: DataFrame, spec: LedgerSpec, rule: str = "positive_sum") -> DataFrame:
-    return homogenized.where(active_row_flag(spec, rule))
-
-
 def period_total(metrics) -> Column:
     """Sum of the given measures of one long row."""
     total = None
@@ -137,8 +123,3 @@ def period_total(metrics) -> Column:
 def filter_active_periods(long_df: DataFrame, metrics=ACTIVE_YEAR_METRICS_FOUR) -> DataFrame:
     """Keep row-years whose chosen measures sum above 0."""
     return long_df.where(period_total(metrics) > 0)
-
-
-def filter_positive_amounts(long_df: DataFrame, col: str = "monto") -> DataFrame:
-    """Drop NULL, zero and negative cells."""
-    return long_df.where(F.col(col) > 0)

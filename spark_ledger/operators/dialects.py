@@ -41,13 +41,19 @@ def common_name(header: str) -> str:
 
 
 def harmonize(df: DataFrame, common_columns) -> DataFrame:
-    """Project ``df`` onto ``common_columns`` (all text); absent columns are NULL."""
+    """Project ``df`` onto ``common_columns`` (all text); absent columns are NULL.
+
+    An input column without a common one raises, so none is lost.
+    """
     mapped: dict[str, str] = {}
     for c in df.columns:
         target = common_name(c)
         if target in mapped:
             raise ValueError(f"headers {mapped[target]!r} and {c!r} both map to {target!r}")
         mapped[target] = c
+    lost = sorted(set(mapped) - set(common_columns))
+    if lost:
+        raise ValueError(f"no common column for {lost}")
     return df.select(
         *[
             (F.col(f"`{mapped[c]}`").cast("string") if c in mapped else F.lit(None).cast("string")).alias(c)

@@ -14,9 +14,6 @@ from pyspark.sql import functions as F
 # Candidate delimiters, in the order used to break ties between equally frequent ones.
 DELIMITERS = (",", ";", "|", "\t")
 BYTE_ORDER_MARK = "\ufeff"
-# Parsed fields kept per line (dictionary files have three or four columns).
-MAX_FIELDS = 8
-FIELDS_SCHEMA = ", ".join(f"f{i} string" for i in range(MAX_FIELDS))
 
 
 def without_bom(line: Column) -> Column:
@@ -37,26 +34,28 @@ def headers(lines: DataFrame, file_col: str = "file_name", no_col: str = "line_n
     return first.withColumn("delimiter", F.when(best["n"] > 0, best["d"]).otherwise(F.lit(DELIMITERS[0])))
 
 
-def parse_fields(line: Column, delimiter: Column) -> Column:
-    """The line's fields (quotes removed, doubled quotes undone, empty as NULL) as an array."""
+def parse_fields(line: Column, delimiter: Column, width: int) -> Column:
+    """The line's fields (quotes removed, doubled quotes undone, empty as NULL) as an array of ``width``."""
+    fields = ", ".join(f"f{i} string" for i in range(width))
     options = {"quote": '"', "escape": '"', "mode": "PERMISSIVE"}
     parsed = F.lit(None)
     for d in reversed(DELIMITERS):
-        p = F.from_csv(line, FIELDS_SCHEMA, {**options, "sep": d})
+        p = F.from_csv(line, fields, {**options, "sep": d})
         parsed = F.when(delimiter == d, p).otherwise(parsed)
-    return F.array(*[parsed[f"f{i}"] for i in range(MAX_FIELDS)])
+    return F.array(*[parsed[f"f{i}"] for i in range(width)])
 
 
 def data_lines(lines: DataFrame, file_col: str = "file_name", no_col: str = "line_no", line_col: str = "line") -> DataFrame:
-    """Non-empty lines after each file's header, with their parsed fields.
+    """Non-empty lines after each file's header, with as many parsed fields as the widest header has.
 
     The headers table holds one row per file; adaptive execution broadcasts it when its measured
     size is small.
     """
     h = headers(lines, file_col, no_col, line_col)
+    width = h.agg(F.max(F.greatest(*[_count(F.col("header"), d) for d in DELIMITERS]))).first()[0] or 0
     joined = lines.join(h.select(file_col, "header_no", "delimiter"), file_col)
     body = joined.where((F.col(no_col) > F.col("header_no")) & (without_bom(F.col(line_col)) != ""))
-    return body.select(file_col, no_col, parse_fields(without_bom(F.col(line_col)), F.col("delimiter")).alias("fields"))
+    return body.select(file_col, no_col, parse_fields(without_bom(F.col(line_col)), F.col("delimiter"), width + 1).alias("fields"))
 
 
 def header_fields(lines: DataFrame, file_col: str = "file_name") -> DataFrame:
@@ -80,5 +79,5 @@ def named_columns(lines: DataFrame, names, file_col: str = "file_name", no_col:
     return body.select(
         file_col,
         no_col,
-        *[F.when(F.col(f"_pos_{n}").isNotNull(), F.element_at("fields", F.col(f"_pos_{n}"))).alias(n) for n in names],
+        *[F.get("fields", F.col(f"_pos_{n}") - 1).alias(n) for n in names],
     )

@@ -42,12 +42,13 @@ def melt_metric_year(df: DataFrame, amount_cols, keep, value=A.lenient_value) ->
 
 
 def cells(df: DataFrame, amount_cols, keep, rule: str = "first_token", keep_cell=None) -> DataFrame:
-    """Every non-blank amount cell with its column, ordinal, metric, year, value and junk flag.
+    """Every non-blank amount cell with its column, ordinal, metric, year, text, value and junk flag.
 
     ``ordinal`` is the cell's position among ``amount_cols``; first-wins loads use it to prefer
     an earlier column. Junk cells carry ``monto`` NULL and ``is_junk`` true. A row passing the
-    row-level junk check casts its cells without matching them one by one; cells are filtered inside the generated array (``keep_cell`` over the cell's ``text``
-    and ``monto``, default: non-blank), so dropped cells never become rows. The selection is
+    row-level junk check casts its cells without matching them one by one; cells are filtered inside
+    the generated array (``keep_cell`` over the cell's ``text`` and ``monto``, default: non-blank), so
+    dropped cells never become rows. The selection is
     plain ``CASE`` expressions rather than a lambda, so it stays in generated code.
     """
     measures = measure_columns(amount_cols, rule)
@@ -69,7 +70,7 @@ def cells(df: DataFrame, amount_cols, keep, rule: str = "first_token", keep_cell
         structs.append(F.when(keep_cell(cell), cell))
     kept = F.array_compact(F.array(*structs))
     out = rows.select(*[F.col(k) for k in keep], F.inline(kept))
-    return out.withColumn("is_junk", F.col("monto").isNull()).drop("text")
+    return out.withColumn("is_junk", F.col("monto").isNull())
 
 
 def non_blank_cell(s: Column) -> Column:
@@ -85,10 +86,6 @@ def positive_or_junk_cell(s: Column) -> Column:
     return non_blank_cell(s) & (s["monto"].isNull() | (s["monto"] > 0))
 
 
-def unpivot_fact_cells(df: DataFrame, amount_cols, keep, rule: str = "first_token") -> DataFrame:
-    """Positive, non-junk amount cells under a metric rule (junk and blank cells left out)."""
-    return cells(df, amount_cols, keep, rule, positive_cell).drop("is_junk")
-
-
-def array_of(cols) -> Column:
-    return F.array(*[F.col(c) for c in cols])
+def non_zero_cell(s: Column) -> Column:
+    """Cells that say anything: junk text, and numbers other than zero."""
+    return non_blank_cell(s) & (s["monto"].isNull() | (s["monto"] != 0))

@@ -5,8 +5,7 @@ task): the keys are range-partitioned and sorted, each partition counts its rows
 is its partition's offset plus its position inside the partition. Only one count per partition
 reaches the driver-side offsets, a bound set by the partition count.
 
-Dimension lookups broadcast a dimension only when its counted size is below a limit, and fall
-back to a shuffled join beyond it.
+Dimension lookups are plain joins: Spark broadcasts a dimension only where its measured size is small.
 """
 
 from __future__ import annotations
@@ -131,18 +130,6 @@ def dense_ids(df: DataFrame, order_cols, id_name: str, partitions: int | None =
     return numbered, per_group
 
 
-def dimension_rows(bronze: DataFrame, dim: Dimension) -> DataFrame:
-    """One row per distinct natural key (NULL is a key value); labels from one row of the key."""
-    cols = [F.col(s).alias(o) for s, o in dim.keys] + [F.col(s).alias(o) for s, o in dim.labels]
-    return distinct_on(bronze.select(*cols), dim.key_names)
-
-
-def build_dimension(bronze: DataFrame, dim: Dimension) -> tuple[DataFrame, int]:
-    """The dimension with its dense id, in ascending key order with NULL last, and its size."""
-    numbered, counts = dense_ids(dimension_rows(bronze, dim), dim.key_names, dim.id_name)
-    return numbered.select(*dim.output), sum(counts.values())
-
-
 def dimension_entries(bronze: DataFrame, dimensions=DIMENSIONS) -> DataFrame:
     """All dimensions' (name, key parts, labels) of every row from one scan, padded to a common
     width, then one row per dimension and key with labels from one row of that key."""
@@ -180,14 +167,6 @@ def dimension_view(combined: DataFrame, dim: Dimension) -> DataFrame:
     return combined.where(F.col("dim") == dim.name).select(*cols).select(*dim.output)
 
 
-def key_condition(left: DataFrame, right: DataFrame, pairs) -> Column:
-    cond = None
-    for lcol, rcol in pairs:
-        c = left[lcol] == right[rcol]
-        cond = c if cond is None else cond & c
-    return cond
-
-
 def star_lookup(rows: DataFrame, dims: dict[str, tuple[DataFrame, int]], dimensions=DIMENSIONS) -> DataFrame:
     """Attach each dimension's id by plain equality on its natural key; rows with a NULL key part
     or no match drop out (inner joins)."""
@@ -240,17 +219,14 @@ def primary_key_violations(df: DataFrame, keys) -> DataFrame:
 
 
 def foreign_key_violations(fact: DataFrame, dims: dict[str, tuple[DataFrame, int]], dimensions=DIMENSIONS) -> DataFrame:
-    """(dimension, id, n_rows) for non-NULL fact ids missing from their dimension."""
-    checks = [(d.name, [(d.id_name, d.id_name)], dims[d.name][0], dims[d.name][1]) for d in dimensions]
-    flagged = match_flags(fact.select(*[d.id_name for d in dimensions]), checks)
-    entries = F.array(
-        *[
-            F.when(
-                F.col(d.id_name).isNotNull() & ~F.col(f"_hit_{d.name}"),
-                F.struct(F.lit(d.name).alias("dimension"), F.col(d.id_name).cast("int").alias("id")),
-            )
-            for d in dimensions
-        ]
-    )
-    bad = flagged.select(F.inline(F.array_compact(entries)))
-    return bad.groupBy("dimension", "id").agg(F.count(F.lit(1)).alias("n_rows"))
+    """(dimension, id, n_rows) for non-NULL fact ids missing from their dimension.
+
+    The fact is first counted per id, so only distinct ids meet the dimensions.
+    """
+    ids = F.array(*[F.struct(F.lit(d.name).alias("dimension"), F.col(d.id_name).cast("int").alias("id")) for d in dimensions])
+    used = fact.select(F.inline(ids)).where("id is not null").groupBy("dimension", "id").agg(F.count(F.lit(1)).alias("n_rows"))
+    known = None
+    for d in dimensions:
+        own = dims[d.name][0].select(F.lit(d.name).alias("dimension"), F.col(d.id_name).cast("int").alias("id"))
+        known = own if known is None else known.unionByName(own)
+    return used.join(known, ["dimension", "id"], "left_anti")

@@ -20,8 +20,10 @@ from spark_ledger.operators.audit import (
     within_tolerance,
 )
 from spark_ledger.operators.clean import active_row_flag, homogenize_columns, homogenize
+from spark_ledger.operators.profile import exact_copies
 from spark_ledger.operators.reshape import unpivot_by_year
-from spark_ledger.plans.gold import load_ledger, to_gold
+from spark_ledger.operators.schema import measure_columns
+from spark_ledger.plans.gold import Stages, build_staged_gold, load_ledger, to_gold
 from spark_ledger.spec import LONG_MEASURE_NAMES, LedgerSpec
 
 ROW_PARITY = "1. Raw-Homogenized Integrity"
@@ -70,6 +72,22 @@ def staged_layers(raw: DataFrame, spec: LedgerSpec) -> tuple[DataFrame, DataFram
     return layer_stats(raw, spec), gold_stats(to_gold(filtered, spec), spec)
 
 
+def audit_tables(raw: DataFrame, stages: Stages, gold: DataFrame, spec: LedgerSpec) -> DataFrame:
+    """The nine-row audit of tables as they are stored, so rows lost in a write show up."""
+    cols = [F.col(spec.amount("PIA", y).lower()) for y in spec.years]
+    active = F.col("stage") == "active"
+    sums = [F.sum(F.when(active, c)).cast(A.TOTAL_TYPE).alias(f"filtered_{y}") for c, y in zip(cols, spec.years)]
+    layers = stages.table.agg(
+        F.count_if(F.col("stage") != "quarantined").alias("homogenized_rows"),
+        F.count_if(active).alias("filtered_rows"),
+        F.count_if(active & F.greatest(*[c.isNull() for c in cols])).alias("filtered_null_rows"),
+        F.sum(F.when(active, sum(F.coalesce(c, F.lit(0)) for c in cols))).cast(A.TOTAL_TYPE).alias("filtered_total"),
+        *sums,
+    )
+    counted = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
+    return with_status(audit_check_rows(one_row([counted, layers, gold_stats(gold, spec)]), spec))
+
+
 def check_pairs(spec: LedgerSpec):
     pairs = [
         (ROW_PARITY, "raw_rows", "homogenized_rows"),
@@ -128,8 +146,10 @@ def _checks(spark: SparkSession, data_dir: str, names, need_gold: bool) -> DataF
 
 
 def gold_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Nine-row end-to-end audit of the staged gold build with statuses."""
-    return with_status(_checks(spark, data_dir, None, True))
+    """Build staged gold and audit what was written: nine checks with statuses."""
+    raw, spec = load_ledger(spark, data_dir)
+    stages, gold = build_staged_gold(spark, raw, spec)
+    return audit_tables(raw, stages, gold, spec)
 
 
 def audit_check_stack(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,3 +241,29 @@ def super_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     filtered = homogenize(raw, spec).where(active_row_flag(spec))
     gold = to_gold(filtered, spec)
     return gold.groupBy("super_id").agg(F.count(F.lit(1)).alias("count")).where(F.col("count") > 1)
+
+
+def duplicate_overstatement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """By how much verbatim repeated lines overstate each yearly total.
+
+    Only the groups of copies are weighed, each by its copies beyond the first.
+    """
+    raw, spec = load_ledger(spark, data_dir)
+    extra = (F.col("copies") - 1).cast("decimal(18,0)")
+    surplus = exact_copies(raw).agg(
+        *[F.sum(A.strict_value(F.col(c)) * extra).cast(A.TOTAL_TYPE).alias(f"extra_{c}") for c in spec.amounts]
+    )
+    totals = one_row([wide_totals(raw, spec.amounts), surplus])
+    zero = F.lit(0).cast(A.TOTAL_TYPE)
+    entries = [
+        F.struct(
+            F.lit(m.metric).alias("metric"),
+            F.lit(m.year).cast("int").alias("anio"),
+            F.coalesce(f"total_{m.column}", zero).alias("total_all"),
+            F.coalesce(f"extra_{m.column}", zero).alias("overstated"),
+        )
+        for m in measure_columns([c.lower() for c in spec.amounts], "full")
+    ]
+    rows = totals.select(F.inline(F.array(*entries)))
+    once = (F.col("total_all") - F.col("overstated")).cast(A.TOTAL_TYPE)
+    return rows.select("metric", "anio", "total_all", once.alias("total_once"), "overstated")

@@ -72,3 +72,8 @@ def record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
 def catalog_latest_reply(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per request URL, the most recently fetched successful reply."""
     return K.latest_success_per_url(_responses(spark, data_dir))
+
+
+def download_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to download next: newest listed resources whose period has not landed yet."""
+    return K.download_queue(_responses(spark, data_dir), read_table(spark, data_dir, LANDING_FILES))

@@ -24,9 +24,9 @@ def csv_scan_sniffed(spark: SparkSession, data_dir: str) -> DataFrame:
     return body.select(
         "file_name",
         "line_no",
-        F.col("fields")[0].alias("variable"),
-        F.col("fields")[1].alias("tipo_dato"),
-        F.col("fields")[2].alias("descripcion"),
+        F.get("fields", F.lit(0)).alias("variable"),
+        F.get("fields", F.lit(1)).alias("tipo_dato"),
+        F.get("fields", F.lit(2)).alias("descripcion"),
     )
 
 
@@ -60,7 +60,7 @@ def dictionary_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_dictionary_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ledger headers against documented variables: one row per name in either set."""
     variables = D.data_lines(_lines(spark, data_dir)).select(
-        F.upper(F.trim(F.col("fields")[0])).alias("name")
+        F.upper(F.trim(F.get("fields", F.lit(0)))).alias("name")
     ).where(F.col("name").isNotNull() & (F.col("name") != ""))
     headers = read_table(spark, data_dir, LEDGER).columns
     # One row per ledger column: a schema-sized frame.

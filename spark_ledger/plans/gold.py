@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spark_ledger.functions import amounts as A
@@ -25,6 +25,7 @@ from spark_ledger.operators.clean import (
     filter_active_periods,
     homogenize,
     homogenize_columns,
+    set_junk_aside,
 )
 from spark_ledger.operators.reshape import unpivot_by_year
 from spark_ledger.session import fresh_path
@@ -128,15 +129,22 @@ def persist_stages(spark: SparkSession, raw: DataFrame, spec: LedgerSpec, path:
         .when(active_row_flag(spec), "active")
         .otherwise("inactive")
     )
-    staged.withColumn("stage", stage).write.mode("overwrite").partitionBy("stage").parquet(path)
-    return Stages(path, spark.read.parquet(path))
+    staged = staged.withColumn("stage", stage)
+    staged.write.mode("overwrite").partitionBy("stage").parquet(path)
+    return Stages(path, spark.read.schema(staged.schema).parquet(path))
 
 
 def write_gold(spark: SparkSession, gold: DataFrame, path: str | None = None, name: str = "gold") -> DataFrame:
     """Write gold partitioned by year to a fresh folder and read it back."""
     path = path or fresh_path(spark, name)
     gold.write.mode("overwrite").partitionBy("anio").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.schema(gold.schema).parquet(path)
+
+
+def build_staged_gold(spark: SparkSession, raw: DataFrame, spec: LedgerSpec) -> tuple[Stages, DataFrame]:
+    """The written stages and the gold table written from them, with every descriptor as a column."""
+    stages = persist_stages(spark, raw, spec)
+    return stages, write_gold(spark, to_gold(stages.filtered, spec), name="gold_staged")
 
 
 # Jobs: each takes the session and the folder holding the raw tables.
@@ -145,16 +153,14 @@ def write_gold(spark: SparkSession, gold: DataFrame, path: str | None = None, na
 def gold_staged_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and persist staged gold; the homogenized and filtered stages stay on disk for audits."""
     raw, spec = load_ledger(spark, data_dir)
-    stages = persist_stages(spark, raw, spec)
-    gold = gold_output(to_gold(stages.filtered, spec), spec)
-    return write_gold(spark, gold, name="gold_staged").select(gold.columns)
+    return gold_output(build_staged_gold(spark, raw, spec)[1], spec)
 
 
 def gold_one_pass_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and persist one-pass gold in a single lazy plan."""
+    """Build and persist one-pass gold in a single lazy plan; junk amounts are quarantined."""
     raw, spec = load_ledger(spark, data_dir)
-    gold = gold_output(one_pass_gold(raw, spec), spec)
-    return write_gold(spark, gold, name="gold_one_pass").select(gold.columns)
+    set_junk_aside(raw, spec, "gold-one-pass")
+    return gold_output(write_gold(spark, one_pass_gold(raw, spec), name="gold_one_pass"), spec)
 
 
 def yearly_budget_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -254,3 +260,18 @@ def execution_by_classifier_year(spark: SparkSession, data_dir: str) -> DataFram
     )
     rate = F.when(F.col("pim") != 0, F.col("devengado").cast("double") / F.col("pim").cast("double"))
     return agg.withColumn("execution_rate", rate)
+
+
+def execution_by_region_unit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Execution rate per department and executing unit over all years, ranked within the department.
+
+    Rank 1 lags most. Units without a modified budget have no rate and share the last rank.
+    """
+    raw, spec = load_ledger(spark, data_dir)
+    units = staged_gold(raw, spec).groupBy("departamento_ejecutora", "sec_ejec").agg(
+        F.sum("pim").cast(A.TOTAL_TYPE).alias("pim"),
+        F.sum("devengado").cast(A.TOTAL_TYPE).alias("devengado"),
+    )
+    rate = F.when(F.col("pim") != 0, F.col("devengado").cast("double") / F.col("pim").cast("double"))
+    by_rate = Window.partitionBy("departamento_ejecutora").orderBy(F.col("execution_rate").asc_nulls_last())
+    return units.withColumn("execution_rate", rate).withColumn("department_rank", F.rank().over(by_rate))

@@ -2,10 +2,9 @@
 
 Plan: the dimensions are built (one aggregate each) and persisted before the fact joins them,
 so their ids cannot change under the fact. The fact joins each bronze row to the dimensions
-(broadcast when their counted size allows) *before* unpivoting, generates only positive cells,
-then keeps the first candidate per fact key with an aggregate (map-side partial, so a repeated
-publisher id never gathers in one task). Keys are validated before the fact is published to a
-fresh folder, so a failed check publishes nothing.
+*before* unpivoting, generates only positive cells, then keeps the first candidate per fact key with
+an aggregate (map-side partial, so a repeated publisher id never gathers in one task). The written
+fact is checked before its folder is handed on, so a failed check publishes nothing.
 """
 
 from __future__ import annotations
@@ -14,12 +13,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from spark_ledger.functions import amounts as A
 from spark_ledger.functions.keys import fact_key
 from spark_ledger.operators import star as S
 from spark_ledger.operators.audit import error_percentage, one_row, pair_rows, wide_totals
-from spark_ledger.operators.reshape import cells, positive_or_junk_cell
+from spark_ledger.operators.reshape import cells, non_zero_cell, positive_cell, positive_or_junk_cell
 from spark_ledger.operators.schema import measure_columns
 from spark_ledger.plans.bronze import to_bronze
 from spark_ledger.session import fresh_path
@@ -49,13 +49,14 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def persist_dimensions(spark: SparkSession, bronze: DataFrame, dimensions=S.DIMENSIONS) -> dict[str, tuple[DataFrame, int]]:
-    """Build the dimensions in one pass, write them to a fresh folder (one sub-folder per
-    dimension) and read each back with its size."""
+    """Build the dimensions in one pass, write each as its own table and read it back with its size."""
     combined, sizes = S.build_dimensions(bronze, dimensions)
     path = fresh_path(spark, "dimensions")
-    combined.write.mode("overwrite").partitionBy("dim").parquet(path)
-    stored = spark.read.parquet(path)
-    return {d.name: (S.dimension_view(stored, d), sizes.get(d.name, 0)) for d in dimensions}
+    tables = {}
+    for d in dimensions:
+        S.dimension_view(combined, d).write.parquet(f"{path}/{d.name}")
+        tables[d.name] = spark.read.parquet(f"{path}/{d.name}"), sizes.get(d.name, 0)
+    return tables
 
 
 def amount_columns(bronze: DataFrame) -> list[str]:
@@ -63,18 +64,25 @@ def amount_columns(bronze: DataFrame) -> list[str]:
 
 
 def fact_candidates(bronze: DataFrame, dims, metric_rule: str = "first_token") -> DataFrame:
-    """Every non-blank amount cell of rows that join all four dimensions, with its fact key.
-
-    Junk cells and cells of rows with a NULL key_value get status ``quarantined``.
-    """
+    """Every positive amount cell of rows with an id that join all four dimensions, with its fact key."""
     amounts = amount_columns(bronze)
     keys = sorted({c for d in S.DIMENSIONS for c in d.source_keys})
-    rows = bronze.select("key_value", *keys, *amounts)
+    rows = bronze.where(F.col("key_value").isNotNull()).select("key_value", *keys, *amounts)
     joined = S.star_lookup(rows, dims).select("key_value", *ID_COLUMNS, *amounts)
-    cand = cells(joined, amounts, ["key_value", *ID_COLUMNS], metric_rule, positive_or_junk_cell)
-    bad = F.col("is_junk") | F.col("key_value").isNull()
-    cand = cand.withColumn("status", F.when(bad, "quarantined").otherwise("candidate"))
-    return cand.withColumn("fact_key", fact_key(F.col("key_value"), F.col("anio"), F.col("tipo_monto")))
+    found = cells(joined, amounts, ["key_value", *ID_COLUMNS], metric_rule, positive_cell)
+    key = fact_key(F.col("key_value"), F.col("anio"), F.col("tipo_monto"))
+    return found.withColumn("fact_key", key).select(*FACT_COLUMNS, "ordinal")
+
+
+def fact_quarantine(bronze: DataFrame) -> DataFrame:
+    """Cells that no load can place, with their text: junk, and amounts of rows without an id.
+
+    They are taken from bronze itself, so those of rows that miss a dimension are kept too.
+    """
+    amounts = amount_columns(bronze)
+    suspect = bronze.where(A.any_junk(amounts) | F.col("key_value").isNull())
+    found = cells(suspect, amounts, ["key_value", "sec_ejec"], "first_token", positive_or_junk_cell)
+    return found.where(F.col("is_junk") | F.col("key_value").isNull()).select("key_value", "sec_ejec", "column", "text", "is_junk")
 
 
 def first_per_fact_key(candidates: DataFrame) -> DataFrame:
@@ -88,43 +96,38 @@ def first_per_fact_key(candidates: DataFrame) -> DataFrame:
     return picked.select(*FACT_COLUMNS)
 
 
-def validate_fact(fact: DataFrame, dims, keys_unique: bool = True) -> None:
-    """Raise when a fact key is NULL (or repeated, when ``keys_unique``), or an id is missing
-    from its dimension."""
-    if keys_unique:
-        pk = S.primary_key_violations(fact, ["fact_key"]).limit(1).count()
-    else:
-        pk = fact.where(F.col("fact_key").isNull()).limit(1).count()
-    fk = S.foreign_key_violations(fact, dims).limit(1).count()
-    if pk or fk:
-        raise KeyViolation(f"fact not published: {pk} key violation(s), {fk} foreign key violation(s)")
+def validate_fact(fact: DataFrame, dims) -> None:
+    """Raise when a fact key is NULL or repeated, or an id is missing from its dimension."""
+    if not S.primary_key_violations(fact, ["fact_key"]).isEmpty():
+        raise KeyViolation("fact not published: a fact key is NULL or repeated")
+    if not S.foreign_key_violations(fact, dims).isEmpty():
+        raise KeyViolation("fact not published: an id is missing from its dimension")
 
 
 def build_star(spark: SparkSession, bronze: DataFrame, metric_rule: str = "first_token") -> Star:
-    """Dimensions, quarantine and fact, all written to fresh folders; the fact only if valid.
+    """Dimensions, quarantine and fact, all written to fresh folders.
 
-    The candidates are written once (partitioned by status); the key checks run on them, and the
-    fact (one row per fact key by construction) is written only after they pass.
+    The fact is checked as it was written; its folder is handed on only if every key holds.
     """
     dims = persist_dimensions(spark, bronze)
-    cand = fact_candidates(bronze, dims, metric_rule)
-    staged_path = fresh_path(spark, "fact_candidates")
-    cand.write.mode("overwrite").partitionBy("status").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    quarantine = staged.where(F.col("status") == "quarantined")
-    candidates = staged.where(F.col("status") == "candidate")
-    validate_fact(candidates, dims, keys_unique=False)
-    fact = first_per_fact_key(candidates)
+    aside = fresh_path(spark, "fact_quarantine")
+    fact_quarantine(bronze).write.parquet(aside)
+    fact = first_per_fact_key(fact_candidates(bronze, dims, metric_rule))
     fact_path = fresh_path(spark, "fact")
-    fact.write.mode("overwrite").partitionBy("anio").parquet(fact_path)
-    return Star(dims, spark.read.parquet(fact_path).select(*FACT_COLUMNS), fact_path, quarantine)
+    fact.write.partitionBy("anio").parquet(fact_path)
+    written = spark.read.schema(fact.schema).parquet(fact_path).select(*FACT_COLUMNS)
+    validate_fact(written, dims)
+    return Star(dims, written, fact_path, spark.read.parquet(aside))
 
 
 def committed_batches(spark: SparkSession, target_path: str) -> set[int]:
     """Batch numbers already committed to a batch-partitioned target (at most the batch count)."""
     try:
         rows = spark.read.parquet(target_path).select("batch").distinct().collect()
-    except Exception:
+    except AnalysisException as error:
+        # No folder yet, or one in which no batch was finished.
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
         return set()
     return {r[0] for r in rows}
 
@@ -136,10 +139,14 @@ def load_fact_resumable(spark: SparkSession, candidates: DataFrame, target_path:
     A candidate's batch is a hash bucket of its fact key, so all candidates of one key meet in
     one batch. Each batch keeps its first candidate per key, skips keys already in the target and
     is committed as its own partition (an interrupted batch leaves no partition and is redone).
+    The candidates are computed once and stored by batch.
     ``stop_after`` stops after that many batches of this run, as an interruption would.
     """
     bucketed = candidates.withColumn("batch", F.pmod(F.xxhash64("fact_key"), F.lit(n_batches)).cast("int"))
     done = committed_batches(spark, target_path)
+    waiting = fresh_path(spark, "fact-batches")
+    bucketed.where(~F.col("batch").isin(list(done))).write.partitionBy("batch").parquet(waiting)
+    bucketed = spark.read.schema(bucketed.schema).parquet(waiting)
     ran = 0
     for b in range(n_batches):
         if b in done:
@@ -299,3 +306,35 @@ def fact_reconciliation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     bronze = load_bronze(spark, data_dir)
     star = build_star(spark, bronze)
     return reconcile_fact(bronze, star.fact)
+
+
+def fact_load_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where money goes missing between ledger and fact: cells and amounts per measure, year and reason.
+
+    Candidates are first reduced to one row per publisher id, whose first cell is what the fact keeps.
+    """
+    bronze = load_bronze(spark, data_dir)
+    amounts = amount_columns(bronze)
+    placed = F.lit(True)
+    for key in sorted({c for d in S.DIMENSIONS for c in d.source_keys}):
+        placed = placed & F.col(key).isNotNull()
+    rows = bronze.select("key_value", placed.alias("placed"), *amounts)
+    outcome = (
+        F.when(F.col("is_junk"), "junk")
+        .when(F.col("monto") < 0, "negative")
+        .when(F.col("key_value").isNull(), "null key")
+        .when(~F.col("placed"), "no dimension")
+        .otherwise("candidate")
+    )
+    found = cells(rows, amounts, ["key_value", "placed"], "first_token", non_zero_cell).withColumn("outcome", outcome)
+    candidate = F.col("outcome") == "candidate"
+    by_id = found.groupBy("tipo_monto", "anio", "outcome", F.when(candidate, F.col("key_value")).alias("id")).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("monto").alias("amount"), F.min(F.struct("ordinal", "monto")).alias("first")
+    )
+    total = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast(A.TOTAL_TYPE)
+    return by_id.groupBy("tipo_monto", "anio", "outcome").agg(
+        F.sum("n").alias("n_cells"),
+        total("amount").alias("amount"),
+        F.count("id").alias("fact_rows"),
+        total(F.when(candidate, F.col("first.monto"))).alias("fact_amount"),
+    )

@@ -14,9 +14,11 @@ from pyspark.sql import SparkSession
 
 # Settings every ledger job relies on. Constraint propagation is off because the activity filters
 # sum dozens of parsed amount columns, and inferring constraints over those aliases grows
-# exponentially in the optimizer; pushdown and pruning do not depend on it.
+# exponentially in the optimizer; pushdown and pruning do not depend on it. A JSON object may name a
+# key twice; such replies are still JSON.
 JOB_SQL_CONF = {
     "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

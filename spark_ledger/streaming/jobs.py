@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from spark_ledger.operators import catalog as K
-from spark_ledger.operators import star as S
 from spark_ledger.plans.bronze import to_bronze
 from spark_ledger.plans.star import FACT_COLUMNS, fact_candidates
 
+# Input that one micro-batch takes on.
+BATCH_BYTES = 64 << 30
+# Keys seen so far outgrow memory, so their state lives on the executors' disks.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -21,13 +24,13 @@ def _read_or_none(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def run_bronze_stream(spark: SparkSession, source_dir: str, schema: StructType, bronze_path: str,
-                      checkpoint: str, files_per_batch: int = 1) -> None:
+                      checkpoint: str, bytes_per_batch: int = BATCH_BYTES) -> None:
     """Append newly arrived extract files to bronze until the input is drained.
 
     The file sink records committed batches in its log, and the checkpoint records consumed
     files, so running again after a stop resumes without loss or duplicates.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(source_dir)
     q = (
         to_bronze(stream)
         .writeStream.format("parquet")
@@ -40,7 +43,7 @@ def run_bronze_stream(spark: SparkSession, source_dir: str, schema: StructType,
 
 
 def run_fact_stream(spark: SparkSession, source_dir: str, schema: StructType, dims, fact_path: str,
-                    checkpoint: str, files_per_batch: int = 1) -> None:
+                    checkpoint: str, bytes_per_batch: int = BATCH_BYTES) -> None:
     """Maintain the fact from arriving extract files with insert-if-absent on the fact key.
 
     Dimensions are fixed beforehand and joined as static tables. The keys already loaded live in
@@ -48,9 +51,10 @@ def run_fact_stream(spark: SparkSession, source_dir: str, schema: StructType, di
     is appended and every later one is dropped without reading the fact back; the state and the
     file sink's log are checkpointed together, so a restart neither repeats nor loses a key.
     """
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(source_dir)
     cand = fact_candidates(to_bronze(stream), dims)
-    firsts = cand.where(F.col("status") == "candidate").select(*FACT_COLUMNS).dropDuplicates(["fact_key"])
+    firsts = cand.select(*FACT_COLUMNS).dropDuplicates(["fact_key"])
     q = (
         firsts.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint)
@@ -66,10 +70,11 @@ def read_fact(spark: SparkSession, fact_path: str) -> DataFrame:
 
 
 def run_landing_stream(spark: SparkSession, source_dir: str, schema: StructType, seen_path: str,
-                       checkpoint: str, files_per_batch: int = 1) -> None:
+                       checkpoint: str, bytes_per_batch: int = BATCH_BYTES) -> None:
     """Record each landing file once as listing rows arrive (a path seen twice counts once);
     the paths seen so far are kept in the stream's checkpointed state."""
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    stream = spark.readStream.schema(schema).option("maxBytesPerTrigger", bytes_per_batch).parquet(source_dir)
     firsts = stream.select("path", "length", "modification_time").dropDuplicates(["path"])
     q = (
         firsts.writeStream.format("parquet")
@@ -88,8 +93,3 @@ def current_landing_audit(spark: SparkSession, responses: DataFrame, seen_path:
     if seen is None:
         seen = spark.createDataFrame([], "path string, length bigint")
     return K.landing_audit(periods, seen.select("path", "length"))
-
-
-def dimensions_for_stream(spark: SparkSession, bronze: DataFrame, persist) -> dict:
-    """The four dimensions built once from the whole extract before the stream starts."""
-    return persist(spark, bronze, S.DIMENSIONS)

@@ -1,8 +1,5 @@
-"""Plan shapes: one scan per reshape, pruned and spread scans, broadcast lookups, no Python."""
+"""Plan shapes: one scan per reshape, pruned scans, broadcast lookups, no Python."""
 
-import os
-
-from ledger_rows import ledger_dir, row
 from spark_ledger.plans import cleaning, gold, star
 from spark_ledger.plans.star import load_bronze, persist_dimensions
 
@@ -44,10 +41,3 @@ def test_dimension_lookups_are_broadcast(spark, small_dir):
     plan = _plan(df)
     assert plan.count("BroadcastHashJoin") == 4
     assert "SortMergeJoin" not in plan
-
-
-def test_small_scans_are_spread_over_all_slots(spark):
-    folder = ledger_dir(spark, [row(PIA_2024="1")])
-    raw, _ = gold.load_ledger(spark, folder)
-    assert raw.rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-    assert os.path.isdir(folder)
