@@ -507,3 +507,20 @@ QUARANTINE_REPORT_SQL = " UNION ALL ".join(
     f"FROM budget_ledger WHERE {junk(c)}"
     for c in AMOUNTS
 )
+
+EXECUTION_BY_REGION_UNIT_SQL = STAGED_GOLD_CTES + (
+    f"SELECT *, (rank() OVER (PARTITION BY departamento_ejecutora ORDER BY execution_rate NULLS LAST))::INTEGER AS department_rank "
+    f"FROM (SELECT departamento_ejecutora, sec_ejec, sum(pim)::{TOTAL} AS pim, sum(devengado)::{TOTAL} AS devengado, "
+    f"CASE WHEN sum(pim) <> 0 THEN sum(devengado)::DOUBLE / sum(pim)::DOUBLE END AS execution_rate "
+    f"FROM gold GROUP BY departamento_ejecutora, sec_ejec)"
+)
+
+DUPLICATE_OVERSTATEMENT_SQL = " UNION ALL ".join(
+    f"SELECT '{m.lower()}' AS metric, {y} AS anio, a::{TOTAL} AS total_all, o::{TOTAL} AS total_once, (a - o)::{TOTAL} AS overstated "
+    f"FROM (SELECT coalesce(sum({strict(f'{m}_{y}')}), 0) AS a FROM budget_ledger), "
+    f"(SELECT coalesce(sum({strict(f'{m}_{y}')}), 0) AS o FROM (SELECT DISTINCT * FROM budget_ledger))"
+    for y in YEARS
+    for m in METRICS
+)
+
+CSV_TO_SILVER_SQL = f"SELECT key_value, sec_ejec, tipo_metrica, anio, monto, pk_md5 FROM ({SILVER_MELT_BUILD_SQL})"
