@@ -10,13 +10,17 @@ from spark_ledger.llm.common import read_table, stored
 #: Lines in the rolling hash that decides where a chunk ends, and chunk ends per so many lines.
 ROLLING_LINES = 2
 LINES_PER_END = 2
+#: A line with so many words is a passage by itself, and a chunk of its own.
+PASSAGE_WORDS = 25
+_PASSAGE = f"^[\\x20\\x09-\\x0D]*+([^\\x20\\x09-\\x0D]++[\\x20\\x09-\\x0D]*+){{{PASSAGE_WORDS}}}"
 
 
 def _with_chunks(rows: DataFrame) -> DataFrame:
     """Add ``chunks``: an array of (start, n_lines, text) that covers all lines of ``text``.
 
-    A chunk ends after a line if the rolling hash of that line and the one before says so, so lines
-    put in or left out elsewhere move no other boundary. A null text has no chunks.
+    A chunk ends after a line if the rolling hash of that line and the one before says so, and before
+    and after a line of ``PASSAGE_WORDS`` or more. Lines put in or left out elsewhere thus move no
+    other boundary. A null text has no chunks.
     """
     def rolled(hashes: Column, end: Column) -> Column:
         parts = [F.shiftleft(F.get(hashes, end - 1 - i), i) for i in range(ROLLING_LINES)]
@@ -26,10 +30,18 @@ def _with_chunks(rows: DataFrame) -> DataFrame:
         return F.pmod(F.xxhash64(value), F.lit(LINES_PER_END)) == 0
 
     n_lines = F.size("lines")
-    split = rows.withColumn("lines", F.split("text", "\n", -1)).withColumn(
-        "hashes", F.transform("lines", lambda line: F.xxhash64(line))
+    split = rows.withColumn("lines", F.split("text", "\n", -1)).withColumns(
+        {
+            "hashes": F.transform("lines", lambda line: F.xxhash64(line)),
+            "long": F.transform("lines", lambda line: line.rlike(_PASSAGE)),
+        }
     )
-    ends = F.filter(F.sequence(F.lit(1), n_lines), lambda end: (end == n_lines) | ((end >= ROLLING_LINES) & rolled(F.col("hashes"), end)))
+
+    def ends_chunk(end: Column) -> Column:
+        by_hash = (end >= ROLLING_LINES) & rolled(F.col("hashes"), end)
+        return (end == n_lines) | F.get("long", end - 1) | F.get("long", end) | by_hash
+
+    ends = F.filter(F.sequence(F.lit(1), n_lines), ends_chunk)
     split = split.withColumn("ends", F.when(n_lines > 0, ends))
 
     def chunk(end: Column, i: Column) -> Column:
@@ -37,16 +49,17 @@ def _with_chunks(rows: DataFrame) -> DataFrame:
         text = F.array_join(F.slice("lines", start + 1, end - start), "\n")
         return F.struct(start.alias("start"), (end - start).alias("n_lines"), text.alias("text"))
 
-    return split.withColumn("chunks", F.transform("ends", chunk)).drop("lines", "hashes", "ends")
+    return split.withColumn("chunks", F.transform("ends", chunk)).drop("lines", "hashes", "long", "ends")
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` (doc_id, text, any others) without chunks that an earlier place holds too.
 
-    Only chunks of two lines or more count, and only with a character that is no white space. The
-    first place, by id, then text, then line, keeps the chunk. Chunks with equal hashes are
-    compared byte by byte before anything goes. ``text`` loses the chunks; ``removed`` (array of
-    start, n_lines; lines counted from 0) says which; all other columns stay as they are.
+    Only chunks of two lines or more count, with a character that is no white space, and single lines
+    of ``PASSAGE_WORDS`` or more. The first place, by id, then text, then line, keeps the chunk.
+    Chunks with equal hashes are compared byte by byte before anything goes. ``text`` loses the
+    chunks; ``removed`` (array of start, n_lines; lines counted from 0) says which; all other columns
+    stay as they are.
 
     Texts meet their line numbers in merge joins at any size, so that plans tried on a small corpus
     are those of a large one.
@@ -63,7 +76,7 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
         "document",
         F.explode(
             F.transform(
-                F.filter("chunks", lambda c: (c["n_lines"] > 1) & c["text"].rlike("\\S")),
+                F.filter("chunks", lambda c: F.when(c["n_lines"] > 1, c["text"].rlike("\\S")).otherwise(c["text"].rlike(_PASSAGE))),
                 lambda c: F.struct(c["start"].alias("start"), F.xxhash64(c["text"]).alias("hash")),
             )
         ).alias("chunk"),
@@ -88,15 +101,17 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
 
 
 def cut_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``docs`` with shorter texts where passages repeat; texts that lose everything go.
+    """``docs`` with shorter texts where passages repeat.
 
+    A text that loses passages and keeps fewer than ``PASSAGE_WORDS`` words goes: that is what
+    remains of a copy, such as its short heading.
     ``n_chars`` follows the text; all other columns stay as they are.
     """
     cut = drop_repeated_chunks(docs)
     shorter = F.when(F.size("removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     row = F.struct(*(shorter.alias(c) if c == "n_chars" else F.col(c) for c in docs.columns))
     # A plain filter would be moved below the cutting and repeat all of it.
-    left = F.when((F.size("removed") == 0) | (F.col("text") != ""), F.array(row))
+    left = F.when((F.size("removed") == 0) | F.col("text").rlike(_PASSAGE), F.array(row))
     return cut.select(F.explode(left).alias("row")).select("row.*")
 
 

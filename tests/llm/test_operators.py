@@ -59,6 +59,16 @@ def test_repeated_lines_go_once(docs, texts):
     assert rows[10].text == "\n".join(line for i, line in enumerate(texts[10].split("\n")) if i not in gone)
 
 
+def test_long_lines_are_passages(spark):
+    passage = prose(20, 60)
+    texts = [f"one\n{passage}\n{prose(21, 30)}", f"{prose(22, 30)}\n{passage}\ntwo", f"short\n{passage}", "one\nother"]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)], KINDS)
+    rows = {r.doc_id: r.text for r in line_chunks.drop_repeated_chunks(docs).collect()}
+    assert rows == {0: texts[0], 1: f"{prose(22, 30)}\ntwo", 2: "short", 3: texts[3]}
+    left = {r.doc_id: r.n_chars for r in line_chunks.cut_repeated_chunks(docs).collect()}
+    assert left == {0: len(texts[0]), 1: len(rows[1]), 3: len(texts[3])}
+
+
 def test_quality_statistics(spark):
     text = "a b c d a b c x\nsame line\nsame line\n# |"
     row = quality.text_statistics(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).orderBy("doc_id").collect()
