@@ -82,14 +82,16 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
         ).alias("chunk"),
     )
     hashed = stored(hashed.select("document", place.alias("place"), F.col("chunk.hash").alias("hash")), "line-chunks")
-    repeated = hashed.groupBy("hash").agg(F.min("place").alias("low"), F.max("place").alias("high")).filter("low < high")
-    suspects = hashed.join(repeated.select("hash"), "hash").groupBy("document").agg(F.collect_set("place.start").alias("starts"))
+    # Rows are told apart by their place, not joined by hash or text: a passage that a third of all
+    # documents hold would otherwise fill one task.
+    alone = hashed.groupBy("hash").agg(F.min("place").alias("place"), F.max("place").alias("high")).filter("place = high")
+    repeated = stored(hashed.select("document", "place").join(alone.select("place"), "place", "left_anti"), "repeated-chunks")
+    suspects = repeated.groupBy("document").agg(F.collect_set("place.start").alias("starts"))
     found = _with_chunks(texts.join(suspects.hint("merge"), "document")).select(
         "doc_id", "document", F.explode(F.filter("chunks", lambda c: F.array_contains("starts", c["start"]))).alias("chunk")
     )
-    found = found.select("document", place.alias("place"), F.col("chunk.text").alias("bytes"))
-    first = found.groupBy("bytes").agg(F.min("place").alias("first"))
-    later = found.join(first, "bytes").filter("place > first")
+    first = found.select(place.alias("place"), F.col("chunk.text").alias("bytes")).groupBy("bytes").agg(F.min("place").alias("place"))
+    later = repeated.join(first.select("place"), "place", "left_anti")
     removed = stored(later.groupBy("document").agg(F.collect_set("place.start").alias("starts")), "removed-chunks")
 
     gone = lambda c: F.coalesce(F.array_contains("starts", c["start"]), F.lit(False))
