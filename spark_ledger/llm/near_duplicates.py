@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_ledger.llm.common import read_table, stored
@@ -70,11 +70,12 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays(
             [
                 batch.column("doc_id"),
+                batch.column("text_id"),
                 pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([node_of(s) for s in sets], pa.int64()),
                 pa.array([signature(s) if len(s) else None for s in sets], pa.binary()),
             ],
-            ["doc_id", "n_shingles", "node", "signature"],
+            ["doc_id", "text_id", "n_shingles", "node", "signature"],
         )
 
 
@@ -162,6 +163,8 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if len(nodes) > 1:
                     yield links(nodes, sets)
                 block, nodes, sets = key, [], []
+            if nodes and nodes[-1] == node:
+                continue
             found = shingles(text.as_py())
             if node_of(found) == node:
                 nodes.append(node)
@@ -170,26 +173,28 @@ def _confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield links(nodes, sets)
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs`` (doc_id, text).
-
-    1. Documents with equal shingle sets become one node.
-    2. Nodes are sorted by each tree's part of the signature; neighbours with a long common prefix
-       whose whole signatures are alike form families.
-    3. Within a family, all documents are compared on whole shingle sets, in blocks.
+def signatures(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The shingle set's name, size and signature for each row of ``docs``, and for each set.
 
-    ``component_id`` is the smallest id that a document reaches by links; the document with that id
-    is ``kept``. A null, empty or blank text links with nothing. Rows with one id and equal texts
-    share all values; a null id never names a component with another id in it.
+    ``text_id`` finds a text that has the set: it is the document's id or, without one, a hash.
     """
-    signed = stored(
-        docs.select("doc_id", "text").mapInArrow(_sign, "doc_id long, n_shingles long, node long, signature binary"),
-        "signatures",
-    )
+    kinds = "doc_id long, text_id long, n_shingles long, node long, signature binary"
+    signed = stored(docs.select("doc_id", "text", _text_id().alias("text_id")).mapInArrow(_sign, kinds), "signatures")
     nodes = signed.filter("node is not null").groupBy("node").agg(
-        F.min("doc_id").alias("first_id"), F.max("n_shingles").alias("n_shingles"), F.any_value("signature").alias("signature")
+        F.min("doc_id").alias("first_id"),
+        F.min("text_id").alias("text_id"),
+        F.max("n_shingles").alias("n_shingles"),
+        F.any_value("signature").alias("signature"),
     )
-    nodes = stored(nodes, "shingle-sets")
+    return signed, stored(nodes, "shingle-sets")
+
+
+def _text_id() -> Column:
+    return F.coalesce("doc_id", F.xxhash64("text"))
+
+
+def confirmed_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Links (a, b) between shingle sets that connect all sets which similar texts connect."""
     trees = F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree")
     key = F.concat(
         F.unhex(F.lpad(F.hex("tree"), 8, "0")), F.substring("signature", F.col("tree") * (4 * DEPTH) + 1, F.lit(4 * DEPTH))
@@ -204,18 +209,33 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     blocks = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
     own = F.pmod(F.xxhash64("node"), F.col("parts"))
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
-    placed = members.join(blocks, "family").select("family", "node", "first_id", own.alias("own"), other)
+    placed = members.join(blocks, "family").select("family", "node", "text_id", own.alias("own"), other)
     block = F.struct("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    texts = docs.select(F.col("doc_id").alias("first_id"), "text")
-    rows = placed.select(block.alias("block"), "node", "first_id").join(texts, "first_id").select("block", "node", "text")
-    links = rows.repartition("block").sortWithinPartitions("block", "node").mapInArrow(_confirm, "a long, b long")
+    texts = docs.select(_text_id().alias("text_id"), "text")
+    rows = placed.select(block.alias("block"), "node", "text_id").join(texts, "text_id").select("block", "node", "text")
+    return rows.repartition("block").sortWithinPartitions("block", "node").mapInArrow(_confirm, "a long, b long")
+
+
+def near_duplicates(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``n_shingles``, ``component_id`` and ``kept`` for each row of ``docs`` (doc_id, text).
+
+    1. Documents with equal shingle sets become one node.
+    2. Nodes are sorted by each tree's part of the signature; neighbours with a long common prefix
+       whose whole signatures are alike form families.
+    3. Within a family, all documents are compared on whole shingle sets, in blocks.
 
+    ``component_id`` is the smallest id that a document reaches by links; the document with that id
+    is ``kept``. A null, empty or blank text links with nothing. Rows with one id and equal texts
+    share all values; a null id never names a component with another id in it.
+    """
+    signed, nodes = signatures(docs)
+    links = confirmed_links(docs, nodes)
     roots = connected_components(links)
     rooted = nodes.select("node", "first_id").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     named = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
     named = rooted.join(named, "root").select("node", "component_id")
     component = F.coalesce("component_id", "doc_id")
-    return signed.drop("signature").join(named, "node", "left").select(
+    return signed.drop("signature", "text_id").join(named, "node", "left").select(
         "doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept")
     )
 

@@ -69,6 +69,21 @@ def test_long_lines_are_passages(spark):
     assert left == {0: len(texts[0]), 1: len(rows[1]), 3: len(texts[3])}
 
 
+def test_copies_without_an_id(spark):
+    """Rows whose id is null, two of them equal, are compared like all others."""
+    words = prose(30).split()
+    near = " ".join(words[:-1] + ["other"])
+    texts = [(None, " ".join(words)), (None, near), (None, near), (None, prose(31)), (7, prose(31))]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in texts], KINDS)
+    rows = near_duplicates.near_duplicates(docs)
+    assert rows.count() == 5 and {r.component_id for r in rows.collect()} == {None, 7}
+    shingles = [near_duplicates.shingles(t) for _, t in texts]
+    links = near_duplicates.confirmed_links(docs, near_duplicates.signatures(docs)[1]).collect()
+    assert [{r.a, r.b} for r in links] == [{near_duplicates.node_of(s) for s in shingles[:2]}]
+    cut = line_chunks.drop_repeated_chunks(docs)
+    assert sorted((r.doc_id or 0, bool(r.removed)) for r in cut.collect()) == [(0, False)] * 4 + [(7, True)]
+
+
 def test_quality_statistics(spark):
     text = "a b c d a b c x\nsame line\nsame line\n# |"
     row = quality.text_statistics(spark.createDataFrame([(1, text), (2, None)], "doc_id long, text string")).orderBy("doc_id").collect()
