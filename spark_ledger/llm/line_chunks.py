@@ -7,99 +7,92 @@ from pyspark.sql import functions as F
 
 from spark_ledger.llm.common import read_table, stored
 
-#: Lines in the rolling hash that decides where a chunk ends, and chunk ends per so many lines.
-ROLLING_LINES = 2
-LINES_PER_END = 2
-#: A line with so many words is a passage by itself, and a chunk of its own.
+#: A line with so many words is a passage by itself.
 PASSAGE_WORDS = 25
 _PASSAGE = f"^[\\x20\\x09-\\x0D]*+([^\\x20\\x09-\\x0D]++[\\x20\\x09-\\x0D]*+){{{PASSAGE_WORDS}}}"
+_SPANS = "array<struct<start:int,n_lines:int>>"
 
 
-def _with_chunks(rows: DataFrame) -> DataFrame:
-    """Add ``chunks``: an array of (start, n_lines, text) that covers all lines of ``text``.
+def _with_lines(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("lines", F.split("text", "\n", -1))
+
+
+def _text_of(span: Column) -> Column:
+    """The bytes of a span of ``lines``."""
+    places = F.sequence(span["start"], span["start"] + span["n_lines"] - 1)
+    return F.array_join(F.transform(places, lambda i: F.get("lines", i)), "\n")
 
-    A chunk ends after a line if the rolling hash of that line and the one before says so, and before
-    and after a line of ``PASSAGE_WORDS`` or more. Lines put in or left out elsewhere thus move no
-    other boundary. A null text has no chunks.
-    """
-    def rolled(hashes: Column, end: Column) -> Column:
-        parts = [F.shiftleft(F.get(hashes, end - 1 - i), i) for i in range(ROLLING_LINES)]
-        value = parts[0]
-        for part in parts[1:]:
-            value = value.bitwiseXOR(part)
-        return F.pmod(F.xxhash64(value), F.lit(LINES_PER_END)) == 0
-
-    n_lines = F.size("lines")
-    split = rows.withColumn("lines", F.split("text", "\n", -1)).withColumns(
-        {
-            "hashes": F.transform("lines", lambda line: F.xxhash64(line)),
-            "long": F.transform("lines", lambda line: line.rlike(_PASSAGE)),
-        }
-    )
 
-    def ends_chunk(end: Column) -> Column:
-        by_hash = (end >= ROLLING_LINES) & rolled(F.col("hashes"), end)
-        return (end == n_lines) | F.get("long", end - 1) | F.get("long", end) | by_hash
+def _with_passages(rows: DataFrame) -> DataFrame:
+    """Add ``lines``, and ``passages``: the spans (start, n_lines) whose repetition counts.
 
-    ends = F.filter(F.sequence(F.lit(1), n_lines), ends_chunk)
-    split = split.withColumn("ends", F.when(n_lines > 0, ends))
+    These are each line of ``PASSAGE_WORDS`` or more, and each line with the next one that is not
+    blank, unless both are that long. Any longer passage is made up of them, wherever it begins and
+    ends. A null text has no passages.
+    """
+    line = lambda text, i: F.struct(i.alias("at"), text.rlike(_PASSAGE).alias("long"), text.rlike("\\S").alias("filled"))
+    rows = _with_lines(rows).withColumn("filled", F.filter(F.transform("lines", line), lambda x: x["filled"]))
+    span = lambda start, end: F.struct(start.alias("start"), (end - start + 1).alias("n_lines"))
 
-    def chunk(end: Column, i: Column) -> Column:
-        start = F.when(i > 0, F.get("ends", i - 1)).otherwise(0)
-        text = F.array_join(F.slice("lines", start + 1, end - start), "\n")
-        return F.struct(start.alias("start"), (end - start).alias("n_lines"), text.alias("text"))
+    def pair(x: Column, i: Column) -> Column:
+        after = F.get("filled", i + 1)
+        return F.when(after.isNotNull() & ~(x["long"] & after["long"]), span(x["at"], after["at"]))
 
-    return split.withColumn("chunks", F.transform("ends", chunk)).drop("lines", "hashes", "long", "ends")
+    longs = F.transform(F.filter("filled", lambda x: x["long"]), lambda x: span(x["at"], x["at"]))
+    return rows.withColumn("passages", F.concat(longs, F.array_compact(F.transform("filled", pair)))).drop("filled")
 
 
 def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` (doc_id, text, any others) without chunks that an earlier place holds too.
+    """The rows of ``docs`` (doc_id, text, any others) without passages that an earlier place holds too.
 
-    Only chunks of two lines or more count, with a character that is no white space, and single lines
-    of ``PASSAGE_WORDS`` or more. The first place, by id, then text, then line, keeps the chunk.
-    Chunks with equal hashes are compared byte by byte before anything goes. ``text`` loses the
-    chunks; ``removed`` (array of start, n_lines; lines counted from 0) says which; all other columns
+    A passage is two lines or more that are not blank, with the blank ones between them, or a single
+    line of ``PASSAGE_WORDS`` or more. Places are ordered by id, then text, then line. The first place
+    of a line always stays, so that no line leaves the corpus altogether.
+    Passages with equal hashes are compared byte by byte before anything goes. ``text`` loses the
+    lines; ``removed`` (array of start, n_lines; lines counted from 0) says which; all other columns
     stay as they are.
 
     Texts meet their line numbers in merge joins at any size, so that plans tried on a small corpus
     are those of a large one.
 
-    A null text stays null. Rows with equal id and text count as one and lose the same chunks. A
+    A null text stays null. Rows with equal id and text count as one and lose the same lines. A
     text may end up empty.
     """
     document = F.xxhash64("doc_id", "text")
     rows = docs.withColumn("document", document)
     texts = rows.select("document", "doc_id", "text")
-    place = F.struct("doc_id", "document", "chunk.start")
-    hashed = _with_chunks(texts).select(
-        "doc_id",
-        "document",
-        F.explode(
-            F.transform(
-                F.filter("chunks", lambda c: F.when(c["n_lines"] > 1, c["text"].rlike("\\S")).otherwise(c["text"].rlike(_PASSAGE))),
-                lambda c: F.struct(c["start"].alias("start"), F.xxhash64(c["text"]).alias("hash")),
-            )
-        ).alias("chunk"),
-    )
-    hashed = stored(hashed.select("document", place.alias("place"), F.col("chunk.hash").alias("hash")), "line-chunks")
+    place = F.struct("doc_id", "document", "span.start", "span.n_lines")
+    spans = F.collect_set(F.struct("place.start", "place.n_lines")).alias("spans")
+    hashes = F.transform("passages", lambda span: F.struct(span.alias("span"), F.xxhash64(_text_of(span)).alias("hash")))
+    hashed = _with_passages(texts).select("doc_id", "document", F.inline(hashes))
+    hashed = stored(hashed.select("document", place.alias("place"), "hash"), "passage-hashes")
     # Rows are told apart by their place, not joined by hash or text: a passage that a third of all
     # documents hold would otherwise fill one task.
     alone = hashed.groupBy("hash").agg(F.min("place").alias("place"), F.max("place").alias("high")).filter("place = high")
-    repeated = stored(hashed.select("document", "place").join(alone.select("place"), "place", "left_anti"), "repeated-chunks")
-    suspects = repeated.groupBy("document").agg(F.collect_set("place.start").alias("starts"))
-    found = _with_chunks(texts.join(suspects.hint("merge"), "document")).select(
-        "doc_id", "document", F.explode(F.filter("chunks", lambda c: F.array_contains("starts", c["start"]))).alias("chunk")
-    )
-    first = found.select(place.alias("place"), F.col("chunk.text").alias("bytes")).groupBy("bytes").agg(F.min("place").alias("place"))
+    repeated = stored(hashed.select("document", "place").join(alone.select("place"), "place", "left_anti"), "repeated-passages")
+    suspects = repeated.groupBy("document").agg(spans)
+    with_bytes = F.transform("spans", lambda span: F.struct(span.alias("span"), _text_of(span).alias("bytes")))
+    found = _with_lines(texts.join(suspects.hint("merge"), "document")).select("doc_id", "document", F.inline(with_bytes))
+    first = found.select(place.alias("place"), "bytes").groupBy("bytes").agg(F.min("place").alias("place"))
     later = repeated.join(first.select("place"), "place", "left_anti")
-    removed = stored(later.groupBy("document").agg(F.collect_set("place.start").alias("starts")), "removed-chunks")
-
-    gone = lambda c: F.coalesce(F.array_contains("starts", c["start"]), F.lit(False))
-    left = F.array_join(F.transform(F.filter("chunks", lambda c: ~gone(c)), lambda c: c["text"]), "\n")
-    spans = F.transform(F.filter("chunks", gone), lambda c: F.struct(c["start"].alias("start"), c["n_lines"].alias("n_lines")))
-    cut = _with_chunks(rows.join(removed.hint("merge"), "document", "left"))
-    cut = cut.withColumn("removed", F.coalesce(spans, F.array().cast("array<struct<start:int,n_lines:int>>")))
-    return cut.withColumn("text", F.when(F.size("removed") > 0, left).otherwise(F.col("text"))).drop("document", "starts", "chunks")
+    removed = stored(later.groupBy("document").agg(spans), "removed-passages")
+
+    cut = _with_lines(rows.join(removed.hint("merge"), "document", "left"))
+    places = F.transform("spans", lambda span: F.sequence(span["start"], span["start"] + span["n_lines"] - 1))
+    cut = cut.withColumn("gone", F.array_sort(F.array_distinct(F.flatten(places))))
+    beside = lambda i, step: F.coalesce(F.get("gone", i), F.lit(-2)) == step
+    starts = F.filter("gone", lambda line, i: ~beside(i - 1, line - 1))
+    ends = F.filter("gone", lambda line, i: ~beside(i + 1, line + 1))
+    runs = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), (end - start + 1).alias("n_lines")))
+    kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
+    left = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
+    cut = cut.withColumns(
+        {
+            "removed": F.coalesce(runs, F.array().cast(_SPANS)).cast(_SPANS),
+            "text": F.when(F.col("gone").isNotNull(), left).otherwise(F.col("text")),
+        }
+    )
+    return cut.drop("document", "spans", "lines", "gone")
 
 
 def cut_repeated_chunks(docs: DataFrame) -> DataFrame:

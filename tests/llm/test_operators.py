@@ -69,6 +69,24 @@ def test_long_lines_are_passages(spark):
     assert left == {0: len(texts[0]), 1: len(rows[1]), 3: len(texts[3])}
 
 
+def test_repeated_short_lines(spark):
+    """Passages of 3 to 8 short lines between others, and exact copies that mix short and long lines."""
+    texts, own = [], []
+    for n in range(3, 9):
+        shared = [prose(100 * n + i, 15) for i in range(n)]
+        for copy in range(2):
+            before, after = ([prose(100 * n + 10 * k + copy, 12) for k in ks] for ks in ((2, 3, 4), (5, 6)))
+            texts.append("\n".join(before + shared + after))
+            own.append("\n".join(before + after) if copy else texts[-1])
+    mixed = "\n".join(prose(2000 + i, 40 if i % 2 else 5) + "\n" * (i % 3 == 0) for i in range(9))
+    texts += [mixed, mixed, "same\nother\n\nalone", "alone\n\nlast"]
+    own += [mixed, "", *texts[-2:]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = {r.doc_id: r for r in line_chunks.drop_repeated_chunks(docs).collect()}
+    assert [rows[i].text.strip("\n") for i in range(len(texts))] == [text.strip("\n") for text in own]
+    assert [tuple(span) for span in rows[1].removed] == [(3, 3)]
+
+
 def test_copies_without_an_id(spark):
     """Rows whose id is null, two of them equal, are compared like all others."""
     words = prose(30).split()
