@@ -98,15 +98,14 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
 def cut_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` with shorter texts where passages repeat.
 
-    A text that loses passages and keeps fewer than ``PASSAGE_WORDS`` words goes: that is what
-    remains of a copy, such as its short heading.
+    A text that loses passages and keeps no word goes; one that keeps any words of its own stays.
     ``n_chars`` follows the text; all other columns stay as they are.
     """
     cut = drop_repeated_chunks(docs)
     shorter = F.when(F.size("removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
     row = F.struct(*(shorter.alias(c) if c == "n_chars" else F.col(c) for c in docs.columns))
     # A plain filter would be moved below the cutting and repeat all of it.
-    left = F.when((F.size("removed") == 0) | F.col("text").rlike(_PASSAGE), F.array(row))
+    left = F.when((F.size("removed") == 0) | F.col("text").rlike("\\S"), F.array(row))
     return cut.select(F.explode(left).alias("row")).select("row.*")
 
 

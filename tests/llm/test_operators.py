@@ -66,7 +66,15 @@ def test_long_lines_are_passages(spark):
     rows = {r.doc_id: r.text for r in line_chunks.drop_repeated_chunks(docs).collect()}
     assert rows == {0: texts[0], 1: f"{prose(22, 30)}\ntwo", 2: "short", 3: texts[3]}
     left = {r.doc_id: r.n_chars for r in line_chunks.cut_repeated_chunks(docs).collect()}
-    assert left == {0: len(texts[0]), 1: len(rows[1]), 3: len(texts[3])}
+    assert left == {i: len(text) for i, text in rows.items()}
+
+
+def test_own_words_stay(spark):
+    """A text of 24 own words beside a shared passage keeps them; a mere copy goes."""
+    passage, own = prose(40, 40), prose(41, 24)
+    texts = [passage, f"{own}\n{passage}", f"{passage}\n"]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)], KINDS)
+    assert {r.doc_id: r.text for r in line_chunks.cut_repeated_chunks(docs).collect()} == {0: passage, 1: own}
 
 
 def test_repeated_short_lines(spark):
