@@ -14,7 +14,7 @@ from spark_ledger.llm.common import read_table, stored
 from spark_ledger.llm.line_chunks import cut_repeated_chunks
 from spark_ledger.llm.mixing import mix_documents
 from spark_ledger.llm.near_duplicates import drop_near_duplicates
-from spark_ledger.llm.packing import pack_documents
+from spark_ledger.llm.packing import pack_in_order
 from spark_ledger.llm.quality import drop_low_quality
 
 
@@ -39,8 +39,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Token ids of all documents and their places in sequences of 2048 tokens."""
-    return pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), keep_ids=True)
+    """Token ids of all documents and their places in sequences of 2048 tokens, in training order."""
+    return pack_in_order(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"), keep_ids=True)
 
 
 STAGES = [

@@ -6,6 +6,7 @@ import base64
 import os
 import zlib
 from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -36,18 +37,18 @@ def _tokenize(ranks: dict[bytes, int], keep_ids: bool) -> Callable:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
-        names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * keep_ids
-        types = [pa.int64()] * 5 + [pa.binary()] * keep_ids
+        names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * keep_ids + ["group"]
+        types = [pa.int64()] * 5 + [pa.binary()] * keep_ids + [pa.int64()]
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 pieces = []
                 part = batch.slice(at, 1000)
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text")):
+                for doc_id, text, group in zip(part.column("doc_id").to_pylist(), part.column("text"), part.column("group").to_pylist()):
                     ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END_ID], "<u4")
                     for start in range(0, len(ids), WINDOW):
                         piece = ids[start : start + WINDOW].tobytes()
                         row = (doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids))
-                        pieces.append(row + (piece,) * keep_ids)
+                        pieces.append(row + (piece,) * keep_ids + (group,))
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*pieces), types)], names)
 
     return run
@@ -110,6 +111,14 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.append_column("sequence_id", sequence).append_column("offset", offset)
 
 
+def _pack_groups(docs: DataFrame, vocabulary: str, keep_ids: bool) -> DataFrame:
+    """Pack the rows of ``docs`` (doc_id, text, group) group by group."""
+    kinds = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * keep_ids + ", group long"
+    pieces = docs.mapInArrow(_tokenize(read_vocabulary(vocabulary), keep_ids), kinds)
+    grouped = pieces.repartition("group").sortWithinPartitions("group", F.desc("length"), "doc_id", "start")
+    return grouped.mapInArrow(_pack, f"{kinds}, sequence_id long, offset long").drop("group")
+
+
 def pack_documents(docs: DataFrame, vocabulary: str, keep_ids: bool = False) -> DataFrame:
     """Where each piece of each document of ``docs`` (doc_id, text) lies in the training sequences.
 
@@ -120,11 +129,26 @@ def pack_documents(docs: DataFrame, vocabulary: str, keep_ids: bool = False) ->
     id alone. Repeated rows are packed as often as they occur.
     """
     n_groups = max(1, round(docs.count() / GROUP_DOCUMENTS))
-    kinds = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * keep_ids
-    pieces = docs.select("doc_id", "text").mapInArrow(_tokenize(read_vocabulary(vocabulary), keep_ids), kinds)
-    grouped = pieces.withColumn("group", F.pmod(F.xxhash64("doc_id", F.lit("group")), F.lit(n_groups)))
-    grouped = grouped.repartition("group").sortWithinPartitions("group", F.desc("length"), "doc_id", "start")
-    return grouped.mapInArrow(_pack, f"{kinds}, group long, sequence_id long, offset long").drop("group")
+    group = F.pmod(F.xxhash64("doc_id", F.lit("group")), F.lit(n_groups)).cast("long")
+    return _pack_groups(docs.select("doc_id", "text", group.alias("group")), vocabulary, keep_ids)
+
+
+def pack_in_order(docs: DataFrame, vocabulary: str, keep_ids: bool = False) -> DataFrame:
+    """As ``pack_documents``, with sequences that follow the order of the documents.
+
+    ``docs`` is a table as read from the Parquet files of one write, whose names and rows give the
+    order. Each group is a stretch of about ``GROUP_DOCUMENTS`` consecutive documents, and the
+    sequences of an earlier stretch have lower ids.
+    """
+    rows = docs.select("doc_id", "text", F.col("_metadata.file_name").alias("file"), F.col("_metadata.row_index").alias("row"))
+    # Part numbers have five digits or more, so that a longer name is a later one.
+    files = sorted(rows.groupBy("file").count().collect(), key=lambda r: (len(r["file"]), r["file"]))
+    ends = list(accumulate((r["count"] for r in files), initial=0))
+    n_groups = max(1, round(ends[-1] / GROUP_DOCUMENTS))
+    starts = docs.sparkSession.createDataFrame([(r["file"], end) for r, end in zip(files, ends)], "file string, before long")
+    group = F.floor((F.col("before") + F.col("row")) * n_groups / F.lit(max(1, ends[-1]))).cast("long")
+    placed = rows.join(F.broadcast(starts), "file").select("doc_id", "text", group.alias("group"))
+    return _pack_groups(placed, vocabulary, keep_ids)
 
 
 def packed_documents(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

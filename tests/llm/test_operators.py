@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from spark_ledger.llm import embeddings, language_model, line_chunks, mixing, near_duplicates, packing, quality
 from spark_ledger.llm import secret_scan, sharding, warc
 
@@ -156,6 +157,16 @@ def test_packing_keeps_every_token(docs, texts):
         assert at <= 2048
 
 
+def test_sequences_follow_the_mix(spark, tmp_path):
+    """Documents that come later in the mixed table lie in later sequences."""
+    n = 3 * packing.GROUP_DOCUMENTS
+    mixed = spark.range(0, n, 1, 5).select((n - 1 - F.col("id")).alias("doc_id"), F.lit("some words").alias("text"))
+    mixed.write.parquet(f"{tmp_path}/mixed")
+    rows = corpus_pipeline.packed_sequences(spark, spark.read.parquet(f"{tmp_path}/mixed"), str(tmp_path)).collect()
+    stretch = {r.doc_id: r.sequence_id >> 32 for r in rows}
+    assert stretch == {i: (n - 1 - i) // packing.GROUP_DOCUMENTS for i in range(n)}
+
+
 def test_scores_of_single_tokens(docs, texts):
     rows = {r.doc_id: r for r in language_model.score_documents(docs).collect()}
     tokens = {i: [*(t or "").split(), None] for i, t in enumerate(texts)}
