@@ -12,19 +12,30 @@ SYMBOLS = "[#*$%&|<>]"
 WINDOW_WORDS = 3
 LEAST_WORDS = 50
 
+#: Most of a text's words, as a share, that may lie in repeated windows.
+MOST_REPEATED = 0.5
+#: Squared distance from which a document is an outlier; a normal one is there once in 200,000.
+MOST_DISTANCE = 30.0
+#: Part of its range from which a share of repetition makes an outlier by itself, where it is usually 0.
+EXTREME = 2 / 3
+
+
+def _floor(top: float) -> float:
+    """The least deviation of the square root of a share that lies between 0 and ``top``."""
+    return (EXTREME * top / MOST_DISTANCE) ** 0.5
+
+
 #: The vector that a document is judged by, and for each entry the least standard deviation that a
 #: group is taken to have. Without it, a group whose usual value is exactly 0 would reject any other.
 VECTOR = {
     "word_length": (lambda: F.log((F.col("word_chars") + 1) / (F.col("n_words") + 1)), 0.08),
     "symbols": (lambda: F.sqrt(F.col("n_symbols") / (F.col("word_chars") + 1)), 0.04),
-    "dup_lines": (lambda: F.sqrt(F.col("n_dup_lines") / (F.col("n_lines") + 1)), 0.2),
-    "repeat_words": (lambda: F.sqrt(F.col("n_repeat_words") / (F.col("n_words") + 1)), 0.2),
+    "dup_lines": (lambda: F.sqrt(F.col("n_dup_lines") / (F.col("n_lines") + 1)), _floor(1.0)),
+    "repeat_words": (lambda: F.sqrt(F.col("n_repeat_words") / (F.col("n_words") + 1)), _floor(MOST_REPEATED)),
 }
 #: Part of a group that its estimate rests on, and what makes the covariance of that central part
 #: of a four-dimensional normal distribution that of the whole.
 CORE, CORE_FACTOR = 0.5, 2.11
-#: Squared distance from which a document is an outlier; a normal one is there once in 200,000.
-MOST_DISTANCE = 30.0
 #: A group below this size is judged with its language, and that, if still below, with all.
 GROUP_ROWS = 100
 CONCENTRATIONS = 3
@@ -152,7 +163,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     others = [c for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(*others).alias("row"), "text", *(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")))
     counted = text_statistics(rows)
-    failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
+    failed = (F.col("n_words") < LEAST_WORDS) | (F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     counted = counted.withColumn("base_failed", failed).withColumns({name: value() for name, (value, _) in VECTOR.items()})
     counted = stored(counted, "quality-statistics")
 

@@ -125,6 +125,21 @@ def test_quality_finds_outliers(spark):
     assert {r.doc_id for r in judged if not r.kept} == set(range(0, 300, 10))
 
 
+def test_each_statistic_finds_outliers(spark):
+    """One made-up text for each statistic, usual in all others, among plain ones."""
+    phrase = prose(1001, 29)
+    odd = {
+        "word_length": prose(1000).replace("w", "w" * 12),
+        "symbols": prose(1002).replace("w", "#"),
+        "dup_lines": "\n".join([prose(1003, 300), *["Home"] * 15]),
+        "repeat_words": f"{phrase} {prose(1004, 62)} {phrase}",
+    }
+    rows = [(i, prose(i), "en", "s", 0) for i in range(300)] + [(300 + i, t, "en", "s", 0) for i, t in enumerate(odd.values())]
+    judged = quality.judge_quality(spark.createDataFrame(rows, KINDS)).collect()
+    assert not any(r.base_failed for r in judged)
+    assert {r.doc_id for r in judged if not r.kept} == set(range(300, 304))
+
+
 def test_shards_are_even_and_gapless(spark, folder):
     rows = sharding.document_shards(spark, folder, 3).collect()
     shards = {s: sorted(r.slot for r in rows if r.shard == s) for s in {r.shard for r in rows}}
