@@ -8,10 +8,12 @@ is done with array functions on that row, so it needs no shuffle; only the cross
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+from spark_ledger.operators.star import dense_ids
+
 # Periods in resource names: 20YY, optionally followed by _20YY (catalogue listing rule).
 LISTING_PERIOD = r"20[0-9]{2}(_20[0-9]{2})?"
 # Periods for the download manifest: 20YY, optionally followed by _20YY or -20YY.
@@ -203,9 +205,9 @@ def landing_audit(periods: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def period_rank(audit: DataFrame) -> DataFrame:
-    """Rank periods descending. The periods are the distinct names in the catalogue manifest, a
-    small set, so one ordered window over them is cheap."""
-    return audit.withColumn("period_rank", F.row_number().over(Window.orderBy(F.desc("period"))).cast("int"))
+    """Rank periods descending, numbered by range partitions so that no task holds them all."""
+    numbered, counts = dense_ids(audit, ["period"], "_id")
+    return numbered.withColumn("period_rank", (F.lit(sum(counts.values()) + 1) - F.col("_id")).cast("int")).drop("_id")
 
 
 def first_record_fields(responses: DataFrame) -> DataFrame:

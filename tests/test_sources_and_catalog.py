@@ -212,3 +212,11 @@ def test_sniffed_scan_of_files(spark):
     assert sorted(tuple(r) for r in df.collect()) == sorted(
         [("PIA", "Numérico", 'Monto; "x"'), (" RUBRO ", "Carácter", None)]
     )
+
+
+def test_periods_rank_without_a_single_task(spark):
+    periods = spark.createDataFrame([(f"{i:03}",) for i in range(50)], "period string")
+    ranked = K.period_rank(periods)
+    assert {r.period: r.period_rank for r in ranked.collect()} == {f"{i:03}": 50 - i for i in range(50)}
+    assert "Window" not in ranked._jdf.queryExecution().toString()
+    assert K.period_rank(periods.limit(0)).count() == 0
