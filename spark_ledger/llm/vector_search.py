@@ -45,8 +45,9 @@ class Bucket:
     """Vectors of similar length, longest first."""
 
     def __init__(self, vectors: np.ndarray, rows: np.ndarray, ids: np.ndarray):
-        self.vectors, self.rows, self.ids = vectors, rows, ids
-        self.lengths = np.linalg.norm(vectors, axis=1)
+        lengths = np.linalg.norm(vectors, axis=1)
+        order = np.argsort(-lengths, kind="stable")
+        self.vectors, self.rows, self.ids, self.lengths = vectors[order], rows[order], ids[order], lengths[order]
         self.by_coordinate: tuple | None = None
 
     def near(self, direction: np.ndarray, cosine: float) -> np.ndarray:
@@ -200,9 +201,7 @@ def largest_products(vectors: DataFrame, queries: Column, k: int = NEIGHBOURS) -
     kind = placed.schema["embedding"].dataType.simpleString()
     own = placed.select("row", "vec_id", "embedding", F.lit(None).cast("long").alias("least"), "region")
     if first:
-        whole = _whole(first[0])
-        order = np.argsort(-np.linalg.norm(whole, axis=1), kind="stable")
-        longest = Bucket(whole[order], first[0].column("row").to_numpy()[order], _ids(first[0])[order])
+        longest = Bucket(_whole(first[0]), first[0].column("row").to_numpy(), _ids(first[0]))
         send = _send(longest, [tops.get(i, 0.0) for i in range(n_regions)], k)
         asked = placed.filter("query").select("row", "vec_id", "embedding")
         own = own.union(asked.mapInArrow(send, f"row long, vec_id long, embedding {kind}, least long, region int"))

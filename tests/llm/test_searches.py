@@ -59,7 +59,7 @@ def test_close_vectors_are_found_by_coordinates():
     bucket = vector_search.Bucket(unit * 1e6, np.arange(500), np.arange(500))
     for cosine in (0.9, 0.99, 1.0):
         for direction in unit[:50]:
-            near = bucket.near(direction, cosine)
+            near = bucket.rows[bucket.near(direction, cosine)]
             assert set(np.flatnonzero(unit @ direction >= cosine + 1e-6)) <= set(near) and len(near) < 400
 
 
