@@ -4,7 +4,8 @@ Files are read with Spark's CSV source, so every file split is parsed in paralle
 is typed: every column is a string and the header's names are kept. Quotes inside values are
 doubled (``escape='"'``). Spark's reader turns an unquoted empty field and a quoted ``""`` into
 NULL alike; passing a ``nullValue`` that never occurs keeps them apart (unquoted empty is NULL,
-``""`` is the empty string). ``multiLine`` is left off because it stops file splitting.
+``""`` is the empty string). Values with line breaks would need ``multiLine``, which stops file
+splitting; files that hold any are cut into records by ``csv_records`` instead.
 """
 
 from __future__ import annotations
@@ -12,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spark_ledger.sources.csv_records import breaks_in_values, read_records
+
 # Cell texts read as NULL by the all-text loader: the empty string and the usual not-available
 # tokens of spreadsheet and dataframe tools (case matters).
 NA_TOKENS = (
@@ -41,20 +44,27 @@ UNUSED_NULL_MARKER = "\u0000\u0001"
 
 
 def read_text_csv(spark: SparkSession, paths, sep: str = ",", encoding: str = "UTF-8") -> DataFrame:
-    """All-text scan; invalid UTF-8 becomes U+FFFD, unquoted empty fields NULL, ``""`` empty."""
-    return spark.read.csv(
-        paths,
-        header=True,
-        inferSchema=False,
-        sep=sep,
-        quote='"',
-        escape='"',
-        encoding=encoding,
-        nullValue=UNUSED_NULL_MARKER,
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        mode="PERMISSIVE",
-    )
+    """All-text scan; invalid UTF-8 becomes U+FFFD, unquoted empty fields NULL, ``""`` empty.
+
+    Line breaks within quoted values are kept. The files are searched for them first, which reads
+    them once more; the header must be a single line.
+    """
+    options = {
+        "sep": sep,
+        "quote": '"',
+        "escape": '"',
+        "nullValue": UNUSED_NULL_MARKER,
+        "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false",
+        "mode": "PERMISSIVE",
+    }
+    plain = spark.read.options(**options).csv(paths, header=True, inferSchema=False, encoding=encoding)
+    if not breaks_in_values(spark, paths):
+        return plain
+    record = F.col("record")
+    text = F.make_valid_utf8(record) if encoding.upper() == "UTF-8" else F.decode(record.cast("binary"), encoding)
+    filled = read_records(spark, paths).select(F.regexp_replace(text, "\\r\\z", "").alias("record")).filter("trim(record) <> ''")
+    return filled.select(F.from_csv("record", plain.schema.toDDL(), {**options, "multiLine": "true"}).alias("row")).select("row.*")
 
 
 def csv_scan_lossy(spark: SparkSession, paths) -> DataFrame:
