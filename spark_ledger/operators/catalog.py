@@ -179,9 +179,10 @@ def file_name(path: Column) -> Column:
 def landing_matches(periods: DataFrame, files: DataFrame) -> DataFrame:
     """(period, path, length) for every file whose name contains the period and ends in '.csv'.
 
-    A name that contains a period contains its first characters, so both sides are joined on
-    those: each name gives its distinct pieces of up to ``PIECE`` characters, the empty one
-    included. The whole period is then looked for in the names that are left.
+    A name that contains a period contains each piece of it, so both sides are joined on one:
+    each name gives its distinct pieces of up to ``PIECE`` characters, the empty one included, and
+    each period the one of its pieces that the fewest names have. The whole period is then looked for
+    in the names that are left.
     """
     named = files.select("path", "length", file_name(F.col("path")).alias("_name"))
     named = named.where(F.col("_name").endswith(".csv"))
@@ -189,7 +190,12 @@ def landing_matches(periods: DataFrame, files: DataFrame) -> DataFrame:
     sizes = F.sequence(F.lit(0), F.lit(PIECE))
     pieces = F.flatten(F.transform(sizes, lambda n: F.transform(starts, lambda i: F.substring(F.col("_name"), i, n))))
     pieced = named.withColumn("_piece", F.explode(F.array_distinct(pieces)))
-    wanted = periods.select("period", F.substring("period", 1, PIECE).alias("_piece"))
+    last = F.greatest(F.length("period") - PIECE + 1, F.lit(1))
+    own = F.transform(F.sequence(F.lit(1), last), lambda i: F.substring(F.col("period"), i, PIECE))
+    held = pieced.groupBy("_piece").agg(F.count("*").alias("_n"))
+    asked = periods.select("period", F.explode(own).alias("_piece")).join(held, "_piece", "left")
+    rarest = F.min_by("_piece", F.struct(F.coalesce("_n", F.lit(0)), "_piece"))
+    wanted = asked.groupBy("period").agg(rarest.alias("_piece"))
     return pieced.join(wanted, "_piece").where(F.col("_name").contains(F.col("period"))).select("period", "path", "length")
 
 

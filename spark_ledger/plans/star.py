@@ -120,16 +120,16 @@ def build_star(spark: SparkSession, bronze: DataFrame, metric_rule: str = "first
     return Star(dims, written, fact_path, spark.read.parquet(aside))
 
 
-def committed_batches(spark: SparkSession, target_path: str) -> set[int]:
-    """Batch numbers already committed to a batch-partitioned target (at most the batch count)."""
+def committed_batches(spark: SparkSession, target_path: str) -> set[tuple[int, int]]:
+    """(batches of the load, batch) for every batch that a target holds."""
     try:
-        rows = spark.read.parquet(target_path).select("batch").distinct().collect()
+        rows = spark.read.parquet(target_path).select("of", "batch").distinct().collect()
     except AnalysisException as error:
         # No folder yet, or one in which no batch was finished.
         if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
         return set()
-    return {r[0] for r in rows}
+    return {tuple(r) for r in rows}
 
 
 def load_fact_resumable(spark: SparkSession, candidates: DataFrame, target_path: str, n_batches: int = 8,
@@ -137,35 +137,30 @@ def load_fact_resumable(spark: SparkSession, candidates: DataFrame, target_path:
     """Load fact candidates in batches, resuming after the last committed batch.
 
     A candidate's batch is a hash bucket of its fact key, so all candidates of one key meet in
-    one batch. Each batch keeps its first candidate per key, skips keys already in the target and
-    is committed as its own partition (an interrupted batch leaves no partition and is redone).
+    one batch, and no other batch can hold it. Each batch keeps its first candidate per key and is
+    committed as its own partition (an interrupted batch leaves no partition and is redone). Only
+    keys that came with another number of batches are looked up in the target.
     The candidates are computed once and stored by batch.
     ``stop_after`` stops after that many batches of this run, as an interruption would.
     """
     bucketed = candidates.withColumn("batch", F.pmod(F.xxhash64("fact_key"), F.lit(n_batches)).cast("int"))
-    done = committed_batches(spark, target_path)
+    committed = committed_batches(spark, target_path)
+    done = [b for n, b in committed if n == n_batches]
     waiting = fresh_path(spark, "fact-batches")
-    bucketed.where(~F.col("batch").isin(list(done))).write.partitionBy("batch").parquet(waiting)
+    bucketed.where(~F.col("batch").isin(done)).write.partitionBy("batch").parquet(waiting)
     bucketed = spark.read.schema(bucketed.schema).parquet(waiting)
-    ran = 0
-    for b in range(n_batches):
-        if b in done:
-            continue
-        if stop_after is not None and ran >= stop_after:
-            break
+    for b in [b for b in range(n_batches) if b not in done][:stop_after]:
         firsts = first_per_fact_key(bucketed.where(F.col("batch") == b))
-        if done:
-            loaded = spark.read.parquet(target_path).where(F.col("batch") != b).select("fact_key")
+        if len(done) < len(committed):
+            loaded = spark.read.parquet(target_path).where(F.col("of") != n_batches).select("fact_key")
             firsts = firsts.join(loaded, "fact_key", "left_anti")
         (
-            firsts.withColumn("batch", F.lit(b))
+            firsts.withColumns({"of": F.lit(n_batches), "batch": F.lit(b)})
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch")
+            .partitionBy("of", "batch")
             .parquet(target_path)
         )
-        done.add(b)
-        ran += 1
     return spark.read.parquet(target_path).select(*FACT_COLUMNS)
 
 

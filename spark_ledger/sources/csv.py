@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_ledger.sources.csv_records import breaks_in_values, read_records
+from spark_ledger.sources.versions import commit, committed, open_table
+
+# Input of one load job.
+BATCH_BYTES = 64 << 30
 
 # Cell texts read as NULL by the all-text loader: the empty string and the usual not-available
 # tokens of spreadsheet and dataframe tools (case matters).
@@ -120,15 +124,27 @@ def csv_sink(df: DataFrame, path: str, max_records_per_file: int | None = None,
     w.csv(path)
 
 
-def load_batches(spark: SparkSession, files, table_path: str, reader=csv_scan_text) -> DataFrame:
-    """Load files one batch at a time: the first batch replaces the table, later ones append.
+def load_batches(spark: SparkSession, files, table_path: str, reader=csv_scan_text, batch_bytes: int = BATCH_BYTES) -> DataFrame:
+    """Load files, or all files of folders, in batches of about ``batch_bytes`` into one table.
 
-    A missing file raises before anything is written for it.
+    The first batch replaces the table and later ones append. The table's log says which files it
+    holds, by path, size and time, so a load that was stopped goes on after its last batch. A table
+    that holds any other file is loaded anew. A missing file raises before anything is written.
     """
     files = list(files)
     if not files:
         raise FileNotFoundError("no input files to load")
-    for i, f in enumerate(files):
-        batch = reader(spark, f)
-        batch.write.mode("overwrite" if i == 0 else "append").parquet(table_path)
-    return spark.read.parquet(table_path)
+    found = spark.read.format("binaryFile").load(files).select("path", "length", "modificationTime").distinct().collect()
+    names = {f"{f.path} {f.length} {f.modificationTime.isoformat()}": f for f in sorted(found)}
+    loaded = {name for entry in committed(spark, table_path) for name in entry.sources}
+    if not loaded <= names.keys():
+        loaded = set()
+    batches: dict[int, list[str]] = {}
+    size = 0
+    for name in (name for name in names if name not in loaded):
+        batches.setdefault(size // batch_bytes, []).append(name)
+        size += names[name].length
+    for batch in batches.values():
+        commit(reader(spark, [names[name].path for name in batch]), table_path, replaces=not loaded, sources=batch)
+        loaded.update(batch)
+    return open_table(spark, table_path)

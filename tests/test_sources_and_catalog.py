@@ -103,12 +103,21 @@ def test_landing_match_rules(spark):
         [("/d/2022_2026_gasto.csv", 2_000_000), ("/d/2016_2018_gasto.csv", 0), ("/d/2030.CSV", 5), ("/d/2030.csv.part", 5)],
         "path string, length long",
     )
-    out = {r.period: (r.missing, r.size_mb) for r in K.landing_audit(periods, files, 3).collect()}
+    out = {r.period: (r.missing, r.size_mb) for r in K.landing_audit(periods, files).collect()}
     assert out["2022"] == (False, 2.0)
     assert out["2016_2018"] == (False, 0.0)
     assert out["2030"] == (True, None)
 
 
+def test_periods_meet_few_files_that_lack_them(spark):
+    """A range of years is looked for by its rarest piece, not by a year that most names hold."""
+    names = [(f"/d/2022_{i:03}.csv", i) for i in range(300)] + [("/d/x2022_2024.csv", 7)]
+    files = spark.createDataFrame(names, "path string, length long")
+    periods = spark.createDataFrame([("2022_2024",), ("",), ("202",), (None,)], "period string")
+    matches = K.landing_matches(periods, files)
+    assert {r.period: r.n for r in matches.groupBy("period").agg(F.count("*").alias("n")).collect()} == {"2022_2024": 1, "": 301, "202": 301}
+
+
 def test_manifest_reused_unless_refreshed(spark):
     from pyspark.sql.types import StringType, StructField, StructType
 
