@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spark_ledger.llm.common import read_table, stored
+from spark_ledger.llm.common import read_table, stored, word_count
 
 #: A line with so many words is a passage by itself.
 PASSAGE_WORDS = 25
+#: A text that lost so much of its words, and has fewer than so many left, was a near copy.
+COPIED, LEAST_WORDS = 0.75, 50
 _PASSAGE = f"^[\\x20\\x09-\\x0D]*+([^\\x20\\x09-\\x0D]++[\\x20\\x09-\\x0D]*+){{{PASSAGE_WORDS}}}"
 _SPANS = "array<struct<start:int,n_lines:int>>"
 
@@ -49,8 +51,8 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     line of ``PASSAGE_WORDS`` or more. Places are ordered by id, then text, then line. The first place
     of a line always stays, so that no line leaves the corpus altogether.
     Passages with equal hashes are compared byte by byte before anything goes. ``text`` loses the
-    lines; ``removed`` (array of start, n_lines; lines counted from 0) says which; all other columns
-    stay as they are.
+    lines; ``removed`` (array of start, n_lines; lines counted from 0) says which, in place of any column
+    of that name; all others stay as they are.
 
     Texts meet their line numbers in merge joins at any size, so that plans tried on a small corpus
     are those of a large one.
@@ -59,7 +61,7 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     text may end up empty.
     """
     document = F.xxhash64("doc_id", "text")
-    rows = docs.withColumn("document", document)
+    rows = docs.select(F.struct("*").alias("row"), "doc_id", "text", document.alias("document"))
     texts = rows.select("document", "doc_id", "text")
     place = F.struct("doc_id", "document", "span.start", "span.n_lines")
     spans = F.collect_set(F.struct("place.start", "place.n_lines")).alias("spans")
@@ -86,27 +88,29 @@ def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     runs = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), (end - start + 1).alias("n_lines")))
     kept = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), F.col("gone"))
     left = F.array_join(F.transform(kept, lambda i: F.get("lines", i)), "\n")
-    cut = cut.withColumns(
-        {
-            "removed": F.coalesce(runs, F.array().cast(_SPANS)).cast(_SPANS),
-            "text": F.when(F.col("gone").isNotNull(), left).otherwise(F.col("text")),
-        }
-    )
-    return cut.drop("document", "spans", "lines", "gone")
+    text = F.when(F.col("gone").isNotNull(), left).otherwise(F.col("text")).alias("text")
+    removed = F.coalesce(runs, F.array().cast(_SPANS)).cast(_SPANS).alias("removed")
+    others = [c for c in docs.columns if c != "removed"]
+    return cut.select(*(text if c == "text" else F.col("row")[c].alias(c) for c in others), removed)
 
 
 def cut_repeated_chunks(docs: DataFrame) -> DataFrame:
     """``docs`` with shorter texts where passages repeat.
 
-    A text that loses passages and keeps no word goes; one that keeps any words of its own stays.
-    ``n_chars`` follows the text; all other columns stay as they are.
+    A text that loses passages and keeps no word goes. So does one that loses ``COPIED`` of its words and
+    keeps fewer than ``LEAST_WORDS``: it is the scraps of a near copy. One that keeps more of its own
+    stays. ``n_chars`` follows the text; all other columns stay as they are.
     """
-    cut = drop_repeated_chunks(docs)
-    shorter = F.when(F.size("removed") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
-    row = F.struct(*(shorter.alias(c) if c == "n_chars" else F.col(c) for c in docs.columns))
+    whole = docs.select(F.struct("*").alias("document"), "doc_id", "text", word_count(F.col("text")).alias("n_words"))
+    cut = drop_repeated_chunks(whole)
+    shorter = F.when(F.size("removed") > 0, F.length("text").cast("long")).otherwise(F.col("document.n_chars"))
+    changed = {"text": F.col("text"), "n_chars": shorter}
+    row = F.struct(*(changed.get(c, F.col("document")[c]).alias(c) for c in docs.columns))
+    left = word_count(F.col("text"))
+    scraps = (left < LEAST_WORDS) & (left <= (1 - COPIED) * F.col("n_words"))
     # A plain filter would be moved below the cutting and repeat all of it.
-    left = F.when((F.size("removed") == 0) | F.col("text").rlike("\\S"), F.array(row))
-    return cut.select(F.explode(left).alias("row")).select("row.*")
+    kept = F.when((F.size("removed") == 0) | ~scraps, F.array(row))
+    return cut.select(F.explode(kept).alias("row")).select("row.*")
 
 
 def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import os
+import re
 import zlib
 from collections.abc import Callable, Iterator
 from itertools import accumulate
@@ -13,6 +14,7 @@ import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from spark_ledger.llm.common import read_table
 
@@ -25,6 +27,10 @@ GROUP_DOCUMENTS = 2048
 #: How the vocabulary's texts are split before pairs are merged.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Texts that the faster library can't tokenize alike: it has no special tokens, and its search for
+#: words takes a step of its stack for each character of white space.
+SPECIAL = re.compile(r"<\|endoftext\|>|\s{50000}")
+
 
 def read_vocabulary(path: str) -> dict[bytes, int]:
     """The ranks in a .tiktoken file: a line per token, its bytes in base 64 and its id."""
@@ -32,11 +38,37 @@ def read_vocabulary(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def _tokenize(ranks: dict[bytes, int], keep_ids: bool) -> Callable:
+def encoder(path: str) -> Callable[[], Callable[[str], list[int]]]:
+    """What makes, in each task, a function from a text to its ids.
+
+    ``path`` is a .tiktoken file; beside it lies the same vocabulary as a .json file of ``tokenizers``,
+    whose ids these are.
+    """
+    ranks = read_vocabulary(path)
+    with open(f"{os.path.splitext(path)[0]}.json") as vocabulary:
+        settings = vocabulary.read()
+
+    def build() -> Callable[[str], list[int]]:
+        fast = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        exact = []
+
+        def encode(text: str) -> list[int]:
+            if not SPECIAL.search(text):
+                return fast.encode_ordinary(text)
+            if not exact:
+                exact.append(Tokenizer.from_str(settings))
+            return exact[0].encode(text, add_special_tokens=False).ids
+
+        return encode
+
+    return build
+
+
+def _tokenize(build: Callable[[], Callable[[str], list[int]]], keep_ids: bool) -> Callable:
     """Token ids of each text, cut into full windows and a rest."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        encode = build()
         names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"] + ["ids"] * keep_ids + ["group"]
         types = [pa.int64()] * 5 + [pa.binary()] * keep_ids + [pa.int64()]
         for batch in batches:
@@ -44,7 +76,7 @@ def _tokenize(ranks: dict[bytes, int], keep_ids: bool) -> Callable:
                 pieces = []
                 part = batch.slice(at, 1000)
                 for doc_id, text, group in zip(part.column("doc_id").to_pylist(), part.column("text"), part.column("group").to_pylist()):
-                    ids = np.array([*encoding.encode_ordinary(text.as_py() or ""), END_ID], "<u4")
+                    ids = np.array([*encode(text.as_py() or ""), END_ID], "<u4")
                     for start in range(0, len(ids), WINDOW):
                         piece = ids[start : start + WINDOW].tobytes()
                         row = (doc_id, start, len(piece) // 4, zlib.crc32(piece), len(ids))
@@ -114,7 +146,7 @@ def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _pack_groups(docs: DataFrame, vocabulary: str, keep_ids: bool) -> DataFrame:
     """Pack the rows of ``docs`` (doc_id, text, group) group by group."""
     kinds = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long" + ", ids binary" * keep_ids + ", group long"
-    pieces = docs.mapInArrow(_tokenize(read_vocabulary(vocabulary), keep_ids), kinds)
+    pieces = docs.mapInArrow(_tokenize(encoder(vocabulary), keep_ids), kinds)
     grouped = pieces.repartition("group").sortWithinPartitions("group", F.desc("length"), "doc_id", "start")
     return grouped.mapInArrow(_pack, f"{kinds}, sequence_id long, offset long").drop("group")
 
@@ -126,7 +158,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, keep_ids: bool = False) ->
     into full windows; the rests go, longest first, to the fullest window that has room. Documents
     are packed in groups by a hash of their id, so that no task sees more than one group at a time.
     ``ids`` (binary, 32-bit little-endian) comes along if asked for. A null or empty text is its end
-    id alone. Repeated rows are packed as often as they occur.
+    id alone. The special token's name in a text becomes its id. Repeated rows are packed as often as
+    they occur.
     """
     n_groups = max(1, round(docs.count() / GROUP_DOCUMENTS))
     group = F.pmod(F.xxhash64("doc_id", F.lit("group")), F.lit(n_groups)).cast("long")
@@ -147,7 +180,7 @@ def pack_in_order(docs: DataFrame, vocabulary: str, keep_ids: bool = False) -> D
     n_groups = max(1, round(ends[-1] / GROUP_DOCUMENTS))
     starts = docs.sparkSession.createDataFrame([(r["file"], end) for r, end in zip(files, ends)], "file string, before long")
     group = F.floor((F.col("before") + F.col("row")) * n_groups / F.lit(max(1, ends[-1]))).cast("long")
-    placed = rows.join(F.broadcast(starts), "file").select("doc_id", "text", group.alias("group"))
+    placed = rows.join(starts, "file").select("doc_id", "text", group.alias("group"))
     return _pack_groups(placed, vocabulary, keep_ids)
 
 

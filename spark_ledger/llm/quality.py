@@ -36,9 +36,10 @@ VECTOR = {
 #: Part of a group that its estimate rests on, and what makes the covariance of that central part
 #: of a four-dimensional normal distribution that of the whole.
 CORE, CORE_FACTOR = 0.5, 2.11
-#: A group below this size is judged with its language, and that, if still below, with all.
+#: A group below this size is judged by its whole language, and that, if still below, by all documents.
 GROUP_ROWS = 100
-CONCENTRATIONS = 3
+#: Concentration ends once no group's covariance shrinks by more than this part of its size.
+SETTLED = 0.01
 #: Parts that the rows of each group are dealt out to, so that a large group is no single task's.
 SALTS = 64
 
@@ -120,8 +121,8 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
     ``salt``, a number below ``SALTS``, spreads the rows of a group.
 
     Two starts per group, at the medians with quartile scales and with the least deviations, are
-    concentrated: the nearest ``CORE`` of the group gives the next mean and covariance. The start
-    that ends with the smaller determinant counts.
+    concentrated: the nearest ``CORE`` of the group gives the next mean and covariance, until no
+    determinant shrinks any more. The start that ends with the smaller one counts.
     """
     names, floors = list(VECTOR), [floor for _, floor in VECTOR.values()]
     quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75], 1000).alias(name) for name in names]
@@ -136,8 +137,9 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
             for i, j in _triangle()
         ),
     )
-    for _ in range(CONCENTRATIONS):
-        near = _distances(rows, stored(_factored(estimates), "quality-estimates"))
+    estimates, shrinks = stored(_factored(estimates), "quality-estimates"), True
+    while shrinks:
+        near = _distances(rows, estimates)
         core = near.groupBy("group", "start").agg(F.percentile_approx("distance", CORE, 1000).alias("most"))
         moments = near.join(_salted(core), ["group", "start", "salt"]).filter("distance <= most").groupBy("group", "start").agg(
             *(F.avg(name).alias(f"m_{i}") for i, name in enumerate(names)),
@@ -146,8 +148,9 @@ def robust_estimates(rows: DataFrame) -> DataFrame:
         scaled = {
             f"c_{i}_{j}": F.col(f"c_{i}_{j}") * CORE_FACTOR + (floors[i] ** 2 if i == j else 0.0) for i, j in _triangle()
         }
-        estimates = moments.withColumns(scaled)
-    estimates = _factored(estimates)
+        before = estimates.select("group", "start", F.col("log_size").alias("before"))
+        estimates = stored(_factored(moments.withColumns(scaled)), "quality-estimates")
+        shrinks = not estimates.join(before, ["group", "start"]).filter(F.col("log_size") < F.col("before") - SETTLED).isEmpty()
     columns = [c for c in estimates.columns if c not in ("group", "start")]
     best = estimates.groupBy("group").agg(F.min_by(F.struct(*columns), F.struct("log_size", "start")).alias("best"))
     return stored(best.select("group", "best.*"), "quality-estimates")
@@ -158,7 +161,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     ``docs`` has text, lang and source, and any other columns. ``base_failed`` marks texts of fewer
     than 50 words and those with more than half their words in repeated windows. Of the others,
-    ``kept`` drops the outliers of their language and source; a null of either counts as empty.
+    ``kept`` drops the outliers of their language and source; a null of either counts as empty. Where
+    those are too few to tell, all documents of the language, or all there are, say what is usual.
     """
     others = [c for c in docs.columns if c != "text"]
     rows = docs.select(F.struct(*others).alias("row"), "text", *(F.coalesce(c, F.lit("")).alias(c) for c in ("lang", "source")))
@@ -169,15 +173,18 @@ def judge_quality(docs: DataFrame) -> DataFrame:
 
     sizes = counted.filter("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"))
     in_lang = F.sum("n").over(Window.partitionBy("lang"))
-    group = (
-        F.when(F.col("n") >= GROUP_ROWS, F.struct("lang", "source", F.lit(2).alias("level")))
-        .when(in_lang >= GROUP_ROWS, F.struct("lang", F.lit("").alias("source"), F.lit(1).alias("level")))
-        .otherwise(F.struct(F.lit("").alias("lang"), F.lit("").alias("source"), F.lit(0).alias("level")))
-    )
-    groups = stored(sizes.select("lang", "source", group.alias("group")), "quality-groups")
-    judged = counted.filter("not base_failed").join(groups, ["lang", "source"])
-    judged = judged.withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(SALTS)))
-    judged = _distances(judged, robust_estimates(judged.select("group", "salt", *VECTOR)))
+    none = F.lit("")
+    levels = [F.struct(none.alias("lang"), none.alias("source")), F.struct("lang", none.alias("source")), F.struct("lang", "source")]
+    level = F.when(F.col("n") >= GROUP_ROWS, 2).when(in_lang >= GROUP_ROWS, 1).otherwise(0)
+    group = lambda level: F.struct(F.lit(level).alias("level"), levels[level].alias("of"))
+    own = F.when(F.col("level") == 2, group(2)).when(F.col("level") == 1, group(1)).otherwise(group(0))
+    groups = stored(sizes.withColumn("level", level).select("lang", "source", own.alias("group")), "quality-groups")
+    salted = counted.filter("not base_failed").withColumn("salt", F.pmod(F.xxhash64("row"), F.lit(SALTS)))
+    # Each document counts in every group that it belongs to and that judges any.
+    judging = groups.select("group").distinct()
+    sources = groups.select("lang", "source", F.explode(F.array(*map(group, range(3)))).alias("group")).join(judging, "group")
+    samples = salted.join(sources, ["lang", "source"]).select("group", "salt", *VECTOR)
+    judged = _distances(salted.join(groups, ["lang", "source"]), robust_estimates(samples))
     passed = judged.withColumn("kept", F.col("distance") < MOST_DISTANCE).drop("group", "salt")
     failed = counted.filter("base_failed").withColumns({"distance": F.lit(None).cast("double"), "kept": F.lit(False)})
     statistics = F.struct("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "distance")

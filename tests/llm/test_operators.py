@@ -67,7 +67,7 @@ def test_long_lines_are_passages(spark):
     rows = {r.doc_id: r.text for r in line_chunks.drop_repeated_chunks(docs).collect()}
     assert rows == {0: texts[0], 1: f"{prose(22, 30)}\ntwo", 2: "short", 3: texts[3]}
     left = {r.doc_id: r.n_chars for r in line_chunks.cut_repeated_chunks(docs).collect()}
-    assert left == {i: len(text) for i, text in rows.items()}
+    assert left == {i: len(text) for i, text in rows.items() if i != 2}
 
 
 def test_own_words_stay(spark):
@@ -78,6 +78,21 @@ def test_own_words_stay(spark):
     assert {r.doc_id: r.text for r in line_chunks.cut_repeated_chunks(docs).collect()} == {0: passage, 1: own}
 
 
+def test_scraps_of_near_copies_go(spark):
+    """Of two texts that differ in one of ten lines, one document is left."""
+    lines = [prose(600 + i, 30) for i in range(10)]
+    texts = ["\n".join(lines), "\n".join([*lines[:4], prose(650, 30), *lines[5:]])]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in enumerate(texts)], KINDS)
+    assert [tuple(r) for r in line_chunks.cut_repeated_chunks(docs).collect()] == [(0, texts[0], "en", "s", len(texts[0]))]
+
+
+def test_columns_named_like_those_of_the_cutting(docs, texts):
+    names = ["lines", "document", "spans", "gone", "filled", "passages", "removed", "row", "span"]
+    more = docs.withColumns({name: F.col("doc_id") for name in names})
+    rows = line_chunks.cut_repeated_chunks(more).collect()
+    assert len(rows) >= 9 and all(r[name] == r.doc_id for r in rows for name in names)
+
+
 def test_repeated_short_lines(spark):
     """Passages of 3 to 8 short lines between others, and exact copies that mix short and long lines."""
     texts, own = [], []
@@ -125,6 +140,15 @@ def test_quality_finds_outliers(spark):
     assert {r.doc_id for r in judged if not r.kept} == set(range(0, 300, 10))
 
 
+def test_small_sources_are_judged_by_their_language(spark):
+    """Three made-up texts full of symbols, alone in a source, among plain ones from another."""
+    odd = [(300 + i, prose(300 + i).replace("w", "# $"), "en", "rare", 0) for i in range(3)]
+    plain = [(i, prose(i), "en", "s" if i < 297 else "few", 0) for i in range(300)]
+    few = [(400, prose(400), "xx", None, 0), (401, prose(401).replace("w", "# $"), "xx", None, 0)]
+    judged = quality.judge_quality(spark.createDataFrame(plain + odd + few, KINDS)).collect()
+    assert {r.doc_id for r in judged if not r.kept} == {300, 301, 302, 401}
+
+
 def test_each_statistic_finds_outliers(spark):
     """One made-up text for each statistic, usual in all others, among plain ones."""
     phrase = prose(1001, 29)
@@ -172,6 +196,16 @@ def test_packing_keeps_every_token(docs, texts):
         assert at <= 2048
 
 
+def test_ids_of_special_texts():
+    """The name of the special token, and more white space than a stack holds."""
+    tokenizers = pytest.importorskip("tokenizers")
+    folder = os.environ["TOKENIZER_DIR"]
+    plain = tokenizers.Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    encode = packing.encoder(f"{folder}/byte_bpe_50k.tiktoken")()
+    for text in ("a <|endoftext|> b", "x" + " " * 2_000_000 + "y", "x" + "\n" * 60_000, "a" * 60_000, " " * 49_999 + "b"):
+        assert encode(text) == plain.encode(text, add_special_tokens=False).ids
+
+
 def test_sequences_follow_the_mix(spark, tmp_path):
     """Documents that come later in the mixed table lie in later sequences."""
     n = 3 * packing.GROUP_DOCUMENTS
