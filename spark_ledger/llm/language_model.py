@@ -1,10 +1,10 @@
 """Scores of texts under a word model learnt from the same corpus.
 
-The model is an automaton: each word is a state, each word pair seen in training is an arc with
-its smoothed probability, and a failure arc leads to the root state, which has an arc for each
-single word. No machine holds all of it. Documents are scored in blocks, and for each block the
-corpus-wide counts of the words and pairs that occur there are gathered: the part of the automaton
-that its texts can reach.
+The model is an automaton whose states are the last two words, the last one, or none. A state has an arc
+for each word that followed in training, with its smoothed probability, and a failure arc to the state
+with one word less. The state without words spells new words letter by letter. No machine holds all of
+the model. Documents are scored in blocks, and for each block the corpus-wide counts of the words, pairs
+and triples that occur there are gathered: the part of the automaton that its texts can reach.
 """
 
 from __future__ import annotations
@@ -30,7 +30,14 @@ BLOCK_TOKENS = 1 << 20
 END = xxhash.xxh3_64_intdigest(b" ")
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_BLOCK = "block long, doc_ids binary, no_id binary, held_out binary, lengths binary, tokens binary, words binary"
+#: Hashes of pairs and triples keep 48 bits, which two of a billion share once in 300,000.
+_SHORT = np.uint64((1 << 64) - (1 << 16))
+_BLOCK = (
+    "block long, doc_ids binary, no_id binary, held_out binary, lengths binary, tokens binary, words binary, "
+    "spellings binary, letters array<long>"
+)
+#: Counts of how often training words have each byte, and at the end of how often a word ends.
+LETTERS = 257
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -43,40 +50,58 @@ def _unpacked(data: bytes, kind: type) -> np.ndarray:
     return np.ascontiguousarray(planes[::-1].T).view(kind).ravel()
 
 
+def held_out(doc_id: int | None) -> bool:
+    return zlib.crc32(str("" if doc_id is None else doc_id).encode()) % FOLDS == HELD_OUT
+
+
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Blocks of documents as numbers of words in the block's own sorted list of word hashes."""
     part, n_blocks = TaskContext.get().partitionId(), 0
 
-    def block(docs: list[tuple]) -> pa.RecordBatch:
+    def block(docs: list[tuple], spelled: dict[int, bytes], letters: np.ndarray) -> pa.RecordBatch:
         ids, texts = zip(*docs)
         words, tokens = np.unique(np.concatenate(texts), return_inverse=True)
-        held_out = [zlib.crc32(str("" if i is None else i).encode()) % FOLDS == HELD_OUT for i in ids]
         columns = [
             np.array([i or 0 for i in ids], np.int64),
             np.array([i is None for i in ids]),
-            np.array(held_out),
+            np.array([held_out(i) for i in ids]),
             np.array([len(t) for t in texts], np.int64),
             tokens.astype(np.uint32),
             np.diff(words, prepend=np.uint64(0)),
         ]
         columns = [pa.array([(part << 32) + n_blocks]), *(pa.array([_packed(c)]) for c in columns)]
+        columns += [pa.array([b" ".join(spelled[word] for word in words.tolist())]), pa.array([letters])]
         return pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in _BLOCK.split(", ")])
 
-    docs, size = [], 0
+    docs, size, spelled, letters = [], 0, {END: b""}, np.zeros(LETTERS, np.int64)
     for batch in batches:
         for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
             found = (text.as_py() or "").encode().lower().split()
-            docs.append((doc_id, np.fromiter((*map(xxhash.xxh3_64_intdigest, found), END), np.uint64)))
-            size += len(found) + 1
+            hashes = [*map(xxhash.xxh3_64_intdigest, found), END]
+            docs.append((doc_id, np.array(hashes, np.uint64)))
+            spelled.update(zip(hashes, found))
+            if not held_out(doc_id):
+                letters[:-1] += np.bincount(np.frombuffer(b"".join(found), np.uint8), minlength=LETTERS - 1)
+                letters[-1] += len(hashes)
+            size += len(hashes)
             if size >= BLOCK_TOKENS:
-                yield block(docs)
-                docs, size, n_blocks = [], 0, n_blocks + 1
+                yield block(docs, spelled, letters)
+                docs, size, n_blocks, spelled, letters = [], 0, n_blocks + 1, {END: b""}, np.zeros(LETTERS, np.int64)
     if docs:
-        yield block(docs)
+        yield block(docs, spelled, letters)
+
+
+def _mixed(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """Hashes of sequences from those of all but the last word and of that word."""
+    mixed = ((before ^ (before >> np.uint64(29))) * _MIX + word) * _MIX
+    return (mixed ^ (mixed >> np.uint64(32))) & _SHORT
 
 
 class Block:
-    """A block's documents: their tokens, and the pairs that each token makes with the one before."""
+    """A block's documents: their tokens, and the pairs and triples that each makes with those before.
+
+    The first token of a text follows on an end, and is in no triple; ``later`` has the places of all others.
+    """
 
     def __init__(self, row: dict):
         read = lambda name, kind: _unpacked(row[name], kind)
@@ -84,9 +109,11 @@ class Block:
         self.doc_ids, self.no_id, self.held_out = read("doc_ids", np.int64), read("no_id", bool), read("held_out", bool)
         self.words = np.cumsum(self.words, dtype=np.uint64)
         self.before = np.r_[np.searchsorted(self.words, np.uint64(END)), self.tokens[:-1]]
-        first = self.words[self.before]
-        pairs = ((first ^ (first >> np.uint64(29))) * _MIX + self.words[self.tokens]) * _MIX
-        self.pairs, self.pair_of = np.unique(pairs ^ (pairs >> np.uint64(32)), return_inverse=True)
+        self.pairs, self.pair_of = np.unique(_mixed(self.words[self.before], self.words[self.tokens]), return_inverse=True)
+        self.starts = np.r_[0, np.cumsum(self.lengths)[:-1]]
+        self.later = np.delete(np.arange(len(self.tokens)), self.starts)
+        triples = _mixed(self.pairs[self.pair_of[self.later - 1]], self.words[self.tokens[self.later]])
+        self.triples, self.triple_of = np.unique(triples, return_inverse=True)
 
 
 def _ranges(keys: np.ndarray, n_ranges: int) -> np.ndarray:
@@ -95,7 +122,7 @@ def _ranges(keys: np.ndarray, n_ranges: int) -> np.ndarray:
 
 
 def _ask(n_ranges: int) -> Callable:
-    """Each block's words and pairs with their training counts there, in parts by range of hashes.
+    """Each block's words, pairs and triples with their training counts there, in parts by range of hashes.
 
     The sorted hashes travel as the gaps between them.
     """
@@ -105,19 +132,26 @@ def _ask(n_ranges: int) -> Callable:
             for row in batch.to_pylist():
                 block = Block(row)
                 training = np.repeat(~block.held_out, block.lengths)
-                for pair, keys, of in ((False, block.words, block.tokens), (True, block.pairs, block.pair_of)):
-                    counts = np.bincount(of[training], minlength=len(keys)).astype(np.uint32)
+                sequences = (
+                    (block.words, block.tokens[training]),
+                    (block.pairs, block.pair_of[training]),
+                    (block.triples, block.triple_of[training[block.later]]),
+                )
+                for order, (keys, uses) in enumerate(sequences, 1):
+                    counts = np.bincount(uses, minlength=len(keys)).astype(np.uint32)
                     cuts = _ranges(keys, n_ranges)
                     parts = [(r, low, high) for r, (low, high) in enumerate(zip(cuts, cuts[1:])) if low < high]
+                    if not parts:
+                        continue
                     yield pa.RecordBatch.from_arrays(
                         [
-                            pa.array([pair] * len(parts)),
+                            pa.array([order] * len(parts)),
                             pa.array([r for r, _, _ in parts]),
                             pa.array([row["block"]] * len(parts)),
                             pa.array([_packed(np.diff(keys[low:high], prepend=np.uint64(0))) for _, low, high in parts]),
                             pa.array([_packed(counts[low:high]) for _, low, high in parts]),
                         ],
-                        ["pair", "range", "block", "keys", "counts"],
+                        ["order", "range", "block", "keys", "counts"],
                     )
 
     return run
@@ -147,16 +181,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 pa.array([_packed(part) for part in np.split(totals[index], cuts)]),
                 pa.array([[float(x) for x in sums]] + [None] * (len(asked) - 1), pa.list_(pa.float64())),
             ],
-            ["pair", "range", "block", "totals", "sums"],
+            ["order", "range", "block", "totals", "sums"],
         )
 
     of, asked = None, []
     for batch in batches:
         for row in batch.to_pylist():
-            if (row["pair"], row["range"]) != of:
+            if (row["order"], row["range"]) != of:
                 if asked:
                     yield answers(of, asked)
-                of, asked = (row["pair"], row["range"]), []
+                of, asked = (row["order"], row["range"]), []
             asked.append(row)
     if asked:
         yield answers(of, asked)
@@ -175,60 +209,79 @@ def followers_power(n_pairs: float, keys: np.ndarray, uses: np.ndarray) -> float
     return high
 
 
+def spelling_chances(spellings: bytes, letters: np.ndarray) -> np.ndarray:
+    """The chance of each word, from how often training words have its letters; an end is an empty word.
+
+    Those of all words there can be add up to 1.
+    """
+    chance = letters + 1.0
+    chance[list(b" \t\n\x0b\x0c\r")] = 0
+    weights = np.log(np.maximum(chance, 1e-300) / chance.sum())
+    lengths = np.array([len(word) for word in spellings.split(b" ")])
+    so_far = np.r_[0, np.cumsum(weights[np.frombuffer(spellings.replace(b" ", b""), np.uint8)])]
+    ends = np.cumsum(lengths)
+    return np.exp(so_far[ends] - so_far[ends - lengths] + weights[-1])
+
+
 class BackoffAutomaton:
-    """The part of the model that a block reaches, with base-10 logarithms as weights.
+    """The part of the model that a block reaches.
 
-    At the root, unknown words share the chance that words seen once had in training. A word's state
-    has arcs for the pairs seen with it; their counts are smoothed by what the root says, weighted
-    with the number of different followers that a word of that count has (Witten and Bell).
+    ``counts`` has the training uses of the block's words, pairs and triples. An arc's count is smoothed
+    by the chance that the state with one word less gives, weighted with the number of different
+    followers that a state of that count has (Witten and Bell). Without a count, that leaves the
+    weight of the failure arc times the chance there. So the chances of all next words add up to 1.
     """
 
-    def __init__(self, words: np.ndarray, pairs: np.ndarray, pair_word: np.ndarray, pair_before: np.ndarray, n: float, once: float, power: float):
+    def __init__(self, block: Block, counts: list[np.ndarray], spelled: np.ndarray, n: float, once: float, powers: list[float]):
+        words, pairs, triples = counts
         unknown = (once + 1) / (n + 2)
-        root = np.where(words > 0, (1 - unknown) * words / max(n, 1), unknown)
-        followers = np.where(words > 0, np.maximum(words, 1.0) ** power, 1.0)
-        self.root = np.log10(root)
-        self.failure = np.log10(followers / (words + followers))
-        history = pair_before
-        self.seen = pairs > 0
-        smoothed = (pairs + followers[history] * root[pair_word]) / (words[history] + followers[history])
-        self.arc = np.log10(smoothed)
-
-    def traverse(self, tokens: np.ndarray, before: np.ndarray, pair_of: np.ndarray) -> np.ndarray:
-        """The weight of each step from left to right.
-
-        The state after a word is that word's, so all states are known beforehand, and the steps of
-        all texts are taken at once: by the arc where there is one, else by failure and root.
+        self.block, self.root = block, (1 - unknown) * words / max(n, 1) + unknown * spelled
+        self.root /= 1 if n else unknown
+        word, before = (np.empty(len(pairs), np.int64) for _ in range(2))
+        word[block.pair_of], before[block.pair_of] = block.tokens, block.before
+        self.after_one = self._arcs(pairs, words[before], self.root[word], powers[0])
+        pair, before = (np.empty(len(triples), np.int64) for _ in range(2))
+        pair[block.triple_of], before[block.triple_of] = block.pair_of[block.later], block.pair_of[block.later - 1]
+        self.after_two = self._arcs(triples, pairs[before], self.after_one[pair], powers[1])
+
+    @staticmethod
+    def _arcs(uses: np.ndarray, state: np.ndarray, lower: np.ndarray, power: float) -> np.ndarray:
+        followers = np.maximum(state, 1.0) ** power
+        return (uses + followers * lower) / (state + followers)
+
+    def traverse(self) -> np.ndarray:
+        """The base-10 logarithm of each step's chance, from left to right.
+
+        The state before a token is the words before it, so the steps of all texts are taken at once.
         """
-        return np.where(self.seen[pair_of], self.arc[pair_of], self.failure[before] + self.root[tokens])
+        steps = self.after_one[self.block.pair_of]
+        steps[self.block.later] = self.after_two[self.block.triple_of]
+        return np.log10(steps)
 
 
-def _score(words: list[float], pairs: list[float]) -> Callable:
-    distinct, once, n = words[:3]
-    power = followers_power(pairs[0], np.array(words[3:67]), np.array(words[67:]))
+def _score(sums: list[list[float]], letters: np.ndarray) -> Callable:
+    distinct, once, n = sums[0][:3]
+    powers = [followers_power(more[0], np.array(own[3:67]), np.array(own[67:])) for own, more in zip(sums, sums[1:])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
                 block = Block(row)
-                answers = sorted(row["answers"], key=lambda x: (x["pair"], x["range"]))
-                totals = [np.concatenate([_unpacked(x["totals"], np.int64) for x in answers if x["pair"] == p]) for p in (False, True)]
-                tokens, before, pair_of = block.tokens, block.before, block.pair_of
-                pair_word, pair_before = (np.empty(len(block.pairs), np.int64) for _ in range(2))
-                pair_word[pair_of], pair_before[pair_of] = tokens, before
-                automaton = BackoffAutomaton(*totals, pair_word, pair_before, n, once, power)
-                count = totals[0][tokens]
-                starts = np.r_[0, np.cumsum(block.lengths)[:-1]]
+                answers = sorted(row["answers"], key=lambda x: (x["order"], x["range"]))
+                parts = [[_unpacked(x["totals"], np.int64) for x in answers if x["order"] == order] for order in (1, 2, 3)]
+                counts = [np.concatenate([np.empty(0, np.int64), *part]) for part in parts]
+                automaton = BackoffAutomaton(block, counts, spelling_chances(row["spellings"], letters), n, once, powers)
+                count = counts[0][block.tokens]
                 base = np.log10((count + 0.5) / (n + 0.5 * (distinct + 1)))
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(block.doc_ids, mask=block.no_id),
                         pa.array(block.held_out),
                         pa.array(block.lengths),
-                        pa.array(np.add.reduceat((count > 0).astype(np.int64), starts)),
-                        pa.array(np.full(len(starts), int(n))),
-                        pa.array(np.add.reduceat(base, starts)),
-                        pa.array(np.add.reduceat(automaton.traverse(tokens, before, pair_of), starts)),
+                        pa.array(np.add.reduceat((count > 0).astype(np.int64), block.starts)),
+                        pa.array(np.full(len(block.starts), int(n))),
+                        pa.array(np.add.reduceat(base, block.starts)),
+                        pa.array(np.add.reduceat(automaton.traverse(), block.starts)),
                     ],
                     ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
                 )
@@ -242,20 +295,24 @@ def score_documents(docs: DataFrame) -> DataFrame:
     Tokens are the words, A-Z in lower case, and one end per text. ``base_score`` takes each token by
     itself with half a count added; ``score`` is that of the word model. A null or empty text is an
     end alone. A null id counts as an empty one when texts are held out. Repeated rows count each.
+
+    Blocks send their counts to ranges of hashes. There are fewer ranges than blocks, so that messages
+    grow less than with the square of the corpus.
     """
     blocks = stored(docs.select("doc_id", "text").mapInArrow(_encode, _BLOCK), "text-blocks")
-    n_ranges = max(1, blocks.count())
-    asked = blocks.mapInArrow(_ask(n_ranges), "pair boolean, range long, block long, keys binary, counts binary")
-    asked = asked.repartition("pair", "range").sortWithinPartitions("pair", "range")
+    n_ranges = max(1, round(blocks.count() ** 0.75))
+    asked = blocks.drop("spellings", "letters").mapInArrow(_ask(n_ranges), "order long, range long, block long, keys binary, counts binary")
+    asked = asked.repartition("order", "range").sortWithinPartitions("order", "range")
     answers = stored(
-        asked.mapInArrow(_count, "pair boolean, range long, block long, totals binary, sums array<double>"), "model-counts"
+        asked.mapInArrow(_count, "order long, range long, block long, totals binary, sums array<double>"), "model-counts"
     )
-    sums = answers.filter("sums is not null").groupBy("pair").agg(*(F.sum(F.get("sums", F.lit(i))) for i in range(131)))
-    sums = {row[0]: list(row[1:]) for row in sums.collect()}
-    gathered = answers.groupBy("block").agg(F.collect_list(F.struct("pair", "range", "totals")).alias("answers"))
+    added = lambda column, n: [F.coalesce(F.sum(F.get(column, F.lit(i))), F.lit(0)) for i in range(n)]
+    sums = {row[0]: list(row[1:]) for row in answers.filter("sums is not null").groupBy("order").agg(*added("sums", 131)).collect()}
+    letters = np.array(blocks.agg(*added("letters", LETTERS)).first(), float)
+    gathered = answers.groupBy("block").agg(F.collect_list(F.struct("order", "range", "totals")).alias("answers"))
     kinds = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
-    none = [0.0] * 131
-    return blocks.join(gathered, "block").mapInArrow(_score(sums.get(False, none), sums.get(True, none)), kinds)
+    score = _score([sums.get(order, [0.0] * 131) for order in (1, 2, 3)], letters)
+    return blocks.drop("letters").join(gathered, "block").mapInArrow(score, kinds)
 
 
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -226,6 +226,67 @@ def test_scores_of_single_tokens(docs, texts):
         assert rows[i].score <= 0 and rows[i].n_known == sum(count[w] > 0 for w in ws)
 
 
+def word_model(texts):
+    """The chance of a word after others, by plain dictionaries; and the chance left for all unknown words."""
+    tokens = [[*(t or "").lower().split(), ""] for t in texts]
+    words = Counter(w for ws in tokens for w in ws)
+    pairs = Counter(p for ws in tokens for p in zip(["", *ws], ws))
+    triples = Counter(p for ws in tokens for p in zip(["", *ws], ws, ws[1:]))
+    letters = Counter(b for ws in tokens for w in ws for b in w.encode())
+    n, ends = sum(words.values()), sum(words.values())
+    total = sum(letters.values()) + ends + 257 - 6
+    unknown = (sum(c == 1 for c in words.values()) + 1) / (n + 2)
+    power = []
+    for own, more in ((words, pairs), (pairs, triples)):
+        binned = Counter(), Counter()
+        for c in own.values():
+            binned[0][c.bit_length()] += 1
+            binned[1][c.bit_length()] += c
+        power.append(language_model.followers_power(len(more), *(np.array([b[i] for i in range(64)]) for b in binned)))
+
+    def spelled(word):
+        return np.prod([(letters[b] + 1) / total for b in word.encode()]) * (ends + 1) / total
+
+    def chance(word, before, root=None):
+        p = (1 - unknown) * words[word] / n + unknown * (spelled(word) if root is None else root)
+        states = [(words[before[-1]], pairs[before[-1], word])]
+        if len(before) > 1:
+            states.append((pairs[before], triples[(*before, word)]))
+        for (state, uses), own in zip(states, power):
+            followers = max(state, 1) ** own
+            p = (uses + followers * p) / (state + followers)
+        return p
+
+    return chance, words, 1 - sum(map(spelled, words))
+
+
+def test_word_model(spark):
+    """Scores equal those of the plain version, whose chances add up to 1 after any words."""
+    rng = np.random.default_rng(8)
+    vocabulary = ["a", "b", "ab", "the", "é", "new"]
+    texts = [" ".join(rng.choice(vocabulary, rng.integers(0, 9))) for _ in range(60)] + ["zzz the xq", "The the THE"]
+    training = [t for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 5 != 1]
+    chance, words, others = word_model(training)
+    for before in (("",), ("", "the"), ("a", "b"), ("the", "the"), ("x", "y"), ("b", "x")):
+        assert sum(chance(w, before) for w in words) + chance(None, before, others) == pytest.approx(1)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    for r in language_model.score_documents(docs).collect():
+        ws = ["", *texts[r.doc_id].lower().split(), ""]
+        steps = [chance(w, tuple(ws[max(0, i - 2) : i])) for i, w in enumerate(ws) if i]
+        assert r.score == pytest.approx(sum(np.log10(steps)))
+
+
+def test_nonsense_scores_below_prose(spark):
+    """Held-out texts of unknown words are less likely, word for word, than those of known ones."""
+    held = [i for i in range(400) if zlib.crc32(str(i).encode()) % 5 == 1]
+    rng = np.random.default_rng(9)
+    texts = [" ".join(f"w{x}" for x in rng.integers(0, 200, 50)) for _ in range(400)]
+    for i in held[::2]:
+        texts[i] = " ".join("".join(rng.choice(list("qxzjkv"), 5)) for _ in range(50))
+    rows = {r.doc_id: r.score for r in language_model.score_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert max(rows[i] for i in held[::2]) < min(rows[i] for i in held[1::2])
+
+
 def test_secrets():
     """All credentials here are made up for the test."""
     body = "a1B2c3D4e5" * 3
