@@ -15,6 +15,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,7 @@ from spark_ledger.llm.common import read_table, stored
 FOLDS, HELD_OUT = 5, 1
 #: Tokens from which a block is full. The blocks' messages to each other grow with the square of
 #: their number, so a corpus of many thousand blocks wants larger ones.
-BLOCK_TOKENS = 1 << 20
+BLOCK_TOKENS = 1 << 19
 #: A word has no space, so this stands for the end of a text; it is also the state before its start.
 END = xxhash.xxh3_64_intdigest(b" ")
 
@@ -41,12 +42,12 @@ LETTERS = 257
 
 
 def _packed(values: np.ndarray) -> bytes:
-    """Numbers with their highest bytes first and together, where small ones leave long runs of zeros."""
-    return values.view(np.uint8).reshape(len(values), -1).T[::-1].tobytes()
+    """Numbers, compressed, with their highest bytes together, where small ones leave long runs of zeros."""
+    return zstandard.compress(values.view(np.uint8).reshape(len(values), -1).T[::-1].tobytes(), 1)
 
 
 def _unpacked(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(data, np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8).reshape(np.dtype(kind).itemsize, -1)
     return np.ascontiguousarray(planes[::-1].T).view(kind).ravel()
 
 
@@ -97,6 +98,13 @@ def _mixed(before: np.ndarray, word: np.ndarray) -> np.ndarray:
     return (mixed ^ (mixed >> np.uint64(32))) & _SHORT
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """One row after another, as each is large."""
+    for batch in batches:
+        for i in range(len(batch)):
+            yield batch.slice(i, 1).to_pylist()[0]
+
+
 class Block:
     """A block's documents: their tokens, and the pairs and triples that each makes with those before.
 
@@ -128,31 +136,30 @@ def _ask(n_ranges: int) -> Callable:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = Block(row)
-                training = np.repeat(~block.held_out, block.lengths)
-                sequences = (
-                    (block.words, block.tokens[training]),
-                    (block.pairs, block.pair_of[training]),
-                    (block.triples, block.triple_of[training[block.later]]),
+        for row in _rows(batches):
+            block = Block(row)
+            training = np.repeat(~block.held_out, block.lengths)
+            sequences = (
+                (block.words, block.tokens[training]),
+                (block.pairs, block.pair_of[training]),
+                (block.triples, block.triple_of[training[block.later]]),
+            )
+            for order, (keys, uses) in enumerate(sequences, 1):
+                counts = np.bincount(uses, minlength=len(keys)).astype(np.uint32)
+                cuts = _ranges(keys, n_ranges)
+                parts = [(r, low, high) for r, (low, high) in enumerate(zip(cuts, cuts[1:])) if low < high]
+                if not parts:
+                    continue
+                yield pa.RecordBatch.from_arrays(
+                    [
+                        pa.array([order] * len(parts)),
+                        pa.array([r for r, _, _ in parts]),
+                        pa.array([row["block"]] * len(parts)),
+                        pa.array([_packed(np.diff(keys[low:high], prepend=np.uint64(0))) for _, low, high in parts]),
+                        pa.array([_packed(counts[low:high]) for _, low, high in parts]),
+                    ],
+                    ["order", "range", "block", "keys", "counts"],
                 )
-                for order, (keys, uses) in enumerate(sequences, 1):
-                    counts = np.bincount(uses, minlength=len(keys)).astype(np.uint32)
-                    cuts = _ranges(keys, n_ranges)
-                    parts = [(r, low, high) for r, (low, high) in enumerate(zip(cuts, cuts[1:])) if low < high]
-                    if not parts:
-                        continue
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            pa.array([order] * len(parts)),
-                            pa.array([r for r, _, _ in parts]),
-                            pa.array([row["block"]] * len(parts)),
-                            pa.array([_packed(np.diff(keys[low:high], prepend=np.uint64(0))) for _, low, high in parts]),
-                            pa.array([_packed(counts[low:high]) for _, low, high in parts]),
-                        ],
-                        ["order", "range", "block", "keys", "counts"],
-                    )
 
     return run
 
@@ -264,27 +271,26 @@ def _score(sums: list[list[float]], letters: np.ndarray) -> Callable:
     powers = [followers_power(more[0], np.array(own[3:67]), np.array(own[67:])) for own, more in zip(sums, sums[1:])]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                block = Block(row)
-                answers = sorted(row["answers"], key=lambda x: (x["order"], x["range"]))
-                parts = [[_unpacked(x["totals"], np.int64) for x in answers if x["order"] == order] for order in (1, 2, 3)]
-                counts = [np.concatenate([np.empty(0, np.int64), *part]) for part in parts]
-                automaton = BackoffAutomaton(block, counts, spelling_chances(row["spellings"], letters), n, once, powers)
-                count = counts[0][block.tokens]
-                base = np.log10((count + 0.5) / (n + 0.5 * (distinct + 1)))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(block.doc_ids, mask=block.no_id),
-                        pa.array(block.held_out),
-                        pa.array(block.lengths),
-                        pa.array(np.add.reduceat((count > 0).astype(np.int64), block.starts)),
-                        pa.array(np.full(len(block.starts), int(n))),
-                        pa.array(np.add.reduceat(base, block.starts)),
-                        pa.array(np.add.reduceat(automaton.traverse(), block.starts)),
-                    ],
-                    ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
-                )
+        for row in _rows(batches):
+            block = Block(row)
+            answers = sorted(row["answers"], key=lambda x: (x["order"], x["range"]))
+            parts = [[_unpacked(x["totals"], np.int64) for x in answers if x["order"] == order] for order in (1, 2, 3)]
+            counts = [np.concatenate([np.empty(0, np.int64), *part]) for part in parts]
+            automaton = BackoffAutomaton(block, counts, spelling_chances(row["spellings"], letters), n, once, powers)
+            count = counts[0][block.tokens]
+            base = np.log10((count + 0.5) / (n + 0.5 * (distinct + 1)))
+            yield pa.RecordBatch.from_arrays(
+                [
+                    pa.array(block.doc_ids, mask=block.no_id),
+                    pa.array(block.held_out),
+                    pa.array(block.lengths),
+                    pa.array(np.add.reduceat((count > 0).astype(np.int64), block.starts)),
+                    pa.array(np.full(len(block.starts), int(n))),
+                    pa.array(np.add.reduceat(base, block.starts)),
+                    pa.array(np.add.reduceat(automaton.traverse(), block.starts)),
+                ],
+                ["doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score"],
+            )
 
     return run
 
