@@ -31,8 +31,8 @@ BLOCK_TOKENS = 1 << 19
 END = xxhash.xxh3_64_intdigest(b" ")
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-#: Hashes of pairs and triples keep 48 bits, which two of a billion share once in 300,000.
-_SHORT = np.uint64((1 << 64) - (1 << 16))
+#: Hashes of pairs and triples keep 44 bits. Of a billion, one in 17,000 shares its hash with another.
+_SHORT = np.uint64((1 << 64) - (1 << 20))
 _BLOCK = (
     "block long, doc_ids binary, no_id binary, held_out binary, lengths binary, tokens binary, words binary, "
     "spellings binary, letters array<long>"
