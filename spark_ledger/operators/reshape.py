@@ -15,14 +15,25 @@ from spark_ledger.operators.schema import measure_columns
 from spark_ledger.spec import LONG_MEASURE_NAMES, LedgerSpec
 
 
-def unpivot_by_year(df: DataFrame, spec: LedgerSpec, keep) -> DataFrame:
-    """One row per year with ``anio`` and the seven measures (homogenized, lower-case input)."""
+def unpivot_by_year(df: DataFrame, spec: LedgerSpec, keep, row: Column | None = None, aside: Column | None = None) -> DataFrame:
+    """One row per year with ``anio`` and the seven measures (homogenized, lower-case input).
+
+    Rows that fail the condition ``row`` give none. It belongs here if it reads the amounts: a filter
+    below the generator would be moved below their casts and parse them a second time. Rows that meet
+    the condition ``aside`` give a single one, whose year and measures are NULL.
+    """
     rows = []
     for y in spec.years:
         fields = [F.lit(y).cast("int").alias("anio")]
         fields += [F.col(spec.amount(m, y).lower()).alias(LONG_MEASURE_NAMES[m]) for m in spec.metrics]
         rows.append(F.struct(*fields))
-    return df.select(*[F.col(k) for k in keep], F.inline(F.array(*rows)))
+    years = F.array(*rows)
+    if row is not None:
+        years = F.when(row, years)
+    if aside is not None:
+        none = F.struct(*[F.when(F.lit(False), rows[0][name]).alias(name) for name in ("anio", *map(LONG_MEASURE_NAMES.get, spec.metrics))])
+        years = F.when(aside, F.array(none)).otherwise(years)
+    return df.select(*[F.col(k) for k in keep], F.inline(years))
 
 
 def melt_metric_year(df: DataFrame, amount_cols, keep, value=A.lenient_value) -> DataFrame:

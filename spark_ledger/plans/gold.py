@@ -25,7 +25,7 @@ from spark_ledger.operators.clean import (
     filter_active_periods,
     homogenize,
     homogenize_columns,
-    set_junk_aside,
+    period_total,
 )
 from spark_ledger.operators.reshape import unpivot_by_year
 from spark_ledger.session import fresh_path
@@ -50,10 +50,12 @@ def label_array(spec: LedgerSpec) -> Column:
     return F.array(*[F.col(c.lower()) for c in spec.labels]).alias("labels")
 
 
-def to_gold(homogenized_rows: DataFrame, spec: LedgerSpec, year_metrics=ACTIVE_YEAR_METRICS_FOUR) -> DataFrame:
-    """Unpivot homogenized rows to active row-years with the super key (named columns)."""
+def to_gold(
+    homogenized_rows: DataFrame, spec: LedgerSpec, year_metrics=ACTIVE_YEAR_METRICS_FOUR, row: Column | None = None
+) -> DataFrame:
+    """Unpivot homogenized rows, or those that meet ``row``, to active row-years with the super key."""
     keep = [c.lower() for c in spec.descriptors]
-    long_rows = unpivot_by_year(homogenized_rows, spec, keep)
+    long_rows = unpivot_by_year(homogenized_rows, spec, keep, row)
     active = filter_active_periods(long_rows, year_metrics)
     return active.withColumn("super_id", super_key([*SUPER_KEY_PARTS, "anio"]))
 
@@ -67,8 +69,7 @@ def gold_output(gold: DataFrame, spec: LedgerSpec) -> DataFrame:
 
 def staged_gold(raw: DataFrame, spec: LedgerSpec) -> DataFrame:
     """Lazy staged gold with named descriptor columns."""
-    filtered = homogenize(raw, spec).where(active_row_flag(spec))
-    return to_gold(filtered, spec)
+    return to_gold(homogenize(raw, spec), spec, row=active_row_flag(spec))
 
 
 def one_pass_gold(raw: DataFrame, spec: LedgerSpec) -> DataFrame:
@@ -76,6 +77,26 @@ def one_pass_gold(raw: DataFrame, spec: LedgerSpec) -> DataFrame:
     return to_gold(homogenize(raw, spec, clean_codes=False), spec, DEFAULT_METRICS)
 
 
+def write_one_pass(spark: SparkSession, raw: DataFrame, spec: LedgerSpec) -> tuple[DataFrame, DataFrame]:
+    """One-pass gold and the rows it leaves out for junk, both from one scan and one write.
+
+    A junk row is carried through as a year of its own, NULL, with its raw amounts in
+    ``junk_values``; the table's partitions tell the two apart.
+    """
+    junk = F.col("_junk")
+    texts = [F.struct(F.lit(c.lower()).alias("column"), F.col(c).alias("text")) for c in spec.amounts]
+    found = F.array_compact(F.array(*[F.when(A.is_junk(F.col(c)), text) for c, text in zip(spec.amounts, texts)]))
+    flagged = raw.withColumn("_junk", A.any_junk(spec.amounts))
+    columns = homogenize_columns(spec, clean_codes=False)
+    rows = flagged.select(*columns, F.when(junk, F.map_from_entries(found)).alias("junk_values"))
+    keep = [c.lower() for c in spec.descriptors] + ["junk_values"]
+    long_rows = unpivot_by_year(rows, spec, keep, aside=F.col("junk_values").isNotNull())
+    taken = long_rows.where(F.col("anio").isNull() | (period_total(DEFAULT_METRICS) > 0))
+    gold = taken.withColumn("super_id", super_key([*SUPER_KEY_PARTS, "anio"]))
+    table = write_gold(spark, gold, name="gold_one_pass")
+    return table.where(F.col("anio").isNotNull()).drop("junk_values"), table.where(F.col("anio").isNull())
+
+
 @dataclass
 class Stages:
     """The persisted homogenized table and the frames read from it."""
@@ -157,10 +178,9 @@ def gold_staged_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_one_pass_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build and persist one-pass gold in a single lazy plan; junk amounts are quarantined."""
+    """Build and persist one-pass gold in a single scan; rows with junk amounts are quarantined whole."""
     raw, spec = load_ledger(spark, data_dir)
-    set_junk_aside(raw, spec, "gold-one-pass")
-    return gold_output(write_gold(spark, one_pass_gold(raw, spec), name="gold_one_pass"), spec)
+    return gold_output(write_one_pass(spark, raw, spec)[0], spec)
 
 
 def yearly_budget_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from spark_ledger.operators import dictionary as D
 from spark_ledger.plans import audits, extracts, gold, star
 from spark_ledger.plans.bronze import to_bronze
 from spark_ledger.sources.csv import csv_sink
+from spark_ledger.spec import LedgerSpec
 
 
 def test_audit_sees_a_row_lost_from_stored_gold(spark):
@@ -121,3 +122,23 @@ def test_dictionary_lines_of_any_width(spark):
     lines = [",".join(f"C{i}" for i in range(12)), ",".join(str(i) for i in range(12))]
     frame = spark.createDataFrame([("f", i + 1, line) for i, line in enumerate(lines)], "file_name string, line_no int, line string")
     assert D.named_columns(frame, ["C0", "C11", "absent"]).first()[2:] == ("0", "11", None)
+
+
+def test_one_scan_writes_gold_and_quarantine(spark):
+    """Rows with junk come out whole, with their text, beside the gold of all others."""
+    raw = ledger_frame(spark, [row(KEY_VALUE="K1", PIA_2024="10", PIM_2025="5"), row(KEY_VALUE="K2", PIA_2024="abc", PIM_2025="7")])
+    spec = LedgerSpec.from_columns(raw.columns)
+    table, aside = gold.write_one_pass(spark, raw, spec)
+    columns = table.columns
+    assert sorted(map(tuple, table.collect())) == sorted(map(tuple, gold.one_pass_gold(raw, spec).select(columns).collect()))
+    assert {r.key_value for r in table.collect()} == {"K1"}
+    assert [(r.key_value, r.junk_values) for r in aside.collect()] == [("K2", {"pia_2024": "abc"})]
+
+
+def test_amounts_are_parsed_once(spark):
+    """The condition on whole rows does not move below the casts."""
+    raw = ledger_frame(spark, [row()])
+    plan = gold.staged_gold(raw, LedgerSpec.from_columns(raw.columns))._jdf.queryExecution().optimizedPlan().toString()
+    below = plan[plan.index("Generate") :].split("\n")[1:]
+    assert sum(line.count("AS devengado_2023") for line in below) == 1
+    assert not any("Filter" in line and "devengado_2023" in line for line in below)
