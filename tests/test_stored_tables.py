@@ -138,7 +138,11 @@ def test_one_scan_writes_gold_and_quarantine(spark):
 def test_amounts_are_parsed_once(spark):
     """The condition on whole rows does not move below the casts."""
     raw = ledger_frame(spark, [row()])
-    plan = gold.staged_gold(raw, LedgerSpec.from_columns(raw.columns))._jdf.queryExecution().optimizedPlan().toString()
-    below = plan[plan.index("Generate") :].split("\n")[1:]
-    assert sum(line.count("AS devengado_2023") for line in below) == 1
-    assert not any("Filter" in line and "devengado_2023" in line for line in below)
+    spark.conf.set("spark.sql.debug.maxToStringFields", "10000")
+    try:
+        plan = gold.staged_gold(raw, LedgerSpec.from_columns(raw.columns))._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert plan.count(" AS devengado_2023#") == 1
+    filters = [line for line in plan[plan.index("Generate") :].split("\n") if "Filter" in line]
+    assert not any("+ cast(" in line or "+ coalesce(" in line for line in filters)
