@@ -27,8 +27,8 @@ NEIGHBOURS = 4
 #: Estimated similarity from which two documents belong to a family: four standard errors below
 #: the threshold.
 FAMILY_SIMILARITY = 0.57
-#: Shingles of a family that one task confirms at a time.
-BLOCK_SHINGLES = 1_500_000
+#: Shingles of a family that one task confirms at a time, on average.
+BLOCK_SHINGLES = 100_000
 
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _FACTORS = np.random.default_rng(5).integers(1 << 62, 1 << 63, TREES * DEPTH, dtype=np.uint64) | np.uint64(1)
@@ -206,14 +206,53 @@ def confirmed_links(docs: DataFrame, nodes: DataFrame) -> DataFrame:
 
     families = connected_components(alike).withColumnRenamed("root", "family")
     members = families.join(nodes.drop("signature"), "node")
-    blocks = members.groupBy("family").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).alias("parts"))
-    own = F.pmod(F.xxhash64("node"), F.col("parts"))
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("other")
-    placed = members.join(blocks, "family").select("family", "node", "text_id", own.alias("own"), other)
-    block = F.struct("family", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    sizes = members.groupBy("family").agg(_blocks_for("n_shingles").alias("parts"))
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).alias("part")
+    placed = members.join(sizes, "family").select("family", "node", "n_shingles", "text_id", "parts", part)
     texts = docs.select(_text_id().alias("text_id"), "text")
-    rows = placed.select(block.alias("block"), "node", "text_id").join(texts, "text_id").select("block", "node", "text")
-    return rows.repartition("block").sortWithinPartitions("block", "node").mapInArrow(_confirm, "a long, b long")
+    return family_links(stored(placed.join(texts, "text_id").drop("text_id"), "family-texts"))
+
+
+def _blocks_for(size: str) -> Column:
+    return F.ceil(F.sum(size) / BLOCK_SHINGLES)
+
+
+def _every(n: str) -> Column:
+    return F.sequence(F.lit(0).cast("long"), F.col(n) - 1)
+
+
+def family_links(members: DataFrame) -> DataFrame:
+    """Links (a, b) that connect what similar texts of a family (family, node, n_shingles, parts, part, text) connect.
+
+    A large family lies in several parts. Its first node visits all of them, so most near copies are
+    connected to it within their own part, and need no comparison across parts. Only the others then
+    visit every part. The work thus grows with the family, not with its square, unless its texts are
+    alike but not linked.
+    """
+
+    def confirmed(rows: DataFrame, *block: str) -> DataFrame:
+        rows = rows.select(F.struct("family", *block).alias("block"), "node", "text")
+        return rows.repartition("block").sortWithinPartitions("block", "node").mapInArrow(_confirm, "a long, b long")
+
+    hub = F.col("node") == F.col("family")
+    everywhere = members.withColumn("part", F.explode(F.when(hub, _every("parts")).otherwise(F.array("part"))))
+    links = stored(confirmed(everywhere, "part"), "links-in-parts")
+
+    split = members.filter("parts > 1")
+    ids = split.select("family", "node", "n_shingles").distinct()
+    if ids.isEmpty():
+        return links
+    roots = connected_components(links.join(ids.select(F.col("node").alias("a")), "a", "left_semi"))
+    rooted = ids.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    hubs = rooted.filter(hub).select("family", F.col("root").alias("hub_root"))
+    loose = stored(rooted.join(hubs, "family").filter("root <> hub_root").drop("root", "hub_root"), "loose-members")
+    slices = loose.groupBy("family").agg(_blocks_for("n_shingles").alias("slices"))
+    own_slice = F.pmod(F.xxhash64("node", F.lit("slice")), F.col("slices"))
+    at_home = split.join(slices, "family").withColumn("slice", F.explode(_every("slices"))).drop("slices")
+    visitors = split.join(loose.select("node"), "node", "left_semi").join(slices, "family")
+    visitors = visitors.withColumn("slice", own_slice).withColumn("visited", F.explode(_every("parts")))
+    visitors = visitors.filter("visited <> part").withColumn("part", F.col("visited")).drop("visited", "slices")
+    return links.union(confirmed(at_home.unionByName(visitors), "part", "slice"))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from spark_ledger.llm import embeddings, language_model, line_chunks, mixing, near_duplicates, packing, quality
 from spark_ledger.llm import secret_scan, sharding, warc
+from spark_ledger.llm.components import connected_components
 
 KINDS = "doc_id long, text string, lang string, source string, n_chars long"
 
@@ -111,6 +112,80 @@ def test_repeated_short_lines(spark):
     assert [tuple(span) for span in rows[1].removed] == [(3, 3)]
 
 
+def passages_gone(texts):
+    """Lines that are not blank and stay, per text, by comparing every passage with all earlier ones."""
+    seen, left = set(), []
+    for text in texts:
+        lines, gone = text.split("\n"), set()
+        filled = [i for i, line in enumerate(lines) if line.split()]
+        long = {i for i in filled if len(lines[i].split()) >= line_chunks.PASSAGE_WORDS}
+        spans = [(i, i) for i in long] + [(i, j) for i, j in zip(filled, filled[1:]) if not {i, j} <= long]
+        for i, j in sorted(spans):
+            passage = "\n".join(lines[i : j + 1])
+            gone |= set(range(i, j + 1)) if passage in seen else set()
+            seen.add(passage)
+        left.append([lines[i] for i in filled if i not in gone])
+    return left
+
+
+def test_repeated_passages_by_brute_force(spark):
+    """Made-up texts that copy stretches of each other and of themselves, blank lines included."""
+    random = np.random.default_rng(3)
+    texts = []
+    for n in range(60):
+        lines = [prose(int(k), 30 if k % 5 == 0 else 4) if k % 7 else "" for k in random.integers(3000, 9000, 12)]
+        for _ in range(n and 2):
+            source = texts[random.integers(len(texts))].split("\n")
+            start = random.integers(len(source))
+            at = random.integers(len(lines))
+            lines[at:at] = source[start : start + random.integers(1, 40)]
+        texts.append("\n".join(lines))
+    rows = line_chunks.drop_repeated_chunks(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    left = {r.doc_id: [line for line in r.text.split("\n") if line.split()] for r in rows.collect()}
+    assert [left[i] for i in range(len(texts))] == passages_gone(texts)
+
+
+def test_chunks_do_not_shift(spark):
+    """Lines put before a text move none of its chunks but the first."""
+    lines = [prose(5000 + i, 6) for i in range(80)]
+    texts = ["\n".join(lines), "\n".join(["one", "two", "three", *lines])]
+    rows = line_chunks._with_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    chunks = [{(p.start - 3 * r.doc_id, p.n_lines) for p in r.passages if p.chunk == line_chunks.WHOLE} for r in rows]
+    assert len(chunks[0]) > 4 and len(chunks[0] - chunks[1]) <= 1
+
+
+def test_large_families_are_compared_in_parts(spark, monkeypatch):
+    """Links between parts of a family are found, those of texts far from its first node too."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 300)
+    random, texts = np.random.default_rng(4), []
+    for group in range(3):
+        words = prose(7000 + group, 100).split()
+        for _ in range(25):
+            # Each text changes one word of an earlier one, so that the last differ much from the first.
+            words = (texts[-random.integers(1, 4)] if len(texts) % 25 > 3 else " ".join(words)).split()
+            words[random.integers(len(words))] = f"new{len(texts)}"
+            texts.append(" ".join(words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    sets = [set(near_duplicates.shingles(t).tolist()) for t in texts]
+    label = list(range(len(texts)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            if 100 * len(one & sets[j]) >= 75 * len(one | sets[j]):
+                low, high = sorted((label[i], label[j]))
+                label = [low if x == high else x for x in label]
+    assert {r.doc_id: r.component_id for r in near_duplicates.near_duplicates(docs).collect()} == dict(enumerate(label))
+
+    # One family of all texts: those of other groups are never linked to its first node.
+    nodes = [near_duplicates.node_of(near_duplicates.shingles(t)) for t in texts]
+    rows = [(min(nodes), n, len(s), 5, i % 5, t) for i, (n, s, t) in enumerate(zip(nodes, sets, texts))]
+    family = spark.createDataFrame(rows, "family long, node long, n_shingles long, parts long, part long, text string")
+    roots = connected_components(near_duplicates.family_links(family)).collect()
+    found = {r.node: r.root for r in roots}
+    for i, j in zip(range(len(texts)), label):
+        assert found.get(nodes[i], nodes[i]) == found.get(nodes[j], nodes[j])
+    assert len({found.get(n, n) for n in nodes}) == len(set(label))
+
+
 def test_copies_without_an_id(spark):
     """Rows whose id is null, two of them equal, are compared like all others."""
     words = prose(30).split()
