@@ -2,8 +2,8 @@
 
 Dense ids are numbered without a global window (which would move the whole table into one
 task): the keys are range-partitioned and sorted, each partition counts its rows, and a row's id
-is its partition's offset plus its position inside the partition. Only one count per partition
-reaches the driver-side offsets, a bound set by the partition count.
+is its partition's offset plus its position inside the partition. The offsets are a small table with
+one row per partition.
 
 Dimension lookups are plain joins: Spark broadcasts a dimension only where its measured size is small.
 """
@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spark_ledger.operators.profile import distinct_on
@@ -93,8 +93,8 @@ def dense_ids(df: DataFrame, order_cols, id_name: str, partitions: int | None =
 
     With ``group``, numbering restarts at 1 for each value of that column. Returns the numbered
     frame (lineage cut by a reliable checkpoint, so every pass sees the same partitioning) and
-    the row count per group (key ``None`` without a group). Only one count per partition and
-    group reaches the driver.
+the row count per group (key ``None`` without a group). Offsets are a table with a row for each
+    partition and group, so the plan stays as short with many partitions as with few.
     """
     spark = df.sparkSession
     work_root(spark)
@@ -103,30 +103,18 @@ def dense_ids(df: DataFrame, order_cols, id_name: str, partitions: int | None =
     # Without a partition count, adaptive execution sizes the range exchange by data volume.
     ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
     ranged = ranged.sortWithinPartitions(*order)
-    tagged = ranged.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_pos"))
-    tagged = tagged.checkpoint(eager=True)
     g = F.col(group) if group else F.lit(None).cast("string")
-    stats = tagged.groupBy("_pid", g.alias("_g")).agg(F.count(F.lit(1)).alias("n"), F.min("_pos").alias("first")).collect()
-    per_pid: dict[int, tuple[int, int]] = {}
-    per_group: dict = {}
-    for r in stats:
-        n, first = per_pid.get(r["_pid"], (0, r["first"]))
-        per_pid[r["_pid"]] = (n + r["n"], min(first, r["first"]))
-        per_group[r["_g"]] = per_group.get(r["_g"], 0) + r["n"]
-    offsets, running = {}, 0
-    for pid in sorted(per_pid):
-        offsets[pid] = running - per_pid[pid][1]
-        running += per_pid[pid][0]
-    starts, running = {}, 0
-    for name in sorted(per_group, key=lambda v: (v is None, v)):
-        starts[name] = running
-        running += per_group[name]
-    offset = F.element_at(F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv]), F.col("_pid"))
-    position = offset + F.col("_pos") + 1
-    if group:
-        start = F.element_at(F.create_map(*[F.lit(x) for kv in starts.items() for x in kv]), F.col(group))
-        position = position - start
-    numbered = tagged.select(*df.columns, position.cast("int").alias(id_name))
+    tagged = ranged.select("*", F.spark_partition_id().alias("_pid"), F.monotonically_increasing_id().alias("_pos"), g.alias("_g"))
+    tagged = tagged.checkpoint(eager=True)
+    stretches = tagged.groupBy("_pid", "_g").agg(F.count("*").alias("n"), F.min("_pos").alias("first"))
+    earlier = Window.partitionBy("_g").orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    before = F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    offsets = stretches.select(F.col("_pid").alias("_p"), F.col("_g").alias("_h"), (before - F.col("first") + 1).alias("_offset"))
+    # Sorted rows give at most one stretch for each partition and one for each group.
+    same = (F.col("_pid") == F.col("_p")) & F.col("_g").eqNullSafe(F.col("_h"))
+    position = F.col("_offset") + F.col("_pos")
+    numbered = tagged.join(F.broadcast(offsets), same).select(*df.columns, position.cast("int").alias(id_name))
+    per_group = {r["_g"]: r["n"] for r in stretches.groupBy("_g").agg(F.sum("n").alias("n")).collect()}
     return numbered, per_group
 
 

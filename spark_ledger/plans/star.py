@@ -240,14 +240,18 @@ def star_schema_build(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_star(spark, load_bronze(spark, data_dir)).fact
 
 
-def fact_totals_by_metric_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fact rows and amount per metric and year."""
-    fact = build_star(spark, load_bronze(spark, data_dir)).fact
+def totals_by_metric_year(fact: DataFrame) -> DataFrame:
+    """Rows and amount of a built fact per metric and year."""
     return fact.groupBy("tipo_monto", "anio").agg(
         F.count(F.lit(1)).alias("n_rows"), F.sum("monto").cast(A.TOTAL_TYPE).alias("total")
     )
 
 
+def fact_totals_by_metric_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the star schema and total its fact per metric and year."""
+    return totals_by_metric_year(build_star(spark, load_bronze(spark, data_dir)).fact)
+
+
 def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact ids with no row in their dimension (empty for a consistent build)."""
     star = build_star(spark, load_bronze(spark, data_dir))
