@@ -72,20 +72,23 @@ def staged_layers(raw: DataFrame, spec: LedgerSpec) -> tuple[DataFrame, DataFram
     return layer_stats(raw, spec), gold_stats(to_gold(filtered, spec), spec)
 
 
-def audit_tables(raw: DataFrame, stages: Stages, gold: DataFrame, spec: LedgerSpec) -> DataFrame:
-    """The nine-row audit of tables as they are stored, so rows lost in a write show up."""
+def audit_tables(stages: Stages, gold: DataFrame, spec: LedgerSpec) -> DataFrame:
+    """The nine-row audit of tables as they are stored, so rows lost in a write show up.
+
+    The raw ledger is not read: its rows were counted as the first write took them in.
+    """
     cols = [F.col(spec.amount("PIA", y).lower()) for y in spec.years]
     active = F.col("stage") == "active"
     sums = [F.sum(F.when(active, c)).cast(A.TOTAL_TYPE).alias(f"filtered_{y}") for c, y in zip(cols, spec.years)]
     layers = stages.table.agg(
+        F.lit(stages.raw_rows).cast("long").alias("raw_rows"),
         F.count_if(F.col("stage") != "quarantined").alias("homogenized_rows"),
         F.count_if(active).alias("filtered_rows"),
         F.count_if(active & F.greatest(*[c.isNull() for c in cols])).alias("filtered_null_rows"),
         F.sum(F.when(active, sum(F.coalesce(c, F.lit(0)) for c in cols))).cast(A.TOTAL_TYPE).alias("filtered_total"),
         *sums,
     )
-    counted = raw.agg(F.count(F.lit(1)).alias("raw_rows"))
-    return with_status(audit_check_rows(one_row([counted, layers, gold_stats(gold, spec)]), spec))
+    return with_status(audit_check_rows(one_row([layers, gold_stats(gold, spec)]), spec))
 
 
 def check_pairs(spec: LedgerSpec):
@@ -149,7 +152,7 @@ def gold_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build staged gold and audit what was written: nine checks with statuses."""
     raw, spec = load_ledger(spark, data_dir)
     stages, gold = build_staged_gold(spark, raw, spec)
-    return audit_tables(raw, stages, gold, spec)
+    return audit_tables(stages, gold, spec)
 
 
 def audit_check_stack(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,7 @@ def csv_to_gold(spark: SparkSession, paths) -> tuple[DataFrame, DataFrame]:
     spec = LedgerSpec.from_columns(raw.columns)
     stages, gold = build_staged_gold(spark, raw, spec)
     report = fresh_path(spark, "gold-audit")
-    audit_tables(raw, stages, gold, spec).write.parquet(report)
+    audit_tables(stages, gold, spec).write.parquet(report)
     return gold.select("super_id", "key_value", "sec_ejec", "anio", *LONG_MEASURES), spark.read.parquet(report)
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spark_ledger.functions import amounts as A
@@ -99,10 +99,11 @@ def write_one_pass(spark: SparkSession, raw: DataFrame, spec: LedgerSpec) -> tup
 
 @dataclass
 class Stages:
-    """The persisted homogenized table and the frames read from it."""
+    """The persisted homogenized table, the frames read from it, and how many rows its write took in."""
 
     path: str
     table: DataFrame
+    raw_rows: int
 
     @property
     def homogenized(self) -> DataFrame:
@@ -121,11 +122,13 @@ def persist_stages(spark: SparkSession, raw: DataFrame, spec: LedgerSpec, path:
     """Write the homogenized ledger once, partitioned by stage, and read it back.
 
     Quarantined rows keep their cleaned descriptors, the amounts that did parse and a map of
-    junk column to raw text, so nothing of the input is lost.
+    junk column to raw text, so nothing of the input is lost. The rows taken in are counted by the
+    write itself, so an audit need not read the raw ledger again.
     """
     path = path or fresh_path(spark, "homogenized")
     # The row check is computed once in its own projection and referenced by every amount.
-    flagged = raw.withColumn("_junk", A.any_junk(spec.amounts))
+    taken = Observation("ledger rows")
+    flagged = raw.observe(taken, F.count("*").alias("n")).withColumn("_junk", A.any_junk(spec.amounts))
     junk = F.col("_junk")
     junk_entries = F.array_compact(
         F.array(
@@ -152,7 +155,7 @@ def persist_stages(spark: SparkSession, raw: DataFrame, spec: LedgerSpec, path:
     )
     staged = staged.withColumn("stage", stage)
     staged.write.mode("overwrite").partitionBy("stage").parquet(path)
-    return Stages(path, spark.read.schema(staged.schema).parquet(path))
+    return Stages(path, spark.read.schema(staged.schema).parquet(path), taken.get.get("n", 0))
 
 
 def write_gold(spark: SparkSession, gold: DataFrame, path: str | None = None, name: str = "gold") -> DataFrame:

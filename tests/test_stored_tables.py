@@ -18,9 +18,18 @@ def test_audit_sees_a_row_lost_from_stored_gold(spark):
     folder = ledger_dir(spark, [row(KEY_VALUE="K1", PIA_2024="10"), row(KEY_VALUE="K2", PIA_2024="20")])
     raw, spec = gold.load_ledger(spark, folder)
     stages, table = gold.build_staged_gold(spark, raw, spec)
-    status = lambda g: {r.validation: r.audit_status for r in audits.audit_tables(raw, stages, g, spec).collect()}
+    status = lambda g: {r.validation: r.audit_status for r in audits.audit_tables(stages, g, spec).collect()}
     assert status(table)[audits.TOTAL_PIA] == "IMMATERIAL"
     assert status(table.where("key_value <> 'K2'"))[audits.TOTAL_PIA] == "REVIEW"
+    assert status(table)[audits.ROW_PARITY] == "OK"
+    stages.table = stages.table.where("key_value <> 'K2'")
+    assert status(table)[audits.ROW_PARITY] == "REVIEW"
+
+
+def test_audit_of_an_empty_ledger(spark):
+    raw, spec = gold.load_ledger(spark, ledger_dir(spark, []))
+    stages, table = gold.build_staged_gold(spark, raw, spec)
+    assert stages.raw_rows == 0 and audits.audit_tables(stages, table, spec).count() == 9
 
 
 def test_fact_with_a_bad_key_is_not_published(spark):
