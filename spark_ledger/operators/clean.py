@@ -37,6 +37,23 @@ def split_junk(df: DataFrame, spec: LedgerSpec) -> tuple[DataFrame, DataFrame]:
     return clean, bad
 
 
+def part_junk_rows(df: DataFrame, spec: LedgerSpec, columns: list[Column], job: str) -> tuple[DataFrame, DataFrame]:
+    """``columns`` of the rows with sound amounts, and all other rows whole, with their ``junk_columns``.
+
+    Both are read from one table, which one scan of ``df`` writes, partitioned by outcome. So a job that
+    leaves rows out also keeps them, and reads its input once. Columns may use the trusted casts.
+    """
+    path = fresh_path(df.sparkSession, job)
+    junk = F.col("_junk")
+    whole = F.struct(*df.columns, A.junk_columns(spec.amounts).alias("junk_columns"))
+    parted = df.withColumn("_junk", junk_flag(spec)).select(
+        F.when(~junk, F.struct(*columns)).alias("sound"), F.when(junk, whole).alias("aside"), junk.alias("is_junk")
+    )
+    parted.write.partitionBy("is_junk").parquet(path)
+    table = df.sparkSession.read.schema(parted.schema).parquet(path)
+    return table.where(~F.col("is_junk")).select("sound.*"), table.where("is_junk").select("aside.*")
+
+
 def junk_cells(df: DataFrame, spec: LedgerSpec) -> DataFrame:
     """Every junk cell of the dated columns: the row's ids, the column and its raw text.
 

@@ -1,13 +1,15 @@
 """Jobs exposing the cleaning, casting, filtering, keying and reshaping steps one by one.
 
 Each job reads the raw ledger and returns one step's output, so a data team can inspect any
-stage of the pipeline on the full table. All of them are a single scan with projections,
-filters and generators; none shuffles.
+stage of the pipeline on the full table. All of them are projections, filters and generators over
+the scan; none shuffles.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spark_ledger.functions import amounts as A
@@ -19,9 +21,9 @@ from spark_ledger.operators.clean import (
     active_row_flag,
     homogenize,
     junk_cells,
+    part_junk_rows,
     period_total,
     set_junk_aside,
-    split_junk,
 )
 from spark_ledger.operators.reshape import cells, melt_metric_year, positive_cell, unpivot_by_year
 from spark_ledger.plans.gold import (
@@ -32,7 +34,7 @@ from spark_ledger.plans.gold import (
     load_ledger,
     persist_stages,
 )
-from spark_ledger.spec import ACTIVE_YEAR_METRICS_FOUR, DEFAULT_METRICS
+from spark_ledger.spec import ACTIVE_YEAR_METRICS_FOUR, DEFAULT_METRICS, LedgerSpec
 
 # The code columns in the order in which the outputs list them.
 CODE_OUTPUT_ORDER = (
@@ -72,31 +74,26 @@ def normalize_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _amount_cast(spark: SparkSession, data_dir: str, policy: str) -> DataFrame:
-    raw, spec = load_ledger(spark, data_dir)
-    fn = {"zero": A.blank_as_zero, "null": A.blank_as_null, "lenient": A.lenient_value}[policy]
-    rows = raw
-    if policy != "lenient":
-        set_junk_aside(raw, spec, f"amounts-{policy}")
-        rows = split_junk(raw, spec)[0]
-    return rows.select(
-        F.col(spec.key).alias("key_value"), *[fn(F.col(c)).alias(c.lower()) for c in spec.amounts]
-    )
+def _amounts(spec: LedgerSpec, cast: Callable[[Column], Column]) -> list[Column]:
+    return [F.col(spec.key).alias("key_value"), *[cast(F.col(c)).alias(c.lower()) for c in spec.amounts]]
 
 
 def amounts_zero_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts as decimals with blank as zero; rows holding junk are quarantined."""
-    return _amount_cast(spark, data_dir, "zero")
+    raw, spec = load_ledger(spark, data_dir)
+    return part_junk_rows(raw, spec, _amounts(spec, A.trusted_blank_as_zero), "amounts-zero")[0]
 
 
 def amounts_null_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts as decimals with blank kept NULL; rows holding junk are quarantined."""
-    return _amount_cast(spark, data_dir, "null")
+    raw, spec = load_ledger(spark, data_dir)
+    return part_junk_rows(raw, spec, _amounts(spec, A.trusted_value), "amounts-null")[0]
 
 
 def amounts_lenient_cast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Amounts as decimals where anything but an exact plain number is zero."""
-    return _amount_cast(spark, data_dir, "lenient")
+    raw, spec = load_ledger(spark, data_dir)
+    return raw.select(*_amounts(spec, A.lenient_value))
 
 
 def homogenized_output(stages: Stages, spec) -> DataFrame:

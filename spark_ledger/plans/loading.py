@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from spark_ledger.functions import amounts as A
-from spark_ledger.operators.clean import set_junk_aside, split_junk
+from spark_ledger.operators.clean import split_junk
 from spark_ledger.plans.gold import load_ledger
 from spark_ledger.session import fresh_path
 from spark_ledger.sources.csv import csv_sink, read_text_csv
@@ -35,8 +35,8 @@ def ledger_schema(spec: LedgerSpec) -> StructType:
 def typed_table_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the ledger into its declared typed table, junk-amount rows quarantined."""
     raw, spec = load_ledger(spark, data_dir)
-    set_junk_aside(raw, spec, "typed-table")
-    clean, _ = split_junk(raw, spec)
+    clean, junk = split_junk(raw, spec)
+    junk.write.parquet(fresh_path(spark, "quarantine-typed-table"))
     schema = ledger_schema(spec)
     casts = {c.lower(): A.blank_as_null for c in spec.amounts}
     table = load_typed_table(clean, schema, fresh_path(spark, "ledger_typed"), casts)

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledger_rows import ledger_dir, ledger_frame, row
+from spark_ledger.functions import amounts as A
 from spark_ledger.operators import catalog as K
+from spark_ledger.operators import clean
 from spark_ledger.operators import dictionary as D
 from spark_ledger.plans import audits, extracts, gold, star
 from spark_ledger.plans.bronze import to_bronze
@@ -144,6 +146,17 @@ def test_one_scan_writes_gold_and_quarantine(spark):
     assert [(r.key_value, r.junk_values) for r in aside.collect()] == [("K2", {"pia_2024": "abc"})]
 
 
+def test_casts_keep_junk_rows_whole(spark):
+    """Sound rows are cast; the others keep every column as it came, and say which amounts are junk."""
+    bad = row(KEY_VALUE="K2", PIA_2024="abc", PIM_2025=" ", SEC_EJEC=None)
+    raw = ledger_frame(spark, [row(KEY_VALUE="K1", PIA_2024=" 1.5e1 ", PIM_2025=""), bad, bad])
+    spec = LedgerSpec.from_columns(raw.columns)
+    amounts = [F.col("KEY_VALUE").alias("key_value"), A.trusted_value(F.col("PIA_2024")).alias("a"), A.trusted_value(F.col("PIM_2025")).alias("b")]
+    sound, aside = clean.part_junk_rows(raw, spec, amounts, "casts")
+    assert [tuple(r) for r in sound.collect()] == [("K1", Decimal("15.00"), None)]
+    assert [r.asDict() for r in aside.collect()] == [bad | {"junk_columns": ["PIA_2024", "PIM_2025"]}] * 2
+
+
 def test_amounts_are_parsed_once(spark):
     """The condition on whole rows does not move below the casts."""
     raw = ledger_frame(spark, [row()])
