@@ -170,9 +170,10 @@ def write_archive(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES) -
     links = links.select("page_id", F.lit(None).cast("string").alias("url"), F.lit(None).cast("binary").alias("payload"), "sha1", "refers_to")
     n_shards = math.ceil(math.sqrt((digests.agg(F.sum("size")).first()[0] or 0) / SHARD_BYTES))
     shard = range_of(key, weighted_splitters(digests, "key", "size", n_shards)).cast("long")
-    # Payloads move once: what a page refers to travels beside them and sorts before its page.
+    # Payloads move once: what a page refers to travels beside them and sorts before its page. Each shard
+    # has a task of its own; hashed shards would meet by chance, in ever larger tasks.
     placed = rows.withColumn("refers_to", F.lit(None).cast("long")).unionByName(links).withColumn("shard", shard)
-    placed = placed.repartition("shard").sortWithinPartitions("shard", "page_id", "sha1", F.desc_nulls_last("refers_to"), "url")
+    placed = placed.repartitionById(max(n_shards, 1), F.col("shard").cast("int")).sortWithinPartitions("shard", "page_id", "sha1", F.desc_nulls_last("refers_to"), "url")
     written = stored(placed.mapInArrow(_write(folder, file_bytes), _FILES), "archive-files")
     written.mapInArrow(_publish(folder), _FILES).drop("written").write.parquet(f"{folder}/manifest")
     return spark.read.parquet(f"{folder}/manifest")
