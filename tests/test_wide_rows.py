@@ -1,10 +1,31 @@
 """Jobs on wide rows: what they shuffle, sort and store."""
 
+from ledger_rows import ledger_dir, row
 from pyspark.sql import functions as F
 
+from spark_ledger.plans import profiling
 from spark_ledger.session import prepare
 
 
+def shuffled_widths(spark, build):
+    """How many columns each shuffle of a job's plan carries."""
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+
+    def walk(node):
+        children = node.children()
+        below = [width for i in range(children.size()) for width in walk(children.apply(i))]
+        return below + [node.output().size()] * (node.nodeName() == "Exchange")
+
+    try:
+        return walk(build()._jdf.queryExecution().executedPlan())
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_partitioned_tables_are_written_without_a_sort(spark, tmp_path):
     prepare(spark)
     rows = spark.range(10).select("id", (F.col("id") % 3).cast("int").alias("year"))
@@ -15,3 +36,14 @@ def test_partitioned_tables_are_written_without_a_sort(spark, tmp_path):
     finally:
         spark.sql("DROP TABLE by_year")
     assert "Sort" not in plan
+
+
+def test_preview_of_repeated_ids_shuffles_no_wide_rows(spark):
+    # Made-up lines; NULL sorts first and null ids never count as repeated.
+    rows = [row(KEY_VALUE=f"K{i // 2:03}", SECTOR=None if i % 4 == 1 else str(i)) for i in range(40)]
+    folder = ledger_dir(spark, rows + [row(KEY_VALUE="A"), row(KEY_VALUE=None), row(KEY_VALUE=None)])
+    found = profiling.duplicate_rows_preview(spark, folder).collect()
+    expected = [("K000", None), ("K000", "0"), ("K001", "2"), ("K001", "3"), ("K002", None), ("K002", "4")]
+    expected += [("K003", "6"), ("K003", "7"), ("K004", None), ("K004", "8")]
+    assert [(r.KEY_VALUE, r.fields[2]) for r in found] == expected
+    assert max(shuffled_widths(spark, lambda: profiling.duplicate_rows_preview(spark, folder))) <= 2
