@@ -3,6 +3,7 @@
 from ledger_rows import ledger_dir, row
 from pyspark.sql import functions as F
 
+from spark_ledger.operators.profile import part_by_repeats
 from spark_ledger.plans import profiling
 from spark_ledger.session import prepare
 
@@ -47,3 +48,18 @@ def test_preview_of_repeated_ids_shuffles_no_wide_rows(spark):
     expected += [("K003", "6"), ("K003", "7"), ("K004", None), ("K004", "8")]
     assert [(r.KEY_VALUE, r.fields[2]) for r in found] == expected
     assert max(shuffled_widths(spark, lambda: profiling.duplicate_rows_preview(spark, folder))) <= 2
+
+
+def test_rows_of_single_ids_are_told_apart_before_any_wide_shuffle(spark):
+    # Made-up ids: 300 single ones, 20 that occur three times, and two rows without an id.
+    keys = [f"S{i}" for i in range(300)] + [f"R{i % 20}" for i in range(60)] + [None, None]
+    rows = spark.createDataFrame([(key, i, "x") for i, key in enumerate(keys)], "key string, i int, text string")
+    single, repeats = part_by_repeats(rows, "key")
+    assert sorted(r.key for r in single.collect()) == sorted(keys[:300])
+    assert sorted(r.i for r in repeats.collect()) == list(range(300, 362))
+    assert max(shuffled_widths(spark, lambda: part_by_repeats(rows, "key")[0])) <= 2
+
+
+def test_every_row_of_a_repeated_id_is_returned(spark):
+    folder = ledger_dir(spark, [row(KEY_VALUE=k) for k in ("A", "B", "B", "C", "D", "D", "D", None, None)])
+    assert sorted(r.KEY_VALUE for r in profiling.duplicate_key_rows(spark, folder).collect()) == ["B", "B", "D", "D", "D"]
