@@ -63,3 +63,10 @@ def test_rows_of_single_ids_are_told_apart_before_any_wide_shuffle(spark):
 def test_every_row_of_a_repeated_id_is_returned(spark):
     folder = ledger_dir(spark, [row(KEY_VALUE=k) for k in ("A", "B", "B", "C", "D", "D", "D", None, None)])
     assert sorted(r.KEY_VALUE for r in profiling.duplicate_key_rows(spark, folder).collect()) == ["B", "B", "D", "D", "D"]
+
+
+def test_one_row_per_id_leaves_single_ids_in_place(spark):
+    folder = ledger_dir(spark, [row(KEY_VALUE=k, SECTOR=s) for k, s in (("A", "2"), ("B", "9"), ("B", "3"), (None, "5"), (None, "4"))])
+    found = profiling.distinct_on_key(spark, folder)
+    assert sorted((r.KEY_VALUE or "", r.fields[2]) for r in found.collect()) == [("", "4"), ("A", "2"), ("B", "3")]
+    assert found._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
