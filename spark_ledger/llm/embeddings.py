@@ -13,8 +13,12 @@ from spark_ledger.llm.common import read_table, stored
 from spark_ledger.llm.components import connected_components
 
 LEAST_COSINE = 0.9
-#: Vectors that a block holds in memory, and the most pivots. Cells above a block's size are split.
-BLOCK_ROWS, MOST_PIVOTS = 1536, 512
+#: Vectors that a block holds in memory, at least and at most. Cells above a block's size are split.
+BLOCK_ROWS, MOST_BLOCK_ROWS = 1536, 1 << 18
+#: Blocks grow before they become more than this, since a vector may have to visit half of them.
+BLOCKS = 16
+#: Cosines that a task holds at a time.
+COMPARED = 1 << 24
 #: Slack in bounds on distances, far above the rounding of double precision.
 SLACK = 1e-9
 
@@ -123,23 +127,32 @@ class _Home:
         self.nodes, self.weights = np.r_[self.nodes, nodes], np.r_[self.weights, weights]
         self.n_links = np.r_[self.n_links, np.zeros(len(nodes), np.int64)]
         self.label = np.r_[self.label, nodes]
-        linked = vectors @ self.vectors.T >= LEAST_COSINE
-        linked[np.arange(len(nodes)), np.arange(old, len(self.nodes))] = False
-        self.n_links[old:] += linked @ self.weights
-        self.n_links[:old] += weights @ linked[:, :old]
-        linked[np.arange(len(nodes)), np.arange(old, len(self.nodes))] = True
-        self._unite(linked)
+        for part in self._parts(len(nodes)):
+            linked = vectors[part] @ self.vectors.T >= LEAST_COSINE
+            itself = np.arange(len(linked)), np.arange(old + part.start, old + part.start + len(linked))
+            linked[itself] = False
+            self.n_links[itself[1]] += linked @ self.weights
+            self.n_links[:old] += weights[part] @ linked[:, :old]
+            linked[itself] = True
+            self._unite(linked)
 
     def visit(self, vectors: np.ndarray, nodes: np.ndarray, weights: np.ndarray) -> tuple:
-        linked = vectors @ self.vectors.T >= LEAST_COSINE
-        self.n_links += weights @ linked
-        some = linked.any(1)
-        linked = linked[some]
-        self._unite(linked)
-        return nodes[some], linked @ self.weights, self.nodes[linked.argmax(1)]
+        found = []
+        for part in self._parts(len(nodes)):
+            linked = vectors[part] @ self.vectors.T >= LEAST_COSINE
+            some = linked.any(1)
+            linked = linked[some]
+            self.n_links += weights[part][some] @ linked
+            self._unite(linked)
+            found.append((nodes[part][some], linked @ self.weights, self.nodes[linked.argmax(1)]))
+        return tuple(np.concatenate(column) for column in zip(*found))
+
+    def _parts(self, n: int) -> list[slice]:
+        step = max(1, COMPARED // max(1, len(self.nodes)))
+        return [slice(low, low + step) for low in range(0, n, step)]
 
     def _unite(self, linked: np.ndarray) -> None:
-        for row in linked:
+        for row in linked[linked.sum(1) > 1]:
             labels = np.unique(self.label[row])
             if len(labels) > 1:
                 self.label[np.isin(self.label, labels)] = labels[0]
@@ -149,6 +162,11 @@ class _Home:
         return self.nodes[some], self.n_links[some], self.label[some]
 
 
+def block_size(n: int) -> int:
+    """Vectors of a block for n vectors: few blocks, so that few copies of a vector are shuffled."""
+    return min(MOST_BLOCK_ROWS, max(BLOCK_ROWS, -(-n // BLOCKS)))
+
+
 def near_vectors(rows: DataFrame) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for each row of ``rows`` (vec_id, embedding).
 
@@ -168,14 +186,16 @@ def near_vectors(rows: DataFrame) -> DataFrame:
     nodes = stored(nodes, "distinct-vectors")
     vectors = nodes.select("node", "weight", "embedding")
 
-    n_pivots = min(MOST_PIVOTS, -(-nodes.count() // BLOCK_ROWS))
+    n_nodes = nodes.count()
+    block_rows = block_size(n_nodes)
+    n_pivots = min(BLOCKS, -(-n_nodes // block_rows))
     chosen = [r[0] for r in nodes.orderBy(F.xxhash64("node")).limit(n_pivots).select("embedding").collect()]
     pivots = np.array(chosen, float).reshape(len(chosen), width)
     pivots /= np.linalg.norm(pivots, axis=1, keepdims=True)
     radius, parts = np.zeros(len(pivots)), np.ones(len(pivots), int)
     cells = vectors.mapInArrow(_cells(pivots), "cell long, angle double")
     for cell, angle, n in cells.groupBy("cell").agg(F.max("angle"), F.count("*")).collect():
-        radius[cell], parts[cell] = angle, -(-n // BLOCK_ROWS)
+        radius[cell], parts[cell] = angle, -(-n // block_rows)
 
     kind = nodes.schema["embedding"].dataType.simpleString()
     sent = vectors.mapInArrow(

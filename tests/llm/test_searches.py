@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from oracle_compare import compare
-from spark_ledger.llm import lexical_search, vector_search
+from spark_ledger.llm import embeddings, lexical_search, vector_search
 
 
 def duck(pattern):
@@ -93,3 +93,21 @@ def test_ranks_in_several_passes(spark, monkeypatch, tmp_path):
     unnamed = docs.withColumn("doc_id", F.when(F.col("doc_id") > 8, F.col("doc_id"))).withColumn("rank", F.lit("extra"))
     rows = lexical_search.rank_documents(unnamed, items).filter("item_id = 1").orderBy("rank").collect()
     assert [(r.rank, r.doc_id) for r in rows] == [(i, 8 + i) for i in range(1, 11)]
+
+
+def test_few_large_blocks_find_every_close_pair(spark, monkeypatch):
+    # Small limits, so that 400 vectors fill many blocks and each block is compared in parts.
+    monkeypatch.setattr(embeddings, "BLOCK_ROWS", 8)
+    monkeypatch.setattr(embeddings, "COMPARED", 256)
+    made = np.random.default_rng(5)
+    centres = made.normal(size=(60, 6))
+    vectors = centres[made.integers(0, 60, 400)] + made.normal(scale=0.3, size=(400, 6))
+    found = {r.vec_id: r for r in embeddings.near_vectors(spark.createDataFrame(list(enumerate(vectors.tolist())), "vec_id long, embedding array<double>")).collect()}
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = units @ units.T >= 0.9
+    reached = linked.copy()
+    while (further := reached @ reached).sum() > reached.sum():
+        reached = further
+    assert [found[i].n_links for i in range(400)] == (linked.sum(1) - 1).tolist()
+    assert [found[i].component_id for i in range(400)] == reached.argmax(1).tolist()
+    assert -(-400 // embeddings.block_size(400)) <= embeddings.BLOCKS
