@@ -115,10 +115,15 @@ def csv_scan_sniffed(spark: SparkSession, paths) -> DataFrame:
     return out
 
 
-def csv_sink(df: DataFrame, path: str, max_records_per_file: int | None = None, mode: str = "overwrite") -> None:
-    """Write CSV with a header and no index column, keeping outer spaces, quotes and NULL vs ''."""
+def csv_sink(df: DataFrame, path: str, max_records_per_file: int | None = None, mode: str = "overwrite",
+             compression: str = "none") -> None:
+    """Write CSV with a header and no index column, keeping outer spaces, quotes and NULL vs ''.
+
+    A compressed file is later read by one task, so give it a limited number of records.
+    """
     w = df.write.mode(mode).option("header", True).option("escape", '"').option("quote", '"')
     w = w.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    w = w.option("compression", compression)
     if max_records_per_file:
         w = w.option("maxRecordsPerFile", max_records_per_file)
     w.csv(path)

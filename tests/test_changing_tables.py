@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from spark_ledger.plans.star import FACT_COLUMNS, load_fact_resumable
-from spark_ledger.sources.csv import load_batches, read_text_csv
+from spark_ledger.session import prepare
+from spark_ledger.sources.csv import csv_sink, load_batches, read_text_csv
 from spark_ledger.sources.keyed import absent_rows, insert_absent, keyed_table
 from spark_ledger.sources.sinks import replace_table, write_layout
 from spark_ledger.sources.versions import committed, open_table
@@ -102,3 +103,19 @@ def test_layout_has_files_of_even_size(spark, tmp_path):
     sizes = [r["count"] for r in table.filter("year = 2025").groupBy("_metadata.file_name").count().collect()]
     assert len(sizes) > 1 and max(sizes) < 90_000
     assert table.count() == 200_000
+
+
+def test_layout_files_stay_sorted_with_many_folders(spark, tmp_path):
+    prepare(spark)
+    rows = spark.range(20_000).select((F.col("id") % 28).alias("part"), F.hash("id").alias("key")).coalesce(1)
+    table = write_layout(rows, str(tmp_path / "layout"), ["part"], ["key"])
+    for name in table.inputFiles():
+        keys = [r.key for r in spark.read.parquet(name).coalesce(1).select("key").collect()]
+        assert keys == sorted(keys)
+
+
+def test_compressed_csv_files_read_back_the_same(spark, tmp_path):
+    rows = spark.createDataFrame([(str(i), None if i % 3 else "", 'a "b", c\nd ') for i in range(50)], "id string, blank string, text string")
+    csv_sink(rows, str(tmp_path / "csv"), max_records_per_file=20, compression="lz4")
+    assert all(p.name.endswith(".csv.lz4") for p in (tmp_path / "csv").glob("part-*"))
+    assert sorted(read_text_csv(spark, str(tmp_path / "csv")).collect(), key=str) == sorted(rows.collect(), key=str)
