@@ -1,6 +1,6 @@
 """Plan shapes: one scan per reshape, pruned scans, broadcast lookups, no Python."""
 
-from spark_ledger.plans import cleaning, gold, star
+from spark_ledger.plans import cleaning, gold, silver, star
 from spark_ledger.plans.star import load_bronze, persist_dimensions
 
 
@@ -41,3 +41,13 @@ def test_dimension_lookups_are_broadcast(spark, small_dir):
     plan = _plan(df)
     assert plan.count("BroadcastHashJoin") == 4
     assert "SortMergeJoin" not in plan
+
+
+def test_silver_keys_are_hashed_below_the_generator(spark, small_dir):
+    spark.conf.set("spark.sql.debug.maxToStringFields", "1000")
+    try:
+        plan = _plan(silver.silver_melt_build(spark, small_dir))
+    finally:
+        spark.conf.unset("spark.sql.debug.maxToStringFields")
+    assert "md5(" not in plan.split("Generate inline")[0]
+    assert plan.count("md5(") == 4
