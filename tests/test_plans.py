@@ -51,3 +51,7 @@ def test_silver_keys_are_hashed_below_the_generator(spark, small_dir):
         spark.conf.unset("spark.sql.debug.maxToStringFields")
     assert "md5(" not in plan.split("Generate inline")[0]
     assert plan.count("md5(") == 4
+
+
+def test_load_losses_are_hashed_not_sorted(spark, small_dir):
+    assert "SortAggregate" not in _plan(star.fact_load_losses(spark, small_dir))
