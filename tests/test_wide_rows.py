@@ -4,7 +4,7 @@ from ledger_rows import ledger_dir, row
 from pyspark.sql import functions as F
 
 from spark_ledger.operators.profile import part_by_repeats
-from spark_ledger.plans import profiling
+from spark_ledger.plans import profiling, star
 from spark_ledger.session import prepare
 
 
@@ -70,3 +70,15 @@ def test_one_row_per_id_leaves_single_ids_in_place(spark):
     found = profiling.distinct_on_key(spark, folder)
     assert sorted((r.KEY_VALUE or "", r.fields[2]) for r in found.collect()) == [("", "4"), ("A", "2"), ("B", "3")]
     assert found._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
+
+
+def test_fact_moves_only_cells_of_repeated_ids(spark):
+    # Made-up lines: K1 occurs once, with both commitments of a year, and K2 in two lines.
+    cells = {"K1": [{"COMPROMETIDO_ANUAL_2024": "9", "COMPROMETIDO_2024": "7"}], "K2": [{"PIA_2024": "5", "PIM_2025": "1"}, {"PIA_2024": "3"}]}
+    bronze = star.load_bronze(spark, ledger_dir(spark, [row(KEY_VALUE=k, **amounts) for k, lines in cells.items() for amounts in lines]))
+    dims = star.persist_dimensions(spark, bronze)
+    fact = star.fact_rows(bronze, dims)
+    found = sorted((r.key_value, r.tipo_monto, r.anio, int(r.monto)) for r in fact.collect())
+    assert found == [("K1", "COMPROMETIDO", 2024, 7), ("K2", "PIA", 2024, 3), ("K2", "PIM", 2025, 1)]
+    assert sorted(star.first_per_fact_key(star.fact_candidates(bronze, dims)).collect()) == sorted(fact.collect())
+    assert fact._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
