@@ -82,3 +82,15 @@ def test_fact_moves_only_cells_of_repeated_ids(spark):
     assert found == [("K1", "COMPROMETIDO", 2024, 7), ("K2", "PIA", 2024, 3), ("K2", "PIM", 2025, 1)]
     assert sorted(star.first_per_fact_key(star.fact_candidates(bronze, dims)).collect()) == sorted(fact.collect())
     assert fact._jdf.queryExecution().optimizedPlan().nodeName() == "Union"
+
+
+def test_fact_load_stores_only_the_batches_that_it_loads(spark, tmp_path, monkeypatch):
+    ids = ", ".join(f"1 AS {c}" for c in star.ID_COLUMNS)
+    rows = spark.sql(
+        f"SELECT concat('k', id % 50) AS fact_key, 'K' AS key_value, {ids}, 2024 AS anio, 'PIA' AS tipo_monto, "
+        "cast(id AS decimal(18,2)) AS monto, 0 AS ordinal FROM range(80)"
+    )
+    monkeypatch.setattr(star, "fresh_path", lambda _, name: str(tmp_path / name))
+    fact = star.load_fact_resumable(spark, rows, str(tmp_path / "fact"), n_batches=4, stop_after=1)
+    assert len(list((tmp_path / "fact-batches").glob("batch=*"))) == 1
+    assert 0 < fact.count() == fact.select("fact_key").distinct().count() < 50
