@@ -12,6 +12,7 @@ from spark_ledger.sources.csv import csv_sink, load_batches, read_text_csv
 from spark_ledger.sources.keyed import absent_rows, insert_absent, keyed_table
 from spark_ledger.sources.sinks import replace_table, write_layout
 from spark_ledger.sources.versions import committed, open_table
+from spark_ledger.streaming import jobs
 
 
 def values(frame):
@@ -119,3 +120,13 @@ def test_compressed_csv_files_read_back_the_same(spark, tmp_path):
     csv_sink(rows, str(tmp_path / "csv"), max_records_per_file=20, compression="lz4")
     assert all(p.name.endswith(".csv.lz4") for p in (tmp_path / "csv").glob("part-*"))
     assert sorted(read_text_csv(spark, str(tmp_path / "csv")).collect(), key=str) == sorted(rows.collect(), key=str)
+
+
+def test_stream_remembers_keys_over_a_restart_without_counting_them(spark, tmp_path):
+    source, seen, checkpoint = (str(tmp_path / name) for name in ("source", "seen", "checkpoint"))
+    for first in (0, 5):
+        files = spark.range(first, first + 10).selectExpr("concat('f', id) AS path", "id AS length", "timestamp_seconds(id) AS modification_time")
+        files.write.mode("append").parquet(source)
+        jobs.run_landing_stream(spark, source, files.schema, seen, checkpoint)
+    assert sorted(r.length for r in spark.read.parquet(seen).collect()) == list(range(15))
+    assert spark.conf.get("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows") == "false"
